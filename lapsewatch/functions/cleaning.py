@@ -39,6 +39,16 @@ def real_date(name: str) -> Column:
         END""")
 
 
+def once(value: Column) -> Column:
+    """The same value, for use in a ``select``, but computed once per row however it is filtered on later.
+
+    Spark pushes a filter below a projection by pasting the column's whole expression into every mention of it.
+    With a large expression that repeats the work and can outgrow what the JVM compiles to machine code, which
+    makes a scan twenty times slower. Filters are not pushed below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def clip(value: Column, low: float, high: float) -> Column:
     """Limit a value to a range. Unlike ``least`` and ``greatest``, this keeps null as null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

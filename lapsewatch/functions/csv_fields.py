@@ -2,9 +2,11 @@
 
 Spark's CSV reader binds all files of a read to one column order and repairs broken quoting silently.
 Deliveries differ in column order from file to file and every bad line must be accounted for, so lines
-are split with the expressions here.
+are checked and split with the expressions here.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,19 +16,17 @@ NULL_WORDS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 # Identifiers and codes, which stay text even where they look like numbers.
 TEXT_COLUMNS = ("msno", "gender", "city", "registered_via", "payment_method_id")
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 # Possessive quantifiers keep matching linear in time and flat in stack depth on very long lines.
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
+_NUMBER_OR_NULL = rf"(?: *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+|{'|'.join(NULL_WORDS)})"
+_NUMERIC_FIELD = rf'(?:\d++|{_NUMBER_OR_NULL}|"{_NUMBER_OR_NULL}")'
 _FIELD_CONTENT = rf'\G"?+((?<="){_INSIDE_QUOTES}|[^",]*+)"?+,'
-_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 
 def has_broken_quoting(line: Column) -> Column:
     """Whether a quote is unclosed, or stands anywhere but around a field or doubled inside one."""
-    return line.contains('"') & ~line.rlike(_RECORD)
+    return line.contains('"') & ~line.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z")
 
 
 def split_fields(line: Column) -> Column:
@@ -45,13 +45,36 @@ def without_null_words(field: Column) -> Column:
     return F.when(~field.isin(*NULL_WORDS), field)
 
 
-def is_number(field: Column) -> Column:
-    """Whether a field is in decimal or exponent notation, with any spaces around it."""
-    return field.rlike(_NUMBER)
+def is_bad_number(field: Column) -> Column:
+    """Whether a field holds a value that is not in decimal or exponent notation. Spaces around it are fine."""
+    return ~field.rlike(rf"\A{_NUMBER_OR_NULL}\z")
 
 
 def header_names(line: Column) -> Column:
     """A header's column names: lower-cased, trimmed and without a byte-order mark."""
-    text = F.replace(line, F.lit(_BYTE_ORDER_MARK), F.lit(""))
+    text = F.replace(line, F.lit("\N{BYTE ORDER MARK}"), F.lit(""))
     fields = F.when(has_broken_quoting(text), F.split(text, ",")).otherwise(split_fields(text))
     return F.transform(fields, lambda field: F.lower(F.btrim(unescape(field), F.lit(" \t"))))
+
+
+def numeric_names(names: Column, text_columns: Collection[str]) -> Column:
+    """A header's names, with null for each field that may hold anything: text, and a repeated name's field."""
+
+    def if_numeric(name: Column, place: Column) -> Column:
+        return F.when(~name.isin(list(text_columns)) & (F.array_position(names, name) == place + 1), name)
+
+    return F.transform(names, if_numeric)
+
+
+def readable_line_pattern(numeric: Column) -> Column:
+    """A pattern that matches exactly the readable lines under a header, given its :func:`numeric_names`.
+
+    One match per line is much cheaper than one per field. A line may end early, as every field may be empty.
+    """
+    fields = F.transform(numeric, lambda name: F.when(name.isNull(), _ANY_FIELD).otherwise(_NUMERIC_FIELD))
+    return F.concat(F.lit(r"\A"), F.array_join(fields, r"(?:,|\z)"), F.lit(r"\z"))
+
+
+def matches(line: Column, pattern: Column) -> Column:
+    """Match against a pattern from a column. Unlike ``rlike``, this compiles it only when it changes."""
+    return F.regexp_instr(line, pattern) == 1

@@ -4,8 +4,10 @@ Whatever they learn lives in their parameters, so it is saved with the model, re
 touched by the rows being scored.
 """
 
+from collections import defaultdict
+
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
@@ -112,15 +114,17 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return self.getOrDefault(self.categoryLevels)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        slots = [f"_slot_{name}" for name in self.feature_names]
-        encoded = []
-        for name, slot in zip(self.feature_names, slots):
+        types = dict(dataset.dtypes)
+        values, attributes = [], defaultdict(list)
+        for index, name in enumerate(self.feature_names):
             if name in self.levels:
                 levels = self.levels[name]
-                place = F.array_position(F.lit(levels).cast("array<string>"), F.col(name))
-                code = F.when(place > 0, place - 1).otherwise(len(levels)).cast("double")
-                encoded.append(code.alias(slot, metadata={"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}))
+                place = F.nullif(F.array_position(F.lit(levels).cast("array<string>"), F.col(name)), F.lit(0))
+                values.append(F.coalesce(place - 1, F.lit(len(levels))))
+                attributes["nominal"].append({"idx": index, "name": name, "num_vals": len(levels) + 1})
             else:
-                encoded.append(F.coalesce(finite(name), F.lit(MISSING_NUMBER)).alias(slot))
-        assembler = VectorAssembler(inputCols=slots, outputCol="features")
-        return assembler.transform(dataset.select("*", *encoded)).drop(*slots)
+                values.append(F.coalesce(finite(name) if types[name] == "double" else name, F.lit(MISSING_NUMBER)))
+                attributes["numeric"].append({"idx": index, "name": name})
+        vector = array_to_vector(F.array(*values).cast("array<double>"))
+        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(values)}}
+        return dataset.select("*", vector.alias("features", metadata=metadata))

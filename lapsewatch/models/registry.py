@@ -16,16 +16,21 @@ from lapsewatch.sources.storage import exists, list_names, write_text
 from lapsewatch.sources.tables import read_table, small_frame, table_path
 
 
+def new_run_id() -> str:
+    """An id that no other run has."""
+    return uuid.uuid4().hex
+
+
 @dataclass(frozen=True)
 class Run:
     """One cross-validated training run. ``params`` and ``metrics`` are recorded beside the usual entries."""
 
+    run_id: str
     settings: ModelSettings
     input_rows: int
     fold_aucs: Sequence[float | None]
     params: Mapping[str, float | str | None] = field(default_factory=dict)
     metrics: Mapping[str, float | None] = field(default_factory=dict)
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @property
     def mean_auc(self) -> float | None:

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from statistics import fmean
 
@@ -65,20 +65,18 @@ class TrainingSet:
         """Fit a fresh model on all rows but those of one fold."""
         return ChurnModel.fit(split_fold(self.rows, without)[0], settings or self.settings)
 
-    def fit_each(self, held_out: Sequence[int], settings: ModelSettings | None = None) -> dict[int, ChurnModel]:
-        """Fit one model per held-out fold. The fits run side by side, as each is a chain of short jobs."""
-        models = map_concurrently(self.rows.sparkSession, lambda fold: self.fit(fold, settings), held_out)
-        return dict(zip(held_out, models))
+    def out_of_fold(self, *keep: str, settings: ModelSettings | None = None) -> DataFrame:
+        """Every row's ``keep`` columns, ``fold``, ``median_age`` and ``score`` under a fit that never saw it.
 
-    def out_of_fold(self, models: Mapping[int, ChurnModel], *keep: str) -> DataFrame:
-        """Every row's ``keep`` columns, ``fold``, ``median_age`` and ``score`` under the fit that never saw it."""
+        The folds are fitted side by side, as each fit is a long chain of short jobs.
+        """
 
-        def scored(fold: int) -> DataFrame:
-            model = models[fold]
+        def score_fold(fold: int) -> DataFrame:
+            model = self.fit(fold, settings)
             held_out = split_fold(self.rows, fold)[1].withColumn("median_age", F.lit(model.deriver.median_age))
-            return model.score(held_out, *keep, "fold", "median_age").drop("prediction")
+            return checkpoint(model.score(held_out, *keep, "fold", "median_age").drop("prediction"))
 
-        return stack(map(scored, self.folds))
+        return stack(map_concurrently(self.rows.sparkSession, score_fold, self.folds))
 
     def fold_aucs(self, scored: DataFrame) -> list[float | None]:
         """Report and return each fold's exact AUC, None if it lacks a class, from out-of-fold scores."""
@@ -87,9 +85,13 @@ class TrainingSet:
         log.info("Fold AUCs: %s; mean: %s.", aucs, mean_auc(aucs))
         return aucs
 
-    def validate(self, models: Mapping[int, ChurnModel]) -> list[float | None]:
-        """Each fold's exact AUC under the model that was fitted without it."""
-        return self.fold_aucs(self.out_of_fold(models, self.settings.label))
+    def cross_validate(self, settings: ModelSettings | None = None) -> list[float | None]:
+        """Each fold's exact AUC under a model that was fitted afresh without it."""
+        return self.fold_aucs(self.out_of_fold(self.settings.label, settings=settings))
+
+    def refit(self, path: str, settings: ModelSettings | None = None) -> None:
+        """Fit on all rows and save the model."""
+        self.fit(settings=settings).save(path, self.rows)
 
 
 def mean_auc(fold_aucs: Iterable[float | None]) -> float | None:

@@ -9,7 +9,7 @@ from lapsewatch.functions.cleaning import sums, total
 from lapsewatch.functions.profiles import MISSING_LEVEL, category_level
 from lapsewatch.operators.joins import skew_join
 from lapsewatch.operators.master import LABEL
-from lapsewatch.operators.ordering import SLICE, slice_by_range
+from lapsewatch.operators.ordering import SLICE, one_task_per_slice, slice_by_range
 from lapsewatch.operators.scores import CLASS_COUNTS, count_classes, labelled_scores
 
 SEGMENT_DIMENSIONS = ("city", "registered_via", "gender")
@@ -43,7 +43,7 @@ def exact_auc(tallies: DataFrame, groups: Sequence[str], also_sum: Sequence[str]
 
     Scores are joined inside range slices and the slices then to each other, so no task sees a whole group.
     """
-    sliced = slice_by_range(tallies, [*groups, "score"]).withColumn("wins", _pairs() / 2)
+    sliced = one_task_per_slice(slice_by_range(tallies, [*groups, "score"])).withColumn("wins", _pairs() / 2)
     slices = join_stretches(sliced, [*groups, SLICE], "score", also_sum)
     return auc_of_stretch(join_stretches(slices, groups, SLICE, also_sum))
 

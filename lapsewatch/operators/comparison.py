@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.cleaning import finite
 from lapsewatch.functions.risk import risk_band
-from lapsewatch.operators.joins import skew_join
+from lapsewatch.operators.joins import lookup_join, skew_join
 from lapsewatch.operators.master import LABEL, has_label
 from lapsewatch.operators.ordering import running_totals
 from lapsewatch.operators.scores import CLASS_COUNTS, count_classes, highest_scores, usable_scores
@@ -61,7 +61,7 @@ def band_migration(scores: DataFrame) -> DataFrame:
         "run_id", F.lag("run_id").over(in_time).alias("previous"), F.lead("run_id").over(in_time).alias("next")
     )
     # A score ends the step from the previous run and starts the step to the next one.
-    ends = skew_join(usable_scores(scores), neighbours, ["run_id"]).selectExpr(
+    ends = lookup_join(usable_scores(scores), neighbours, ["run_id"]).selectExpr(
         "msno",
         "stack(2, previous, run_id, NULL, score, run_id, next, score, NULL) AS (from_run, to_run, old, new)",
     )

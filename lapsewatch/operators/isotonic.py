@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.joins import stack
-from lapsewatch.operators.ordering import SLICE, slice_by_range
+from lapsewatch.operators.ordering import SLICE, one_task_per_slice, slice_by_range
 from lapsewatch.sources.storage import checkpoint
 
 # The task function travels with the job, so executors need not have this package installed.
@@ -44,7 +44,8 @@ def isotonic_map(tallies: DataFrame) -> DataFrame:
         (F.col("churners") / F.col("pairs")).alias("calibrated"),
     )
     steps_first = Window.partitionBy("run_id", SLICE).orderBy("score", F.asc_nulls_last("calibrated"))
-    filled = stack([sliced, steps]).withColumn("calibrated", F.max("calibrated").over(steps_first))
+    together = one_task_per_slice(stack([sliced, steps]))
+    filled = together.withColumn("calibrated", F.max("calibrated").over(steps_first))
     return filled.where(F.col("pairs").isNotNull()).drop(SLICE)
 
 

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.sources.storage import checkpoint
+
+MAX_BROADCAST_ROWS = 100_000
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
@@ -19,6 +23,14 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_hash")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join to a table that is expected to be small: broadcast if it is measured to be, else shuffled."""
+    lookup = checkpoint(lookup)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys))
+    return skew_join(rows, lookup, keys)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames. Columns match by name and are null where a frame lacks them."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.activity import LOG_NUMBERS, daily_play_total
-from lapsewatch.functions.cleaning import finite, real_date, sums, total
+from lapsewatch.functions.cleaning import finite, once, real_date, sums, total
 from lapsewatch.functions.dates import TREND_DAYS, month_start, months_apart
 from lapsewatch.functions.ratios import trend_ratio
 from lapsewatch.operators.rollups import latest_day
@@ -20,7 +20,8 @@ DECLINE_RATIO = 0.5
 
 def dated_logs(logs: DataFrame) -> DataFrame:
     """The rows that have a subscriber and a real date, with that date as ``day``."""
-    return logs.withColumn("day", real_date("date")).where(F.col("msno").isNotNull() & F.col("day").isNotNull())
+    dated = logs.withColumn("day", once(real_date("date")))
+    return dated.where(F.col("msno").isNotNull() & F.col("day").isNotNull())
 
 
 def daily_listening(logs: DataFrame) -> DataFrame:

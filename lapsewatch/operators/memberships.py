@@ -6,7 +6,7 @@ Payments are grouped by subscriber and day or month before any window, so the ca
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.cleaning import finite, real_date, sums, total
+from lapsewatch.functions.cleaning import finite, once, real_date, sums, total
 from lapsewatch.functions.dates import month_start, months_apart
 from lapsewatch.functions.profiles import MISSING_LEVEL
 from lapsewatch.operators.intervals import merge_intervals
@@ -24,20 +24,20 @@ FORTNIGHTS = {"recent": (14, 1), "earlier": (28, 15)}
 
 def dated_payments(payments: DataFrame) -> DataFrame:
     """The rows with a subscriber and a real date, adding clean ``day``, ``expiry``, ``paid``, ``plan_days``."""
-    cleaned = payments.withColumns(
-        {
-            "day": real_date("transaction_date"),
-            "expiry": real_date("membership_expire_date"),
-            "paid": finite("actual_amount_paid"),
-            "plan_days": finite("payment_plan_days"),
-        }
+    cleaned = payments.select(
+        "*",
+        once(real_date("transaction_date")).alias("day"),
+        real_date("membership_expire_date").alias("expiry"),
+        finite("actual_amount_paid").alias("paid"),
+        finite("payment_plan_days").alias("plan_days"),
     )
     return cleaned.where(F.col("msno").isNotNull() & F.col("day").isNotNull())
 
 
 def purchases(payments: DataFrame) -> DataFrame:
     """The dated rows that buy membership: not a cancellation, and not expiring before their own day."""
-    return dated_payments(payments).where((F.col("is_cancel") == 0) & (F.col("expiry") >= F.col("day")))
+    bought = dated_payments(payments).where(F.col("is_cancel") == 0).withColumn("expiry", once(F.col("expiry")))
+    return bought.where(F.col("expiry") >= F.col("day"))
 
 
 def cancellations(payments: DataFrame) -> DataFrame:

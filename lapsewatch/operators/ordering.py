@@ -24,6 +24,12 @@ def slice_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Partition for a window by slice. Left to hashing, several slices would land in one task."""
+    slices = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(slices, SLICE)
+
+
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
 ) -> DataFrame:
@@ -32,7 +38,8 @@ def running_totals(
     Rows must be distinct on ``groups`` and ``order``. Count ties into a weight first, which also keeps a
     very common value from filling one slice.
     """
-    sliced = checkpoint(slice_by_range(rows, [*groups, *order])).withColumn("_part", F.struct(SLICE, *groups))
+    sliced = checkpoint(slice_by_range(rows, [*groups, *order]))
+    part = F.struct(SLICE, *groups).alias("_part")
 
     across = Window.partitionBy(*groups).orderBy(SLICE)
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -40,10 +47,10 @@ def running_totals(
     # Only a slice's first and last group can reach into another slice, so at most two rows per slice
     # are left to broadcast, however many groups there are.
     carried = (
-        sliced.groupBy("_part", SLICE, *groups)
+        sliced.groupBy(SLICE, *groups)
         .agg(*sums(*weights))
         .select(
-            "_part",
+            part,
             F.count("*").over(whole_group).alias("_slices"),
             *(F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in weights),
             *((F.sum(name).over(whole_group) - F.col(name)).alias(f"_other_{name}") for name in weights),
@@ -59,7 +66,8 @@ def running_totals(
         for name in weights
         for frame, outside, suffix in ((so_far, "earlier", "through"), (whole_part, "other", "total"))
     ]
-    return sliced.join(F.broadcast(carried), "_part", "left").select(*rows.columns, *totals)
+    parts = one_task_per_slice(sliced).select("*", part)
+    return parts.join(F.broadcast(carried), "_part", "left").select(*rows.columns, *totals)
 
 
 def with_positions(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

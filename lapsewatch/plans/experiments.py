@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.models.baseline import LogisticBaseline, baseline_inputs
 from lapsewatch.models.explanation import group_permutation_auc
-from lapsewatch.models.registry import ModelRegistry, Run
+from lapsewatch.models.registry import ModelRegistry, Run, new_run_id
 from lapsewatch.models.validation import TrainingSet
 from lapsewatch.operators import master
 from lapsewatch.operators.auc import auc_of_rows
@@ -70,11 +70,11 @@ def tune_boosted_trees(
 
     def try_out(point: tuple[int, float]) -> Run:
         trial = replace(settings, num_leaves=point[0], learning_rate=point[1])
-        return Run(trial, training.size, training.validate(training.fit_each(training.folds, trial)))
+        return Run(new_run_id(), trial, training.size, training.cross_validate(trial))
 
     runs = map_concurrently(spark, try_out, product(sorted(leaf_counts), sorted(learning_rates)), threads=2)
     best = max(runs, key=lambda run: -1 if run.mean_auc is None else run.mean_auc)
-    training.fit(settings=best.settings).save(registry.model_path(best.run_id), training.rows)
+    training.refit(registry.model_path(best.run_id), best.settings)
     registry.record(*runs)
 
     rows = []

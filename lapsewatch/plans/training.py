@@ -1,23 +1,24 @@
 """Jobs that train the churn model, put it into production and score with it."""
 
 import logging
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.models.classifier import ChurnModel
 from lapsewatch.models.explanation import top_reasons
-from lapsewatch.models.registry import ModelRegistry, Run
-from lapsewatch.models.validation import NO_FOLD, TrainingSet
+from lapsewatch.models.registry import ModelRegistry, Run, new_run_id
+from lapsewatch.models.validation import TrainingSet
 from lapsewatch.operators.auc import auc_of_rows
 from lapsewatch.operators.folds import assign_folds
 from lapsewatch.operators.joins import skew_join
 from lapsewatch.operators.master import LABEL, attach_measures, has_label
 from lapsewatch.operators.scores import highest_scores
 from lapsewatch.plans.features import master_features, plan_master, read_measures
+from lapsewatch.session import concurrently
 from lapsewatch.settings import ModelSettings
-from lapsewatch.sources.storage import checkpoint, scratch_folder
+from lapsewatch.sources.storage import scratch_folder
 from lapsewatch.sources.tables import read_table, require_finished, small_frame, table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -36,11 +37,12 @@ def train(master_path: str, registry: ModelRegistry, settings: ModelSettings) ->
     """Cross-validate on the stored master table, refit on all labelled rows, and save, record and promote."""
     require_finished(registry.spark, master_path, made_by="features")
     training = TrainingSet.of(registry.spark.read.parquet(master_path), settings)
-    models = training.fit_each([NO_FOLD, *training.folds])
-    run = Run(settings, training.size, training.validate(models))
-    models[NO_FOLD].save(registry.model_path(run.run_id), training.rows)
+    run_id = new_run_id()
+    refit = partial(training.refit, registry.model_path(run_id))
+    fold_aucs, _ = concurrently(registry.spark, training.cross_validate, refit)
+    run = Run(run_id, settings, training.size, fold_aucs)
     registry.record(run)
-    registry.promote(run.run_id)
+    registry.promote(run_id)
     return run
 
 
@@ -50,7 +52,7 @@ def save_final_model(
     """Fit on all labelled rows and save. Return the model's path and the measures, stored for scoring."""
     measures = write_table(read_measures(spark, data_dir), table_path(output_dir, "measures"))
     training = TrainingSet.of(plan_master(spark, data_dir, measures), settings)
-    training.fit().save(f"{output_dir}/model", training.rows)
+    training.refit(f"{output_dir}/model")
     return f"{output_dir}/model", measures
 
 
@@ -68,7 +70,7 @@ def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 5, seed: i
 def out_of_fold_scores(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """Score every labelled row with a model, median age included, that was fitted without the row's fold."""
     training = read_training_set(spark, data_dir, settings)
-    scored = checkpoint(training.out_of_fold(training.fit_each(training.folds), "msno", LABEL, "bd"))
+    scored = training.out_of_fold("msno", LABEL, "bd")
     training.fold_aucs(scored)
     return scored
 
@@ -114,18 +116,18 @@ def retrain_and_promote(
     champion = past_scores.agg(F.max(F.struct("scored_on", "run_id"))["run_id"]).first()[0]
 
     training = read_training_set(spark, data_dir, settings)
-    models = training.fit_each([NO_FOLD, *training.folds])
-    scored = checkpoint(training.out_of_fold(models, "msno", LABEL))
+    run_id = new_run_id()
+    refit = partial(training.refit, registry.model_path(run_id))
+    scored, _ = concurrently(spark, partial(training.out_of_fold, "msno", LABEL), refit)
     verdict = _compare(scored, past_scores.where(F.col("run_id") == champion))
     champion_auc, challenger_auc = verdict["champion_auc"], verdict["challenger_auc"]
     promoted = champion is None or (champion_auc is not None and challenger_auc > champion_auc)
 
-    run = Run(settings, training.size, training.fold_aucs(scored))
-    models[NO_FOLD].save(registry.model_path(run.run_id), training.rows)
-    registry.record(replace(run, params={"champion_run_id": champion}, metrics={**verdict, "promoted": int(promoted)}))
+    decision = {"params": {"champion_run_id": champion}, "metrics": {**verdict, "promoted": int(promoted)}}
+    registry.record(Run(run_id, settings, training.size, training.fold_aucs(scored), **decision))
     if promoted:
-        registry.promote(run.run_id)
-    log.info("Run %s %s.", run.run_id, "is now in production" if promoted else "was not promoted")
+        registry.promote(run_id)
+    log.info("Run %s %s.", run_id, "is now in production" if promoted else "was not promoted")
     return small_frame(
         spark,
         [(champion, *verdict.values(), promoted)],

@@ -41,3 +41,8 @@ def map_concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions side by side and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -7,7 +7,7 @@ one row per block of a file. No file is ever gathered in one task.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -21,6 +21,7 @@ LINE_TABLE_SCHEMA = "file_name string, line_no bigint, line string"
 MAX_COLUMNS = 2000
 MAX_BROADCAST_INDEX_BYTES = 256 * 2**20
 
+_INDEX_BYTES_PER_FIELD = 256
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -42,28 +43,19 @@ class FeedFiles:
         """One row per file, also for a file with nothing but a header."""
         return self.index.where(F.col("block") == 0).select("file_name")
 
-    def data_lines(self) -> DataFrame:
-        """The lines that are neither header nor blank.
+    def data_lines(self, **per_file: Column) -> DataFrame:
+        """The lines that are neither header nor blank, with the ``width`` of their header in fields.
 
-        ``width`` is the number of fields in the line's header, and ``places`` gives for each of
-        ``columns`` its field number from 1, or 0 if that header lacks it.
+        ``per_file`` adds columns that are computed once from each header's ``names``.
         """
-        layouts = self.index.select(
-            "file",
-            "block",
-            "file_name",
-            "shift",
-            "header_no",
-            F.size("names").alias("width"),
-            F.array(*(F.array_position("names", name).cast("int") for name in self.columns)).alias("places"),
-        )
+        layouts = self.index.withColumns({"width": F.size("names"), **per_file}).drop("names")
         if self.index_bytes <= MAX_BROADCAST_INDEX_BYTES:
             layouts = F.broadcast(layouts)
         return (
             self.lines.join(layouts, ["file", "block"])
             .withColumn("line_no", F.col("position") + F.col("shift"))
             .where((F.col("line_no") > F.col("header_no")) & (F.trim("line") != ""))
-            .select("file_name", "line_no", "line", "width", "places")
+            .select("file_name", "line_no", "line", "width", *per_file)
         )
 
 
@@ -129,7 +121,8 @@ def feed_from_text(text: DataFrame, folder: str) -> FeedFiles | None:
 def _indexed(lines: DataFrame, index: DataFrame) -> FeedFiles | None:
     index = checkpoint(index.withColumn("names", header_names(F.col("header"))).drop("header"))
     # Each name carries its share of its row's size, so one small result also measures the index.
-    bytes_per_name = (2 * F.octet_length("file") + 64) / F.size(F.array_distinct("names"))
+    row_bytes = 2 * F.octet_length("file") + _INDEX_BYTES_PER_FIELD * F.size("names")
+    bytes_per_name = row_bytes / F.size(F.array_distinct("names"))
     summary = (
         index.select("*", F.posexplode(F.array_distinct("names")).alias("place", "name"))
         .groupBy("name")

@@ -1,98 +1,95 @@
 """From a feed's CSV lines to typed rows, rejected lines and inferred column types."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.csv_fields import (
-    TEXT_COLUMNS,
-    has_broken_quoting,
-    is_number,
-    split_fields,
-    unescape,
-    without_null_words,
-)
+from lapsewatch.functions import csv_fields
+from lapsewatch.functions.cleaning import once
 from lapsewatch.sources.delivery import FeedFiles
 from lapsewatch.sources.tables import small_frame
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, bad_column string, line string"
 
 
+@dataclass(frozen=True)
 class FeedRecords:
-    """A feed's data lines, split into one cell per column of the feed.
+    """A feed's data lines, each read under its own file's header.
 
     Columns in ``text_columns`` stay text. All others must hold numbers and become doubles.
     """
 
-    def __init__(self, files: FeedFiles, text_columns: Collection[str] = TEXT_COLUMNS):
-        self._files = files
-        self._text_columns = text_columns
-        # Cells go by number, because a header may use any name, those of the working columns included.
-        self._cells = {name: f"cell_{number}" for number, name in enumerate(files.columns)}
-        self._split = self._split_lines()
+    files: FeedFiles
+    text_columns: Collection[str] = csv_fields.TEXT_COLUMNS
 
     def accepted(self, source_column: str | None = None) -> DataFrame:
         """One typed row per readable line, with its file's name in ``source_column`` if that is given."""
-        columns = [self._typed(name).alias(name) for name in self._cells if name != source_column]
-        source = [F.col("file_name").alias(source_column)] if source_column else []
-        return self._split.where(self._is_readable()).select(*columns, *source)
+        names = [name for name in self.files.columns if name != source_column]
+        readable = self.files.data_lines(pattern=self._pattern(), places=_places(names)).where(_is_readable())
+        cells = F.struct(*(F.get("fields", F.get("places", number)) for number in range(len(names))))
+        split = readable.withColumn("fields", csv_fields.split_fields(F.col("line"))).withColumn("cells", once(cells))
+        columns = [self._typed(name, F.col(f"cells.col{number}")) for number, name in enumerate(names, start=1)]
+        return split.select(*columns, *([F.col("file_name").alias(source_column)] if source_column else []))
 
     def rejected(self) -> DataFrame:
         """One row per unreadable line, with its place and the first reason that applies."""
-        unreadable = [
-            F.when(~is_number(F.col(cell)), F.struct(F.get("places", number).alias("place"), F.lit(name).alias("name")))
-            for number, (name, cell) in enumerate(self._cells.items())
-            if name not in self._text_columns
-        ]
-        leftmost = F.array_min(F.array(*unreadable))["name"] if unreadable else F.lit(None).cast("string")
-        return self._split.where(~self._is_readable()).select(
+        unreadable = self.files.data_lines(pattern=self._pattern(), numeric=self._numeric()).where(~_is_readable())
+        bad_columns = F.zip_with("numeric", "fields", lambda name, field: F.when(csv_fields.is_bad_number(field), name))
+        return _with_fields(unreadable).select(
             "file_name",
             "line_no",
             F.coalesce("malformed", F.lit("bad_number")).alias("reason"),
-            F.when(F.col("malformed").isNull(), leftmost).alias("bad_column"),
+            F.when(F.col("malformed").isNull(), F.get(F.array_compact(bad_columns), 0)).alias("bad_column"),
             "line",
         )
 
     def inferred_types(self) -> DataFrame:
         """One row per column, typed by all its values: a double only if every value is a number."""
+        lines = _with_fields(self.files.data_lines(places=_places(list(self.files.columns))))
+        cell = F.get("fields", "place")
         counts = (
-            self._split.where(F.col("malformed").isNull())
-            .select(F.posexplode(F.array(*self._cells.values())).alias("number", "cell"))
+            lines.where(F.col("malformed").isNull())
+            .select("fields", F.posexplode("places").alias("number", "place"))
             .groupBy("number")
-            .agg(F.count("cell").alias("filled"), F.count_if(~is_number(F.col("cell"))).alias("non_numeric"))
+            .agg(
+                F.count(csv_fields.without_null_words(cell)).alias("filled"),
+                F.count_if(csv_fields.is_bad_number(cell)).alias("non_numeric"),
+            )
         )
         columns = small_frame(
             counts.sparkSession,
-            [(number, name, files) for number, (name, files) in enumerate(self._files.columns.items())],
+            [(number, name, files) for number, (name, files) in enumerate(self.files.columns.items())],
             "number int, column_name string, files bigint",
         )
-        is_text = F.col("column_name").isin(*self._text_columns) | (F.col("non_numeric") > 0)
+        is_text = F.col("column_name").isin(list(self.text_columns)) | (F.col("non_numeric") > 0)
         described = columns.join(counts, "number", "left").fillna(0).drop("number")
         return described.withColumn("data_type", F.when(is_text, "string").otherwise("double"))
 
-    def _split_lines(self) -> DataFrame:
-        line, fields = F.col("line"), F.col("fields")
-        malformed = F.when(has_broken_quoting(line), "broken_quoting").when(
-            F.size(fields) > F.col("width"), "too_many_fields"
-        )
-        cells = [
-            without_null_words(F.get(fields, F.get("places", number) - 1)).alias(cell)
-            for number, cell in enumerate(self._cells.values())
-        ]
-        # Filters are not pushed below a generator. Without it, a filter on the cells would be rewritten
-        # in terms of the line and split it again for every cell.
-        once = F.inline(F.array(F.struct(malformed.alias("malformed"), *cells)))
-        lines = self._files.data_lines().withColumn("fields", split_fields(line))
-        return lines.select("file_name", "line_no", "line", "places", once)
-
-    def _is_readable(self) -> Column:
-        readable = F.col("malformed").isNull()
-        for name, cell in self._cells.items():
-            if name not in self._text_columns:
-                readable &= F.col(cell).isNull() | is_number(F.col(cell))
-        return readable
-
-    def _typed(self, name: str) -> Column:
-        cell = F.col(self._cells[name])
-        return unescape(cell) if name in self._text_columns else cell.try_cast("double")
+    def _numeric(self) -> Column:
+        return csv_fields.numeric_names(F.col("names"), self.text_columns)
+
+    def _pattern(self) -> Column:
+        return csv_fields.readable_line_pattern(self._numeric())
+
+    def _typed(self, name: str, cell: Column) -> Column:
+        value = csv_fields.without_null_words(cell)
+        return (csv_fields.unescape(value) if name in self.text_columns else value.try_cast("double")).alias(name)
+
+
+def _is_readable() -> Column:
+    return csv_fields.matches(F.col("line"), F.col("pattern"))
+
+
+def _places(columns: list[str]) -> Column:
+    """For each of the columns, its field number from 0 under a header, or -1 if the header lacks it."""
+    return F.transform(F.lit(columns), lambda name: F.array_position("names", name).cast("int") - 1)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add a line's ``fields``, and what makes it ``malformed`` whatever its columns' types."""
+    line = F.col("line")
+    too_many = F.when(F.size("fields") > F.col("width"), "too_many_fields")
+    malformed = F.when(csv_fields.has_broken_quoting(line), "broken_quoting").otherwise(too_many)
+    return lines.withColumn("fields", once(csv_fields.split_fields(line))).withColumn("malformed", malformed)
