@@ -73,9 +73,14 @@ class Settings:
         """Read settings from a local file. What it leaves out keeps its default; unknown keys are errors."""
         with open(path, "rb") as file:
             values = tomllib.load(file)
-        return cls(**{**values, "model": ModelSettings(**values.get("model", {}))})
+        model = ModelSettings(**_with_tuples(values.pop("model", {})))
+        return cls(**_with_tuples(values), model=model)
 
     @property
     def master_path(self) -> str:
         """Where the master table is stored."""
         return table_path(self.final_dir, self.master_name)
+
+
+def _with_tuples(values: dict) -> dict:
+    return {key: tuple(value) if isinstance(value, list) else value for key, value in values.items()}

@@ -8,6 +8,7 @@ from lapsewatch.functions.cleaning import finite
 from lapsewatch.operators.memberships import dated_payments
 from lapsewatch.sources.batches import AppendTable, RevisedTables, Revision
 from lapsewatch.sources.storage import scratch_folder
+from lapsewatch.sources.tables import declared_schema
 from lapsewatch.streaming.deduplication import first_deliveries
 from lapsewatch.streaming.runtime import replay_table, start, start_revising
 
@@ -19,12 +20,16 @@ def start_unique_payments(payments: DataFrame, folder: str, every: str | None =
     return start(first_deliveries(payments.withColumns(numbers).drop("loaded_on")), folder, table.append, every)
 
 
+def read_unique_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """All payments that the stream has passed on."""
+    return AppendTable(spark, f"{folder}/unique_payments").read(declared_schema("payments")).drop("loaded_on")
+
+
 def stream_unique_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the payments and pass each on once, so that spend is not counted double."""
     folder = output_dir or scratch_folder(spark, "unique-payments")
-    payments = replay_table(spark, data_dir, "payments", folder)
-    start_unique_payments(payments, folder).awaitTermination()
-    return AppendTable(spark, f"{folder}/unique_payments").read(payments.drop("loaded_on").schema)
+    start_unique_payments(replay_table(spark, data_dir, "payments", folder), folder).awaitTermination()
+    return read_unique_payments(spark, folder)
 
 
 def subscription_state(payments: DataFrame) -> DataFrame:

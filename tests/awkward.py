@@ -12,21 +12,21 @@ NAN, INF = float("nan"), float("inf")
 
 SHARED_ACCOUNT = "shared"
 # The last two sort one way by code point and the other way by UTF-16 unit.
-IDS = [None, "", " a", "a", "A", "a ", "x" * 600, *(f"u{n}" for n in range(45)), "～", "\U0001f3b5"]
+IDS = [None, "", " a", "a", "A", "a ", "x" * 600, *(f"u{n}" for n in range(45)), "\uff5e", "\U0001f3b5"]
 ODD_NUMBERS = [None, NAN, INF, -INF, -0.0, -2.5, 0.75, 2.0**31]
 ODD_DATES = [None, NAN, INF, 0.0, -20240105.0, 240315.0, 20240230.0, 20230229.0, 20241301.0, 20240100.0,
              20240115.5, 99999999.0, 1e30]
-CITIES = [None, "1", "1", "1", "07", "7", "7.0", "", "*", "unknown", "～", "\U0001f3b5"]
+CITIES = [None, "1", "1", "1", "07", "7", "7.0", "", "*", "unknown", "\uff5e", "\U0001f3b5"]
 GENDERS = [None, "male", "female", "Male", " male", "FÉMININ", "", "Unknown"]
 
 # Deliberately corrupted CSV files.
 CSV_FILES = {
-    "train/a.csv": ["﻿MSNO, Is_Churn ", "a,1", "b,0", "b,0", "", "   ", '"c","1"', "d", "e,", ",1", "f,yes",
+    "train/a.csv": ["\ufeffMSNO, Is_Churn ", "a,1", "b,0", "b,0", "", "   ", '"c","1"', "d", "e,", ",1", "f,yes",
                     "g,1,", '"h,1', "MSNO, Is_Churn ", 'i,"NA"', "j, 1e0 ", "k, ", 'l"m,1', '"n" ,1', '"""",+.5'],
     "train/header only.csv": ["is_churn,msno"],
     "members/a.csv": ['"msno",city,bd,gender,registered_via,registration_init_time', 'a,07,18,"x, ""y""",3,20131223',
                       "b, 7 ,0x1F,,3,1", "c,NA,NaN,None,null,NULL", "d,na,1d,m,3,2f", "e,1,Infinity,m,3,1",
-                      'f,"",-1.,\U0001f3b5 ,N/A,2.0E7', "g,1,١٢,m,3,1", "h,1,1 200,m,3,1,2",
+                      'f,"",-1.,\U0001f3b5\u2028,N/A,2.0E7', "g,1,\u0661\u0662,m,3,1", "h,1,1 200,m,3,1,2",
                       '"' + 'x""' * 20_000 + '",1,30,m,3,1', '"' + "y," * 20_000],
     "members/deep/b.csv": ["BD,msno,bd,Extra.Score", "20,i,junk,5", "junk,j,20,bad", "21,k,22,bad"],
     "payments/a.csv": ["msno,transaction_date,actual_amount_paid,payment_method_id", "a,20240301,149,05",

@@ -44,6 +44,14 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
+    """Write text files, given as their lines, below a folder."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    return str(folder)
+
+
 def input_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
     """Rows of an input table as a frame. Columns that a row leaves out are null."""
     return small_frame(spark, [[row.get(name) for name in SCHEMAS[table]] for row in rows], declared_schema(table))
