@@ -37,6 +37,7 @@ JOBS = {
         training.out_of_fold_scores,
         training.explain_scores,
         training.retrain_and_promote,
+        experiments.validation_report,
         experiments.feature_importance,
         experiments.logistic_baseline,
         experiments.tune_boosted_trees,
@@ -56,12 +57,14 @@ JOBS = {
         evaluation.approx_roc_auc,
         evaluation.bootstrap_auc_interval,
         evaluation.isotonic_calibration,
+        evaluation.calibrated_scores,
         quality.validate_inputs,
         quality.key_coverage,
         quality.feature_profile,
         quality.feature_correlations,
         quality.feature_auc_screen,
         quality.usage_drift,
+        quality.scoring_drift,
         quality.approx_listening_quantiles,
         quality.approx_shared_accounts,
         maintenance.subscriber_days,

@@ -9,10 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.cleaning import once
 from lapsewatch.functions.risk import predicted_class
 from lapsewatch.models.features import FeatureDeriver, FeatureDeriverModel, FeatureEncoder, FeatureEncoderModel
 from lapsewatch.settings import ModelSettings
-from lapsewatch.sources.storage import exists, read_text, shared_folder, write_text
+from lapsewatch.sources.storage import checkpoint, exists, read_text, write_text
 from lapsewatch.sources.tables import require_columns, small_frame, table_path, write_table
 
 
@@ -40,9 +41,12 @@ class ChurnModel:
     @classmethod
     def fit(cls, rows: DataFrame, settings: ModelSettings) -> "ChurnModel":
         """Learn the median age, the category levels and the trees from ``rows`` alone."""
-        # Boosting cuts its growing lineage with checkpoints, but only if the session has a folder for them.
-        shared_folder(rows.sparkSession)
-        return cls(churn_estimator(settings).fit(rows), dict(rows.drop(*_non_inputs(settings)).dtypes))
+        *preparation, trees = churn_estimator(settings).getStages()
+        prepared = Pipeline(stages=preparation).fit(rows)
+        # Boosting reads its input several times and ships its lineage with each of thousands of tasks.
+        vectors = checkpoint(prepared.transform(rows).select("features", settings.label))
+        pipeline = PipelineModel([*prepared.stages, trees.fit(vectors)])
+        return cls(pipeline, dict(rows.drop(*_non_inputs(settings)).dtypes))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
@@ -81,7 +85,7 @@ class ChurnModel:
     def score(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns as they came in, the churn probability ``score`` and the ``prediction``."""
         scored = self.trees.transform(self.vectorize(rows.withColumn("_kept", F.struct(*keep))))
-        scores = scored.select("_kept.*", vector_to_array(F.col("probability"))[1].alias("score"))
+        scores = scored.select("_kept.*", once(vector_to_array(F.col("probability"))[1]).alias("score"))
         return scores.withColumn("prediction", predicted_class(F.col("score")))
 
     def importances(self, spark: SparkSession) -> DataFrame:

@@ -1,16 +1,17 @@
 """Curves and tables that show how a classifier behaves.
 
-All take rows of a ``score`` with its ``positives`` and ``negatives``. The two that rank scores need one row per
+All take rows of a ``score`` with its ``positives`` and ``negatives``. Those that rank scores need one row per
 group and score; the others only add up and take any number.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.cleaning import sums, total
 from lapsewatch.functions.risk import HIGH_RISK, predicted_class
+from lapsewatch.operators.auc import exact_auc
 from lapsewatch.operators.ordering import running_totals
 from lapsewatch.operators.scores import CLASS_COUNTS
 
@@ -101,14 +102,39 @@ def decile_lift(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def calibration_bins(tallies: DataFrame, groups: Sequence[str], bins: int = 10) -> DataFrame:
     """Mean score against observed churn rate in equal-width score bins, with Brier score and log loss."""
-    score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
-    pairs = F.sum(positives + negatives)
-    loss_if_churned, loss_if_stayed = (-F.log(F.greatest(p, F.lit(MIN_PROBABILITY))) for p in (score, 1 - score))
+    score, size = F.col("score"), F.col("positives") + F.col("negatives")
+    means = {"mean_score": score * size, "churn_rate": F.col("positives"), **_summed_losses()}
     score_bin = F.least(F.floor(score * bins), F.lit(bins - 1)).cast("int")
     return tallies.groupBy(*groups, score_bin.alias("score_bin")).agg(
-        pairs.alias("pairs"),
-        (F.sum(score * (positives + negatives)) / pairs).alias("mean_score"),
-        (F.sum(positives) / pairs).alias("churn_rate"),
-        (F.sum(positives * (1 - score) ** 2 + negatives * score**2) / pairs).alias("brier"),
-        (F.sum(positives * loss_if_churned + negatives * loss_if_stayed) / pairs).alias("log_loss"),
+        F.sum(size).alias("pairs"), *((F.sum(value) / F.sum(size)).alias(name) for name, value in means.items())
+    )
+
+
+def scorecard(tallies: DataFrame, groups: Sequence[str], threshold: float = HIGH_RISK) -> DataFrame:
+    """One row per group with the AUC, the confusion matrix, precision, recall, Brier score and log loss."""
+    flagged, positives, negatives = predicted_class(F.col("score"), threshold), F.col("positives"), F.col("negatives")
+    cells = {
+        "true_positives": flagged * positives,
+        "false_positives": flagged * negatives,
+        "false_negatives": (1 - flagged) * positives,
+        "true_negatives": (1 - flagged) * negatives,
+    }
+    losses = _summed_losses()
+    return exact_auc(tallies.withColumns(cells | losses), groups, also_sum=[*cells, *losses]).select(
+        *groups,
+        "auc",
+        *cells,
+        F.try_divide("true_positives", F.col("true_positives") + F.col("false_positives")).alias("precision"),
+        F.try_divide("true_positives", positives).alias("recall"),
+        *((F.col(name) / (positives + negatives)).alias(name) for name in losses),
     )
+
+
+def _summed_losses() -> dict[str, Column]:
+    """The losses of all the pairs behind one row."""
+    score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
+    if_churned, if_stayed = (-F.log(F.greatest(p, F.lit(MIN_PROBABILITY))) for p in (score, 1 - score))
+    return {
+        "brier": positives * (1 - score) ** 2 + negatives * score**2,
+        "log_loss": positives * if_churned + negatives * if_stayed,
+    }

@@ -14,8 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.joins import stack
-from lapsewatch.operators.ordering import SLICE, one_task_per_slice, slice_by_range
+from lapsewatch.operators.joins import skew_join, stack
+from lapsewatch.operators.ordering import SLICE, one_task_per_slice, running_totals, slice_by_range
 from lapsewatch.sources.storage import checkpoint
 
 # The task function travels with the job, so executors need not have this package installed.
@@ -49,6 +49,21 @@ def isotonic_map(tallies: DataFrame) -> DataFrame:
     return filled.where(F.col("pairs").isNotNull()).drop(SLICE)
 
 
+def calibrate(scores: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Add ``calibrated`` to any rows of ``run_id`` and ``score``, from a map made by :func:`isotonic_map`.
+
+    The map is a staircase: a score takes the step at or below it, or the first if it lies below all. A run
+    without a map gets null. Counting the steps up to each distinct score replaces a range join.
+    """
+    steps = fitted.groupBy("run_id", "calibrated").agg(F.min("score").alias("score"))
+    marks = stack([steps, scores.select("run_id", "score")]).groupBy("run_id", "score")
+    counted = running_totals(marks.agg(F.count("calibrated").alias("steps")), ["run_id"], ["score"], ["steps"])
+    on_step = counted.select("run_id", "score", F.greatest("steps_through", F.lit(1)).alias("step"))
+    number = F.row_number().over(Window.partitionBy("run_id").orderBy("score")).cast("long")
+    values = skew_join(on_step, steps.select("run_id", number.alias("step"), "calibrated"), ["run_id", "step"])
+    return skew_join(scores, values, ["run_id", "score"], "left").select(*scores.columns, "calibrated")
+
+
 def _pool(pools: DataFrame) -> DataFrame:
     """Pool within every run and ``part``. A part's rows must already share a partition."""
     ordered = pools.select("part", *_Pool._fields).sortWithinPartitions("run_id", "score")

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.activity import LOG_NUMBERS
-from lapsewatch.functions.cleaning import clip, finite, real_date, sums
+from lapsewatch.functions.cleaning import clip, finite, once, real_date, sums
 from lapsewatch.functions.dates import trend_cutoff
 from lapsewatch.operators.auc import exact_auc
 from lapsewatch.operators.joins import skew_join
@@ -80,38 +80,42 @@ def correlations(master: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 
 def listening_drift(logs: DataFrame, columns: Sequence[str] = LOG_NUMBERS) -> DataFrame:
-    """How each log column's distribution differs before and from the trend cutoff.
+    """How each log column's distribution differs before and from the trend cutoff."""
+    day = real_date("date")
+    return distribution_shift(logs, day >= trend_cutoff(latest_day(logs, day)), columns)
+
 
-    ``ks`` is the exact Kolmogorov-Smirnov distance. ``psi`` is the population stability index over the
-    first period's deciles.
+def distribution_shift(rows: DataFrame, is_second: Column, columns: Sequence[str]) -> DataFrame:
+    """How each column's finite values differ between a first and a second set of rows.
+
+    ``ks`` is the exact Kolmogorov-Smirnov distance. ``psi`` is the population stability index over the first
+    set's deciles. Rows for which ``is_second`` is null are in neither set.
     """
-    day = real_date("date")
-    recent = (day >= trend_cutoff(latest_day(logs, day))).alias("recent")
     tallies = (
-        logs.select(recent, *(finite(name).alias(name) for name in columns))
-        .unpivot("recent", None, "column_name", "value")
+        rows.select(once(is_second).alias("second"), *(finite(name).cast("double").alias(name) for name in columns))
+        .unpivot("second", None, "column_name", "value")
         .dropna()
         .groupBy("column_name", "value")
-        .agg(F.count_if(~F.col("recent")).alias("first_count"), F.count_if("recent").alias("second_count"))
+        .agg(F.count_if(~F.col("second")).alias("first_count"), F.count_if("second").alias("second_count"))
     )
-    periods = ("first_count", "second_count")
-    first_below, second_below = (F.try_divide(f"{name}_through", f"{name}_total") for name in periods)
-    # The number of decile edges below a value follows from the number of first-period values below it.
+    sets = ("first_count", "second_count")
+    first_below, second_below = (F.try_divide(f"{name}_through", f"{name}_total") for name in sets)
+    # The number of decile edges below a value follows from the number of first-set values below it.
     edges_below = F.expr(f"{DRIFT_BINS} * (first_count_through - first_count) div nullif(first_count_total, 0)")
     bins = (
-        running_totals(tallies, ["column_name"], ["value"], periods)
+        running_totals(tallies, ["column_name"], ["value"], sets)
         .groupBy("column_name", F.least(edges_below, F.lit(DRIFT_BINS - 1)))
         .agg(
-            *sums(*periods),
-            *(F.try_divide(F.sum(name), F.max(f"{name}_total")).alias(f"{name}_share") for name in periods),
+            *sums(*sets),
+            *(F.try_divide(F.sum(name), F.max(f"{name}_total")).alias(f"{name}_share") for name in sets),
             F.max(F.abs(first_below - second_below)).alias("ks"),
         )
     )
-    first, second = (clip(F.col(f"{name}_share"), MIN_BIN_SHARE, 1.0) for name in periods)
+    first, second = (clip(F.col(f"{name}_share"), MIN_BIN_SHARE, 1.0) for name in sets)
     drift = bins.groupBy("column_name").agg(
-        *sums(*periods), F.max("ks").alias("ks"), F.sum((second - first) * F.log(second / first)).alias("psi")
+        *sums(*sets), F.max("ks").alias("ks"), F.sum((second - first) * F.log(second / first)).alias("psi")
     )
-    return _for_each(columns, "column_name", drift).fillna(0, list(periods))
+    return _for_each(columns, "column_name", drift).fillna(0, list(sets))
 
 
 def _rounded(master: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -117,15 +117,19 @@ def usage_measures(parts: DataFrame, latest: Column | None = None, keys: Sequenc
     )
 
 
-def rows_per_date(table: DataFrame, column: str) -> DataFrame:
-    """Count rows by raw date ``number``, and add the ``day`` it names. Each number is parsed once."""
-    counts = table.groupBy(F.col(column).alias("number")).agg(F.count("*").alias("n"))
-    return counts.withColumn("day", real_date("number"))
+def date_audit(payments: DataFrame, logs: DataFrame) -> DataFrame:
+    """For each of the two tables, its ``latest`` real date and its number of rows with an ``impossible`` one."""
+    is_impossible = F.col("day").isNull() & F.col("number").isNotNull() & ~F.isnan("number")
+    impossible = total(F.when(is_impossible, F.col("n"))).alias("impossible")
+    return stack(
+        _rows_per_date(table, column).agg(F.lit(name).alias("table"), F.max("day").alias("latest"), impossible)
+        for name, table, column in (("payments", payments, "transaction_date"), ("user_logs", logs, "date"))
+    )
 
 
 def anchor_report(payments: DataFrame, logs: DataFrame) -> DataFrame:
     """One row with the dates that all measures hang on, and how the rows divide around them."""
-    payment_dates, log_dates = rows_per_date(payments, "transaction_date"), rows_per_date(logs, "date")
+    payment_dates, log_dates = _rows_per_date(payments, "transaction_date"), _rows_per_date(logs, "date")
     day, n, recent = F.col("day"), F.col("n"), F.col("recent")
     undated = total(F.when(day.isNull(), n))
     halves = [
@@ -140,3 +144,9 @@ def anchor_report(payments: DataFrame, logs: DataFrame) -> DataFrame:
     ]
     columns = ["snapshot_date", *halves[1].columns, "payments_undated"]
     return stack(halves).agg(*(F.max(name).alias(name) for name in columns))
+
+
+def _rows_per_date(table: DataFrame, column: str) -> DataFrame:
+    """Count rows by raw date ``number``, and add the ``day`` it names. Each number is parsed once."""
+    counts = table.groupBy(F.col(column).alias("number")).agg(F.count("*").alias("n"))
+    return counts.withColumn("day", real_date("number"))

@@ -29,13 +29,15 @@ def listeners_by_period(sketches: DataFrame) -> DataFrame:
     """Estimated listeners per day, week and month and overall, by merging daily sketches."""
     starts = {"day": F.col("day"), "week": week_start("day"), "month": month_start("day"), "all": F.lit(None)}
     periods = F.create_map(*(part for grain, start in starts.items() for part in (F.lit(grain), start)))
+    # An estimate depends on the order of the rows until two full sketches are merged; merging with itself ends that.
+    merged = F.hll_union(F.hll_union_agg("listeners"), F.hll_union_agg("listeners"))
     return (
         sketches.select("*", F.explode(periods).alias("grain", "start"))
         .groupBy("grain", "start")
         .agg(
             F.coalesce("start", F.min("day")).alias("period_start"),
             *sums("log_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("listeners")).alias("subscribers"),
+            F.hll_sketch_estimate(merged).alias("subscribers"),
         )
         .drop("start")
     )
@@ -43,7 +45,9 @@ def listeners_by_period(sketches: DataFrame) -> DataFrame:
 
 def weekly_listener_sketches(logs: DataFrame) -> DataFrame:
     """One Theta sketch of listeners per week. Unlike HyperLogLog sketches, these can be intersected."""
-    listeners = F.theta_sketch_agg(F.xxhash64("msno"), SKETCH_BITS).alias("listeners")
+    sketch = F.theta_sketch_agg(F.xxhash64("msno"), SKETCH_BITS)
+    # A union trims the sketch to its nominal size, so that it is the same however the rows were split.
+    listeners = F.theta_union(sketch, sketch, SKETCH_BITS).alias("listeners")
     return dated_logs(logs).groupBy(week_start("day").alias("week")).agg(listeners)
 
 

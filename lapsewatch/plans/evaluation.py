@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators import auc, comparison, diagnostics
 from lapsewatch.operators.bootstrap import bootstrap_auc
-from lapsewatch.operators.isotonic import isotonic_map
-from lapsewatch.operators.scores import labelled_scores, run_tallies
+from lapsewatch.operators.isotonic import calibrate, isotonic_map
+from lapsewatch.operators.scores import highest_scores, labelled_scores, run_tallies
 from lapsewatch.sources.storage import scratch_folder
 from lapsewatch.sources.tables import read_table, read_tables, table_path, write_table
 
@@ -68,6 +68,12 @@ def isotonic_calibration(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_table(isotonic_map(_tallies(spark, data_dir)), path)
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn every subscriber's score in every run, labelled or not, into a calibrated churn probability."""
+    scores = highest_scores(read_table(spark, data_dir, "past_scores"))
+    return calibrate(scores, isotonic_calibration(spark, data_dir, output_dir))
+
+
 def risk_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show model drift as subscribers moving between risk bands from one scoring run to the next."""
     return comparison.band_migration(read_table(spark, data_dir, "past_scores"))

@@ -14,6 +14,7 @@ from lapsewatch.models.registry import ModelRegistry, Run, new_run_id
 from lapsewatch.models.validation import TrainingSet
 from lapsewatch.operators import master
 from lapsewatch.operators.auc import auc_of_rows
+from lapsewatch.operators.diagnostics import scorecard
 from lapsewatch.operators.folds import split_fold
 from lapsewatch.operators.memberships import monthly_labels
 from lapsewatch.operators.scores import count_classes
@@ -31,6 +32,12 @@ INPUT_GROUPS = {"profile": master.PROFILE, "payments": master.PAYMENT_MEASURES,
 BACKTEST_LAG_MONTHS = 3
 
 
+def validation_report(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
+    """Cross-validate and give each fold's AUC, confusion matrix, precision, recall and probability losses."""
+    scored = read_training_set(spark, data_dir, settings).out_of_fold(settings.label)
+    return scorecard(count_classes(scored, ["fold", "score"], settings.label), ["fold"])
+
+
 def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """Rank the final model's features by their share of the split gain."""
     return read_training_set(spark, data_dir, settings).fit().importances(spark)
@@ -118,10 +125,11 @@ def temporal_backtest(
     known = master.measures_as_of(payments, logs, [month - timedelta(days=1) for month in months])
     wanted = labels.where(F.col("month_start").isin(*months)).withColumn("as_of", F.date_sub("month_start", 1))
     examples = checkpoint(master.master_table(wanted, members, known, ["msno", "as_of"]).drop("as_of"))
-    classes = dict.fromkeys(months, (0, 0)) | {row[0]: row[1:] for row in count_classes(examples, ["month_start"]).collect()}
+    counted = count_classes(examples, ["month_start"]).collect()
+    classes = {row.month_start: (row.positives, row.negatives) for row in counted}
 
     def backtest(trial: tuple[date, date]) -> tuple:
-        tested, trained = (classes[month] for month in trial)
+        tested, trained = (classes.get(month, (0, 0)) for month in trial)
         auc = None
         if all(tested + trained):
             test_rows, train_rows = (examples.where(F.col("month_start") == m).drop("month_start") for m in trial)

@@ -7,10 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.cleaning import total
 from lapsewatch.models.features import CATEGORICAL, FeatureDeriver, FeatureDeriverModel
 from lapsewatch.operators import master, rollups
-from lapsewatch.operators.joins import stack
 from lapsewatch.operators.profiles import category_dictionary
 from lapsewatch.sources.storage import checkpoint, scratch_folder
 from lapsewatch.sources.tables import read_table, read_tables, table_path, write_table
@@ -50,32 +48,26 @@ def plan_master(spark: SparkSession, data_dir: str, measures: DataFrame | None =
     return master.master_table(*read_tables(spark, data_dir, "train", "members"), measures)
 
 
-def build_master(spark: SparkSession, data_dir: str, path: str, strict: bool = False) -> tuple[DataFrame, int]:
+def build_master(
+    spark: SparkSession, data_dir: str, path: str, strict: bool = False, extra_columns: bool = False
+) -> tuple[DataFrame, int]:
     """Replace the master table at ``path``; return it with its number of rows.
 
-    One pass over the two date columns finds the latest dates and counts the impossible ones. These count as
-    missing and are reported; with ``strict`` they stop the job before anything is written.
+    Impossible dates count as missing and are reported; with ``strict`` they stop the job before anything is
+    written. With ``extra_columns``, any further columns of the labels and profiles are kept.
     """
+    labels, members = read_tables(spark, data_dir, "train", "members", extra_columns=extra_columns)
     payments, logs = read_tables(spark, data_dir, "payments", "user_logs")
-    is_impossible = F.col("day").isNull() & F.col("number").isNotNull() & ~F.isnan("number")
-    audits = stack(
-        rollups.rows_per_date(table, column).agg(
-            F.lit(name).alias("table"),
-            F.max("day").cast("string").alias("latest"),
-            total(F.when(is_impossible, F.col("n"))).alias("impossible"),
-        )
-        for name, table, column in (("payments", payments, "transaction_date"), ("user_logs", logs, "date"))
-    )
     latest = {}
-    for audit in audits.collect():
-        latest[audit.table] = F.lit(audit.latest).cast("date")
-        if audit.impossible and strict:
-            raise ImpossibleDatesError(f"{audit.table} has {audit.impossible} rows with an impossible date.")
-        if audit.impossible:
-            log.warning("%s has %d rows with an impossible date; they count as undated.", audit.table, audit.impossible)
+    for table, latest_day, impossible in rollups.date_audit(payments, logs).collect():
+        latest[table] = F.lit(latest_day).cast("date")
+        if impossible and strict:
+            raise ImpossibleDatesError(f"{table} has {impossible} rows with an impossible date.")
+        if impossible:
+            log.warning("%s has %d rows with an impossible date; they count as undated.", table, impossible)
 
     measures = master.subscriber_measures(payments, logs, latest["payments"], latest["user_logs"])
-    stored = write_table(plan_master(spark, data_dir, measures), path)
+    stored = write_table(master.master_table(labels, members, measures), path)
     rows = stored.count()
     log.info("The master table has %d rows and %d columns.", rows, len(stored.columns))
     return stored, rows

@@ -1,10 +1,18 @@
 """Jobs that check the inputs and the features before anything is trained on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.operators import profiling, quality, sketches
-from lapsewatch.operators.master import LABEL, MEASURES
-from lapsewatch.plans.features import plan_master
+from lapsewatch.operators.master import (
+    LABEL,
+    MEASURES,
+    attach_measures,
+    has_label,
+    labelled_profiles,
+    unlabelled_members,
+)
+from lapsewatch.plans.features import plan_master, read_measures
 from lapsewatch.sources.storage import checkpoint
 from lapsewatch.sources.tables import FEEDS, SCHEMAS, read_table, read_tables, require_columns, table_path
 
@@ -50,6 +58,19 @@ def usage_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.listening_drift(read_table(spark, data_dir, "user_logs"))
 
 
+def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each measure between the training rows and the unlabelled members that the model will score.
+
+    A large shift means that validation says little about how well those members are ranked.
+    """
+    labels, members = read_tables(spark, data_dir, "train", "members")
+    training = labelled_profiles(labels, members).where(has_label()).select("msno", F.lit(False).alias("scored"))
+    scoring = unlabelled_members(members, labels).select("msno", F.lit(True).alias("scored"))
+    rows = attach_measures(training.unionByName(scoring), read_measures(spark, data_dir))
+    shift = profiling.distribution_shift(rows, F.col("scored"), MEASURES)
+    return shift.toDF("feature", "training_rows", "scoring_rows", "ks", "psi")
+
+
 def approx_listening_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate monthly percentiles of daily listening time, to set outlier limits."""
     return sketches.monthly_quantiles(read_table(spark, data_dir, "user_logs"))

@@ -26,7 +26,12 @@ Report = list[tuple[str, int | None, float | None]]
 def ingest_stage(spark: SparkSession, settings: Settings) -> Report:
     """Convert the delivered feeds to Parquet. A feed that did not come is reported with 0 rows written."""
     converted = ingest(
-        spark, _delivery(spark, settings), settings.processed_dir, FEEDS, settings.strict, settings.text_columns
+        spark,
+        _delivery(spark, settings),
+        settings.processed_dir,
+        strict=settings.strict,
+        text_columns=settings.text_columns,
+        infer_extra_columns=settings.extra_columns,
     )
     return [(feed, converted[feed].table.count() if feed in converted else 0, None) for feed in FEEDS]
 
@@ -34,7 +39,7 @@ def ingest_stage(spark: SparkSession, settings: Settings) -> Report:
 def features_stage(spark: SparkSession, settings: Settings) -> Report:
     """Build the master table from the ingested tables."""
     _require_ingested(spark, settings, FEEDS)
-    _, rows = build_master(spark, settings.processed_dir, settings.master_path, settings.strict)
+    _, rows = build_master(spark, settings.processed_dir, settings.master_path, settings.strict, settings.extra_columns)
     return [("master", rows, None)]
 
 
@@ -49,8 +54,9 @@ def score_stage(spark: SparkSession, settings: Settings) -> Report:
     """Score every ingested member with the production model. Nothing is learned."""
     _require_ingested(spark, settings, ("members", "payments", "user_logs"))
     model = ModelRegistry(spark, settings.model_dir).production_model()
-    rows = member_inputs(spark, settings.processed_dir, read_measures(spark, settings.processed_dir))
-    return [("scores", write_table(model.score(rows, "msno"), table_path(settings.final_dir, "scores")).count(), None)]
+    measures = read_measures(spark, settings.processed_dir)
+    scores = model.score(member_inputs(spark, settings.processed_dir, measures, settings.extra_columns), "msno")
+    return [("scores", write_table(scores, table_path(settings.final_dir, "scores")).count(), None)]
 
 
 STAGES = {"ingest": ingest_stage, "features": features_stage, "train": train_stage, "score": score_stage}

@@ -56,9 +56,9 @@ def save_final_model(
     return f"{output_dir}/model", measures
 
 
-def member_inputs(spark: SparkSession, data_dir: str, measures: DataFrame) -> DataFrame:
+def member_inputs(spark: SparkSession, data_dir: str, measures: DataFrame, extra_columns: bool = False) -> DataFrame:
     """Every profile that has an id, with that subscriber's measures."""
-    return attach_measures(read_table(spark, data_dir, "members").dropna(subset="msno"), measures)
+    return attach_measures(read_table(spark, data_dir, "members", extra_columns).dropna(subset="msno"), measures)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:

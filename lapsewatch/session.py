@@ -15,8 +15,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A training run or a stream generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Beyond this size the JVM only interprets a method, so Spark should generate several smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column operation costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution renders the plan as text after every stage; the short form is enough.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -44,7 +44,9 @@ class Settings:
     """Everything a run of ingest, features and training needs to know.
 
     The delivery is read from ``raw_dir``, where ``files`` gives a feed's file, folder or glob pattern; by
-    default, the folder with the feed's name. If ``line_table`` is set, the delivery is read from there.
+    default, the folder with the feed's name. If ``line_table`` is set, the delivery is read from there. With
+    ``extra_columns``, ingest infers the type of columns beyond the declared ones, and those of the labels and
+    profiles become model features.
     """
 
     raw_dir: str = "data/raw"
@@ -56,6 +58,7 @@ class Settings:
     text_columns: Sequence[str] = TEXT_COLUMNS
     master_name: str = "master_features"
     strict: bool = False
+    extra_columns: bool = False
     model: ModelSettings = ModelSettings()
 
     def __post_init__(self):

@@ -10,7 +10,7 @@ from lapsewatch.functions.csv_fields import TEXT_COLUMNS
 from lapsewatch.session import map_concurrently
 from lapsewatch.sources.delivery import FeedFiles
 from lapsewatch.sources.records import FeedRecords
-from lapsewatch.sources.tables import FEEDS, table_path, write_table
+from lapsewatch.sources.tables import FEEDS, SCHEMAS, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +37,13 @@ def ingest(
     feeds: Sequence[str] = FEEDS,
     strict: bool = False,
     text_columns: Collection[str] = TEXT_COLUMNS,
+    infer_extra_columns: bool = False,
 ) -> dict[str, ConvertedFeed]:
     """Replace the table of every delivered feed in ``store_dir`` and return those feeds by name.
 
     A feed without files is reported and keeps its older table. Unreadable lines go to
-    ``store_dir/quarantine``. With ``strict``, any such line stops the run before any table is replaced.
+    ``store_dir/quarantine``. With ``strict``, any such line stops the run before any table is replaced. With
+    ``infer_extra_columns``, a column outside the feed's declared schema stays text unless it holds only numbers.
     """
 
     def screen(feed: str) -> tuple[FeedRecords, DataFrame] | None:
@@ -50,6 +52,9 @@ def ingest(
             log.warning("Feed %s has no files; its table stays as it was.", feed)
             return None
         records = FeedRecords(files, text_columns)
+        if infer_extra_columns and (extra := set(files.columns) - set(SCHEMAS[feed])):
+            inferred = {row.column_name for row in records.inferred_types().collect() if row.data_type == "string"}
+            records = FeedRecords(files, [*text_columns, *sorted(extra & inferred)])
         path = table_path(f"{store_dir}/quarantine", feed)
         quarantine = write_table(records.rejected(), path)
         if strict and (rejected := quarantine.count()):

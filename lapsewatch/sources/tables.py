@@ -84,14 +84,18 @@ def declared_schema(name: str) -> str:
     return ", ".join(f"{column} {data_type}" for column, data_type in SCHEMAS[name].items())
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema. Further columns are ignored; absent ones are null."""
-    return spark.read.schema(declared_schema(name)).parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, extra_columns: bool = False) -> DataFrame:
+    """Read an input table under its declared schema. Absent columns are null; further ones are read on request."""
+    schema, path = declared_schema(name), table_path(folder, name)
+    if extra_columns:
+        extra = [field for field in spark.read.parquet(path).schema if field.name not in SCHEMAS[name]]
+        schema = StructType([*StructType.fromDDL(schema), *extra])
+    return spark.read.schema(schema).parquet(path)
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, folder: str, *names: str, extra_columns: bool = False) -> list[DataFrame]:
     """Read several input tables from one folder."""
-    return [read_table(spark, folder, name) for name in names]
+    return [read_table(spark, folder, name, extra_columns) for name in names]
 
 
 def require_finished(spark: SparkSession, path: str, made_by: str) -> None:

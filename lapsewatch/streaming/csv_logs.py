@@ -1,11 +1,13 @@
 """Ingesting listening-log CSV files as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.functions.cleaning import sums
-from lapsewatch.session import map_concurrently
+from lapsewatch.session import concurrently
 from lapsewatch.sources.batches import AppendTable
 from lapsewatch.sources.delivery import feed_from_text, scan_text
 from lapsewatch.sources.records import QUARANTINE_SCHEMA, FeedRecords
@@ -20,14 +22,19 @@ def start_csv_ingest(
 
     Typed rows go to ``folder/logs``, rejected lines to ``folder/quarantine`` and file names to ``folder/files``.
     """
+    logs, quarantine, file_names = (AppendTable(spark, f"{folder}/{name}") for name in ("logs", "quarantine", "files"))
 
     def ingest_batch(text: DataFrame, batch_id: int) -> None:
         files = feed_from_text(text, landing_dir)
         if files is None:
             return
         records = FeedRecords(files)
-        tables = {"logs": records.accepted("file_name"), "quarantine": records.rejected(), "files": files.file_names()}
-        map_concurrently(spark, lambda name: AppendTable(spark, f"{folder}/{name}").append(tables[name], batch_id), tables)
+        concurrently(
+            spark,
+            partial(logs.append, records.accepted("file_name"), batch_id),
+            partial(quarantine.append, records.rejected(), batch_id),
+            partial(file_names.append, files.file_names(), batch_id),
+        )
 
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return start(scan_text(reader, landing_dir), folder, ingest_batch, every)

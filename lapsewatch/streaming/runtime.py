@@ -1,17 +1,17 @@
 """Opening streams over folders of Parquet files, and running them."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.sources.batches import RevisedTables, Revision
 from lapsewatch.sources.storage import exists
-from lapsewatch.sources.tables import declared_schema, read_table, table_path, write_table
+from lapsewatch.sources.tables import declared_schema, read_table, table_path
 
 REPLAY_BATCHES = 3
-ARRIVAL_COLUMNS = {"payments": "loaded_on", "user_logs": "loaded_on", "member_updates": "update_id"}
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,19 +23,23 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_table(
+    spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored table as a stream of several batches, to build up a stream's state from history.
 
     A table of many files is streamed where it lies. One with too few files to make the batches is first
-    split, in order of arrival, into a landing folder below ``folder``.
+    copied, in smaller files, into a landing folder below ``folder``.
     """
     rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(rows.inputFiles())
-    if files < batches:
-        path, files = table_path(f"{folder}/landing", table), batches
+    if len(rows.inputFiles()) < batches:
+        landing = f"{folder}/landing"
+        path = table_path(landing, table)
         if not exists(spark, f"{path}/_SUCCESS"):
-            write_table(rows.repartitionByRange(batches, ARRIVAL_COLUMNS[table]), path)
-    return watch_folder(spark, path, table, math.ceil(files / batches))
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+            writer.parquet(path, mode="overwrite", compression="zstd")
+        rows = read_table(spark, landing, table)
+    return watch_folder(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
 def start(
@@ -48,12 +52,10 @@ def start(
     aggregation emits only the keys that changed, and keeps its state in RocksDB rather than on the heap unless
     the session names another store.
     """
-    conf = stream.sparkSession.conf
-    if conf.get(_STATE_STORE_SETTING, None) is None:
-        conf.set(_STATE_STORE_SETTING, _ROCKSDB)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
-    return writer.foreachBatch(handle_batch).trigger(**trigger).start()
+    with _default_setting(stream.sparkSession, _STATE_STORE_SETTING, _ROCKSDB):
+        return writer.foreachBatch(handle_batch).trigger(**trigger).start()
 
 
 def start_revising(
@@ -68,3 +70,16 @@ def start_revising(
             batch.write.format("noop").mode("overwrite").save()
 
     return start(stream, folder, handle_batch, every)
+
+
+@contextmanager
+def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give an unset setting a value for the length of a block. A query keeps the settings it started with."""
+    was_unset = spark.conf.get(key, None) is None
+    if was_unset:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(key)

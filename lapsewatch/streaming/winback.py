@@ -42,8 +42,9 @@ def start_listening_after_cancel(
     def match_batch(batch: DataFrame, batch_id: int) -> None:
         days = batch.groupBy("is_cancellation", "day", "msno").agg(total("secs").alias("secs"))
         new = history.append(days.sortWithinPartitions("is_cancellation", "day"), batch_id)
-        reach = new.agg(F.min("day") - FOLLOW_UP_DAYS, F.max("day") + FOLLOW_UP_DAYS).first()
-        old = history.read(new.schema, before=batch_id).where(F.col("day").between(*reach))
+        first, last = (F.lit(day).cast("date") for day in new.agg(F.min("day"), F.max("day")).first())
+        nearby = F.col("day").between(first - FOLLOW_UP_DAYS, last + FOLLOW_UP_DAYS)
+        old = history.read(new.schema, before=batch_id).where(nearby)
         old_cancellations = _cancellations(old).distinct()
         new_cancellations = _cancellations(new).join(old_cancellations, ["msno", "cancel_date"], "left_anti")
         found = [_match(stack([old_cancellations, new_cancellations]), new), _match(new_cancellations, old)]

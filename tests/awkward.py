@@ -56,6 +56,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     def arrival(day):
         return day + timedelta(rng.choice([1, 1, 1, 1, 0, -3, 2, 7, 8, 45]))
 
+    def label():
+        return number(0, 0, 0, 1, 1, 2)
+
     def profile():
         return {
             "city": rng.choice(CITIES),
@@ -112,7 +115,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     everyone = [*IDS, SHARED_ACCOUNT, SHARED_ACCOUNT, "idle"]
     return {
-        "train": with_repeats([{"msno": rng.choice(everyone), "is_churn": number(0, 0, 0, 1, 1, 2)} for _ in range(90)]),
+        "train": with_repeats([{"msno": rng.choice(everyone), "is_churn": label()} for _ in range(90)]),
         "members": with_repeats([{"msno": rng.choice(everyone), **profile()} for _ in range(70)]),
         "payments": with_repeats([payment() for _ in range(900)]),
         "user_logs": with_repeats([log() for _ in range(450)]),

@@ -1,9 +1,11 @@
 """Approximate and iterative results against exact ones computed by brute force."""
 
+import math
 import random
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, groupby
 
 import numpy as np
 import pytest
@@ -13,10 +15,11 @@ from lapsewatch.operators import sketches
 from lapsewatch.operators.auc import exact_auc, summarised_auc
 from lapsewatch.operators.bootstrap import bootstrap_auc
 from lapsewatch.operators.isotonic import isotonic_map
+from lapsewatch.operators.master import MEASURES
 from lapsewatch.plans import evaluation, listening, memberships, quality
 from lapsewatch.sources.tables import small_frame
 from lapsewatch.statements import load_statement
-from tests.support import assert_same_rows, run_sql, sql_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, sql_settings
 
 TALLIES = "run_id string, score double, positives bigint, negatives bigint"
 
@@ -72,6 +75,20 @@ def test_sketches_hold_their_bounds_once_they_are_full(spark):
     assert heavy.msno == "heavy" and heavy.estimated_rows == pytest.approx(1334, abs=600)
 
 
+@pytest.mark.parametrize("listeners", [5_000, 45_000])
+def test_repeating_and_reordering_rows_changes_no_estimate(spark, listeners):
+    logs = spark.range(0, 2 * listeners, 1, 1).selectExpr(
+        "string(id div 2) AS msno", "double(if(id % 2 = 0, 20240101, 20240108)) AS date"
+    )
+
+    def estimates(rows):
+        by_period = sketches.listeners_by_period(sketches.daily_listener_sketches(rows)).drop("log_rows")
+        overlap = sketches.returning_listeners(sketches.weekly_listener_sketches(rows))
+        return sorted(by_period.collect()), overlap.collect()
+
+    assert estimates(logs) == estimates(logs.union(logs).repartition(5))
+
+
 def test_shared_accounts_are_all_found(spark, data_dir):
     counts = Counter(msno for (msno,) in select("msno", "clean_logs", data_dir) if msno is not None)
     size = counts.total()
@@ -131,8 +148,7 @@ def test_the_bootstrap_does_not_depend_on_partitioning(spark):
     tallies = small_frame(spark, [*rows, ("one class", 0.5, 3, 0), ("two pairs", 0.5, 1, 1)], TALLIES)
     in_one_task = sorted(bootstrap_auc(tallies).collect())
     assert [row.run_id for row in in_one_task] == ["r", "two pairs"]
-    split = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
-    with sql_settings(spark, split):
+    with sql_settings(spark, {**AS_IF_LARGE, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert sorted(bootstrap_auc(tallies.orderBy(F.desc("score"))).collect()) == in_one_task
     assert sorted(bootstrap_auc(tallies, seed=1).collect()) != in_one_task
 
@@ -161,6 +177,32 @@ def test_isotonic_calibration_is_the_least_squares_monotone_fit(spark, data_dir)
     assert_isotonic(rows)
 
 
+def test_every_score_takes_the_calibration_step_at_or_below_it(spark, as_if_large, data_dir, tmp_path):
+    calibrated = evaluation.calibrated_scores(spark, data_dir, str(tmp_path))
+    fitted = sorted(spark.read.parquet(f"{tmp_path}/calibration.parquet").collect())
+    maps = {run: list(points) for run, points in groupby(fitted, key=lambda row: row.run_id)}
+
+    def step(run, score):
+        return maps[run][max(0, bisect_right(maps[run], score, key=lambda row: row.score) - 1)].calibrated
+
+    scores = select("msno, run_id, score", "highest_scores", data_dir)
+    assert_same_rows(calibrated, [(*row, step(*row[1:])) for row in scores])
+
+
+def test_scoring_drift_equals_a_direct_comparison(spark, awkward_dir):
+    expected = []
+    rows = select(f"is_churn, {', '.join(MEASURES)}", "model_inputs", awkward_dir)
+    for place, name in enumerate(MEASURES, start=1):
+        samples = [np.sort([row[place] for row in rows if row[0] in labels]) for labels in ((0, 1), (None,))]
+        shares_below = [np.searchsorted(sample, np.concatenate(samples), "right") / len(sample) for sample in samples]
+        edges = np.unique([samples[0][math.ceil(k * len(samples[0]) / 10) - 1] for k in range(1, 10)])
+        a, b = (np.bincount(np.searchsorted(edges, sample), minlength=10) / len(sample) for sample in samples)
+        a, b = np.maximum(a, 1e-4), np.maximum(b, 1e-4)
+        ks, psi = np.abs(np.subtract(*shares_below)).max(), ((b - a) * np.log(b / a)).sum()
+        expected.append((name, *map(len, samples), float(ks), float(psi)))
+    assert_same_rows(quality.scoring_drift(spark, awkward_dir), expected)
+
+
 def test_isotonic_pools_reach_across_slices(spark, as_if_large):
     rng = random.Random(4)
     shapes = {"falling": lambda n: 200 - n, "rising": lambda n: n, "noisy": lambda n: rng.randint(0, n)}

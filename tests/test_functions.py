@@ -77,6 +77,6 @@ def test_splitting_undoes_quoting(spark, records):
         return '"' + text.replace('"', '""') + '"' if quote_anyway or set(text) & set('",') else text
 
     lines = [",".join(written(*field) for field in record) for record in records]
-    line = F.col("x")
-    fields = F.when(~csv_fields.has_broken_quoting(line), F.transform(csv_fields.split_fields(line), csv_fields.unescape))
+    assert not any(evaluate(spark, csv_fields.has_broken_quoting(F.col("x")), lines, "string"))
+    fields = F.transform(csv_fields.split_fields(F.col("x")), csv_fields.unescape)
     assert evaluate(spark, fields, lines, "string") == [[text for text, _ in record] for record in records]

@@ -42,7 +42,8 @@ def test_rejected_lines_name_the_first_reason_and_the_leftmost_column(spark, tmp
 def test_real_files_and_the_line_table_give_the_same_tables(spark, awkward_dir, tmp_path):
     files = {name: lines for name, lines in CSV_FILES.items() if "/" in name}
     from_files = ingest(spark, folder_delivery(spark, tmp_path / "raw + 100%", files), f"{tmp_path}/a")
-    from_table = ingest(spark, line_table_delivery(read_line_table(spark, f"{awkward_dir}/csv_lines.parquet")), f"{tmp_path}/b")
+    line_table = read_line_table(spark, f"{awkward_dir}/csv_lines.parquet")
+    from_table = ingest(spark, line_table_delivery(line_table), f"{tmp_path}/b")
     assert list(from_files) == list(from_table) == ["train", "members", "payments", "user_logs"]
     for feed, converted in from_files.items():
         assert_same_rows(converted.table, from_table[feed].table)

@@ -65,7 +65,8 @@ def test_master_measures(spark, example_dir, tmp_path):
 def test_derived_features(spark, example_dir):
     features = derive_features(spark, example_dir)
     assert len(features.columns) == 32
-    ratios = [f"round({name}, 6)" for name in ("avg_payment_value", "cancel_rate", "completion_rate", "secs_trend_ratio")]
+    ratios = ("avg_payment_value", "cancel_rate", "completion_rate", "secs_trend_ratio")
+    columns = ["msno", "bd", "age_group", "gender", *(f"round({name}, 6)" for name in ratios), "activity_trend_abs"]
     expected = [
         ("a", 18, "19-25", "male", 74.499963, 0.5, 0.625, 0.75, 1),
         ("b", 80, "Unknown", "unknown", 99_000_000, 1, 1, 10, 1),
@@ -74,7 +75,7 @@ def test_derived_features(spark, example_dir):
         ("e", 25, "26-35", "female", 0, 0, 0, 0, 0),
         ("f", 10, "0-18", "male", 0, 0, 0, 0, 0),
     ]
-    assert_same_rows(features.selectExpr("msno", "bd", "age_group", "gender", *ratios, "activity_trend_abs"), expected)
+    assert_same_rows(features.selectExpr(*columns), expected)
 
 
 def test_impossible_dates_are_reported_or_stop_a_strict_run(spark, tmp_path, caplog):
@@ -100,4 +101,5 @@ def test_features_without_their_inputs_are_left_out(spark):
 def test_the_saved_median_is_applied_to_later_rows(spark, tmp_path):
     FeatureDeriver().fit(small_frame(spark, [(20,), (30,), (41,), (50,)], "bd double")).save(str(tmp_path / "state"))
     later = small_frame(spark, [(None,), (70,)], "bd double")
-    assert_same_rows(FeatureDeriverModel.load(str(tmp_path / "state")).transform(later), [(35.5, "36-50"), (70, "51-80")])
+    reloaded = FeatureDeriverModel.load(str(tmp_path / "state"))
+    assert_same_rows(reloaded.transform(later), [(35.5, "36-50"), (70, "51-80")])

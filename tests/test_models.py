@@ -113,7 +113,8 @@ def test_rare_levels_share_a_code_when_there_are_too_many(spark):
 
 
 def test_cross_validation_copes_with_fewer_rows_than_folds(spark):
-    master = small_frame(spark, [("a", 0, "x"), (None, 0, "y"), ("c", 1, None), ("d", 9, "x")], "msno string, y int, city string")
+    rows = [("a", 0, "x"), (None, 0, "y"), ("c", 1, None), ("d", 9, "x")]
+    master = small_frame(spark, rows, "msno string, y int, city string")
     training = TrainingSet.of(master, replace(FEW_TREES, n_estimators=1, label="y"))
     assert (training.size, training.set_aside) == (3, 1)
     assert training.cross_validate() == [None] * 5

@@ -4,7 +4,6 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from lapsewatch.jobs import JOBS
 from lapsewatch.operators import joins, master
@@ -65,7 +64,9 @@ def test_the_master_table_reads_the_logs_once_and_their_dates_once_more(spark, t
 
 
 def test_both_joins_of_the_master_table_split_a_hot_key(spark, tiny_dir, explain):
-    labels = spark.range(0, 90_000, 1, 12).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS msno", "rand(1) AS is_churn")
+    labels = spark.range(0, 90_000, 1, 12).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id)) AS msno", "1D AS is_churn", "rand(1) AS incompressible"
+    )
     members = spark.range(90_000).selectExpr("string(id) AS msno", "'1' AS city")
     scaled_down = {
         "spark.sql.shuffle.partitions": "64",
@@ -73,7 +74,7 @@ def test_both_joins_of_the_master_table_split_a_hot_key(spark, tiny_dir, explain
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with sql_settings(spark, scaled_down):
-        table = master.master_table(labels.withColumn("noise", F.rand(2)), members, read_measures(spark, tiny_dir))
+        table = master.master_table(labels, members, read_measures(spark, tiny_dir))
         assert len(table.collect()) == 90_000
         assert explain(table).count("SortMergeJoin(skew=true)") == 2
 

@@ -60,7 +60,8 @@ def test_resuming_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, name):
             write_rows(tmp_path / table / f"{number}.parquet", table, rows[table][number::3])
 
     def run():
-        start_stream(*(watch_folder(spark, str(tmp_path / table), table, 1) for table in tables), folder).awaitTermination()
+        streams = [watch_folder(spark, str(tmp_path / table), table, files_per_batch=1) for table in tables]
+        start_stream(*streams, folder).awaitTermination()
 
     deliver(0)
     run()

@@ -1,7 +1,8 @@
 """The training and scoring jobs, judged by held-out accuracy and by what they store."""
 
+import math
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
@@ -68,9 +69,23 @@ def test_training_records_the_out_of_fold_aucs_and_promotes_its_model(spark, sam
     assert registry.production_model().trees.getNumTrees == values["n_estimators"]
 
 
+def test_the_validation_report_describes_the_out_of_fold_scores(spark, sample_dir, out_of_fold):
+    expected = []
+    for fold in range(1, 6):
+        pairs = [(row.score, row.is_churn) for row in out_of_fold if row.fold == fold]
+        cells = Counter((score > 0.5, label) for score, label in pairs)
+        hits, false_alarms, misses, others = cells[True, 1], cells[True, 0], cells[False, 1], cells[False, 0]
+        brier = statistics.mean((score - label) ** 2 for score, label in pairs)
+        log_loss = -statistics.mean(math.log(score if label else 1 - score) for score, label in pairs)
+        rates = hits / (hits + false_alarms), hits / (hits + misses)
+        expected.append((fold, pairwise_auc(pairs), hits, false_alarms, misses, others, *rates, brier, log_loss))
+    assert_same_rows(experiments.validation_report(spark, sample_dir), expected)
+
+
 def test_batch_scores_cover_all_members_and_rank_churners_first(spark, sample_dir):
     scores = training.batch_score(spark, sample_dir).collect()
-    assert_same_rows([row[:1] for row in scores], run_sql("SELECT msno FROM members WHERE msno NOT NULL", sample_dir)[1])
+    _, members = run_sql("SELECT msno FROM members WHERE msno IS NOT NULL", sample_dir)
+    assert_same_rows([row[:1] for row in scores], members)
     assert labelled_auc(scores, sample_dir) > 0.78
 
 
