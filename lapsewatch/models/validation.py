@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 NO_FOLD = 0
 
 # Every task sends a full set of histograms for each tree level, so tiny tasks cost more than they save.
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 250_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
