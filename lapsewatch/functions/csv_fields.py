@@ -20,7 +20,7 @@ TEXT_COLUMNS = ("msno", "gender", "city", "registered_via", "payment_method_id")
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
 _NUMBER_OR_NULL = rf"(?: *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+|{'|'.join(NULL_WORDS)})"
-_NUMERIC_FIELD = rf'(?:\d++|{_NUMBER_OR_NULL}|"{_NUMBER_OR_NULL}")'
+_NUMERIC_FIELD = rf'(?:{_NUMBER_OR_NULL}|"{_NUMBER_OR_NULL}")'
 _FIELD_CONTENT = rf'\G"?+((?<="){_INSIDE_QUOTES}|[^",]*+)"?+,'
 
 
@@ -69,10 +69,15 @@ def numeric_names(names: Column, text_columns: Collection[str]) -> Column:
 def readable_line_pattern(numeric: Column) -> Column:
     """A pattern that matches exactly the readable lines under a header, given its :func:`numeric_names`.
 
-    One match per line is much cheaper than one per field. A line may end early, as every field may be empty.
+    One match per line is much cheaper than one per field. The plainest form of a line, without quotes, signs
+    or null words, is tried first because it matches twice as fast. In the full form a line may end early.
     """
-    fields = F.transform(numeric, lambda name: F.when(name.isNull(), _ANY_FIELD).otherwise(_NUMERIC_FIELD))
-    return F.concat(F.lit(r"\A"), F.array_join(fields, r"(?:,|\z)"), F.lit(r"\z"))
+
+    def fields(text: str, number: str, separator: str) -> Column:
+        return F.array_join(F.transform(numeric, lambda name: F.when(name.isNull(), text).otherwise(number)), separator)
+
+    plain, full = fields(r'[^",]*', r"\d*(?:\.\d+)?", ","), fields(_ANY_FIELD, _NUMERIC_FIELD, r"(?:,|\z)")
+    return F.format_string(r"\A(?:%s|%s)\z", plain, full)
 
 
 def matches(line: Column, pattern: Column) -> Column:

@@ -88,10 +88,11 @@ def feed_from_folder(spark: SparkSession, folder: str, pattern: str) -> FeedFile
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Read text files in parallel blocks, as a batch or a stream, noting where each line came from."""
+    value = F.col("value")
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.rtrim("value", F.lit("\r")).alias("line"),
+        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
     )
 
 

@@ -1,20 +1,28 @@
 """Ingest from real files. All file contents, the corrupted ones too, are made up for the tests."""
 
 import gzip
+import random
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from lapsewatch.plans.ingestion import line_table_delivery, refresh_store
+from lapsewatch.plans.ingestion import (
+    infer_csv_schema,
+    ingest_tables,
+    line_table_delivery,
+    quarantine_csv_lines,
+    refresh_store,
+)
 from lapsewatch.plans.quality import validate_inputs
 from lapsewatch.sources import delivery
 from lapsewatch.sources.delivery import feed_from_folder, read_line_table
 from lapsewatch.sources.ingest import RejectedLinesError, ingest
 from lapsewatch.sources.records import FeedRecords
 from lapsewatch.sources.tables import SchemaError
+from lapsewatch.statements import load_statement
 from tests.awkward import CSV_FILES
-from tests.support import assert_same_rows, sql_settings, write_files, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, line_rows, sql_settings, write_files, write_tables
 
 
 def folder_delivery(spark, folder, files):
@@ -39,6 +47,23 @@ def test_rejected_lines_name_the_first_reason_and_the_leftmost_column(spark, tmp
     assert_same_rows(records.accepted(), [(1, "x", 2)])
 
 
+def test_random_lines_are_accepted_and_rejected_as_stated(spark, tmp_path):
+    rng = random.Random(5)
+    pieces = [",", ",", ",", '"', '""', "1", "23", ".", "e", "-", " ", "NA", "nan", "x", "\t"]
+    lines = ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(6000)]
+    files = {"train/a.csv": ["a,msno,b", *lines], "train/b.csv": ["msno,a,a", *lines], "train/c.csv": ["b", *lines]}
+    data_dir = write_tables(tmp_path, csv_lines=line_rows(files))
+    for job in (ingest_tables, quarantine_csv_lines, infer_csv_schema):
+        assert_matches_sql(job(spark, data_dir), load_statement(job.__name__), data_dir)
+
+
+def test_headers_may_hold_any_name(spark, tmp_path):
+    files = {"train/a.csv": ['msno,,a.b,`c`,"d,e",line,file_name', "u,1,2,3,4,5,6", "u,x"]}
+    data_dir = write_tables(tmp_path, csv_lines=line_rows(files))
+    for job in (ingest_tables, quarantine_csv_lines):
+        assert_matches_sql(job(spark, data_dir), load_statement(job.__name__), data_dir)
+
+
 def test_real_files_and_the_line_table_give_the_same_tables(spark, awkward_dir, tmp_path):
     files = {name: lines for name, lines in CSV_FILES.items() if "/" in name}
     from_files = ingest(spark, folder_delivery(spark, tmp_path / "raw + 100%", files), f"{tmp_path}/a")

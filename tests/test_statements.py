@@ -8,9 +8,6 @@ from tests.support import assert_matches_sql
 
 STATED_JOBS = [name for name in statement_names() if name in JOBS]
 
-# These list every feature even without rows, where their statements list the features that have values.
-ROWS_WITHOUT_INPUT = {"feature_correlations": 120, "feature_auc_screen": 15}
-
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_on_the_sample_tables(spark, tiny_dir, name):
@@ -24,8 +21,4 @@ def test_on_awkward_tables_split_over_many_tasks(spark, as_if_large, awkward_dir
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in ROWS_WITHOUT_INPUT:
-        assert [row[-1] for row in result.collect()] == [None] * ROWS_WITHOUT_INPUT[name]
-    else:
-        assert_matches_sql(result, load_statement(name), empty_dir)
+    assert_matches_sql(JOBS[name](spark, empty_dir), load_statement(name), empty_dir)
