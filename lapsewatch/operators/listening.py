@@ -12,6 +12,7 @@ from lapsewatch.functions.cleaning import finite, once, real_date, sums, total
 from lapsewatch.functions.dates import TREND_DAYS, month_start, months_apart
 from lapsewatch.functions.ratios import trend_ratio
 from lapsewatch.operators.rollups import latest_day
+from lapsewatch.sources.storage import checkpoint
 
 ROLLING_DAYS = (7, 28)
 ACTIVE_DAYS = (1, 7, 30)
@@ -130,16 +131,16 @@ def sessions_per_month(logs: DataFrame) -> DataFrame:
 def streaks(logs: DataFrame) -> DataFrame:
     """Each subscriber's runs of consecutive listening days and the silences between them."""
     by_day = Window.partitionBy("msno").orderBy("day")
+    dates = listening_dates(logs)
     runs = (
-        listening_dates(logs)
-        .select(
+        dates.select(
             "*",
             (F.unix_date("day") - F.row_number().over(by_day)).alias("streak"),
             (F.datediff("day", F.lag("day").over(by_day)) - 1).alias("silence"),
         )
         .groupBy("msno", "streak")
         .agg(F.count("*").alias("length"), F.max("day").alias("end"), F.max("silence").alias("silence"))
-        .withColumn("idle", F.datediff(latest_day(dated_logs(logs)), "end"))
+        .withColumn("idle", F.datediff(latest_day(dates), "end"))
     )
     return runs.groupBy("msno").agg(
         F.sum("length").alias("listening_days"),
@@ -176,7 +177,7 @@ def active_counts(logs: DataFrame) -> DataFrame:
     start and length before they are spread over the calendar.
     """
     by_day, longest = Window.partitionBy("msno").orderBy("day"), max(ACTIVE_DAYS)
-    stretches = (
+    stretches = checkpoint(
         listening_dates(logs)
         .select(
             "day",
@@ -195,7 +196,7 @@ def active_counts(logs: DataFrame) -> DataFrame:
             F.sum(F.when(age == 0, F.col("newcomers"))).alias("first_seen"),
         )
     )
-    span = dated_logs(logs).agg(F.min("day").alias("first"), F.datediff(F.max("day"), F.min("day")).alias("days"))
+    span = stretches.agg(F.min("day").alias("first"), F.datediff(F.max("day"), F.min("day")).alias("days"))
     calendar = span.withColumn("age", F.explode(F.sequence(F.lit(0), "days")))
     daily = calendar.select(F.date_add("first", age).alias("log_date")).join(counts, "log_date", "left").fillna(0)
     return daily.withColumn("stickiness", F.try_divide("active_1d", f"active_{longest}d"))

@@ -61,7 +61,8 @@ def subscriber_measures(
 def measures_as_of(payments: DataFrame, logs: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The measures per subscriber and ``as_of`` date, from the rows that were known on that date.
 
-    A row is known once it has been loaded and its own day has come. All dates share the same scans.
+    A row is known once it has been loaded and its own day has come; if one of these is missing, the other
+    decides. All dates share the same scans.
     """
     keys = ("msno", "as_of")
     paid = _known_parts(payment_parts(payments, keep=["loaded_on"]), dates)
@@ -105,7 +106,7 @@ def unlabelled_members(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _known_parts(parts: DataFrame, dates: Sequence[date]) -> DataFrame:
-    loaded = parts.where(F.col("loaded_on") <= max(dates))
+    loaded = parts.where(F.col("loaded_on").isNull() | (F.col("loaded_on") <= max(dates)))
     dated = loaded.withColumn("as_of", F.explode(F.lit(sorted(set(dates)))))
     return dated.where(F.greatest("loaded_on", "day") <= F.col("as_of"))
 

@@ -60,6 +60,9 @@ def load_logs_by_day(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_dir or scratch_folder(spark, "logs")
     logs = read_table(spark, data_dir, "user_logs")
     months = logs.select(month_start("loaded_on"), F.last_day("loaded_on")).distinct().collect()
+    if (None, None) in months:
+        months.remove((None, None))
+        load_log_batch(logs.where(F.col("loaded_on").isNull()), "unknown", output_dir)
     for first_day, last_day in sorted(months):
         load_log_batch(logs.where(F.col("loaded_on").between(first_day, last_day)), f"{first_day:%Y-%m}", output_dir)
 
@@ -126,5 +129,7 @@ def upsert_member_profiles(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _arrived(start: date | None, end: date | None) -> Column:
+    """Whether a row arrived from ``start`` and before ``end``. The first batch takes rows of unknown arrival."""
     loaded_on = F.col("loaded_on")
-    return (loaded_on >= start if start else F.lit(True)) & (loaded_on < end if end else F.lit(True))
+    before_end = loaded_on < end if end else F.lit(True)
+    return (loaded_on >= start) & before_end if start else loaded_on.isNull() | before_end

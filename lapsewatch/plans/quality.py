@@ -14,10 +14,7 @@ from lapsewatch.operators.master import (
 )
 from lapsewatch.plans.features import plan_master, read_measures
 from lapsewatch.sources.storage import checkpoint
-from lapsewatch.sources.tables import FEEDS, SCHEMAS, read_table, read_tables, require_columns, table_path
-
-# Declared columns that feature building does not use, and that an input may therefore lack.
-OPTIONAL_COLUMNS = ("loaded_on", "plan_list_price", "is_auto_renew", "membership_expire_date")
+from lapsewatch.sources.tables import FEEDS, needed_columns, read_table, read_tables, require_columns, table_path
 
 
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +24,7 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = [spark.read.parquet(table_path(data_dir, feed)) for feed in FEEDS]
     for feed, table in zip(FEEDS, tables):
-        needed = {name: data_type for name, data_type in SCHEMAS[feed].items() if name not in OPTIONAL_COLUMNS}
-        require_columns(table, needed, f"Table {feed}")
+        require_columns(table, needed_columns(feed), f"Table {feed}")
     return quality.rule_failures(*tables)
 
 

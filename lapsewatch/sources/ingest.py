@@ -10,7 +10,7 @@ from lapsewatch.functions.csv_fields import TEXT_COLUMNS
 from lapsewatch.session import map_concurrently
 from lapsewatch.sources.delivery import FeedFiles
 from lapsewatch.sources.records import FeedRecords
-from lapsewatch.sources.tables import FEEDS, SCHEMAS, table_path, write_table
+from lapsewatch.sources.tables import FEEDS, SCHEMAS, needed_columns, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +51,8 @@ def ingest(
         if files is None:
             log.warning("Feed %s has no files; its table stays as it was.", feed)
             return None
+        if absent := sorted(set(needed_columns(feed)) - set(files.columns)):
+            log.warning("No file of feed %s has the columns %s; features will treat them as null.", feed, absent)
         records = FeedRecords(files, text_columns)
         if infer_extra_columns and (extra := set(files.columns) - set(SCHEMAS[feed])):
             inferred = {row.column_name for row in records.inferred_types().collect() if row.data_type == "string"}

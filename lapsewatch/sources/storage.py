@@ -40,7 +40,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -49,10 +50,15 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """Return a path from the root of its file system, without scheme or host."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
+    return _locate(spark, path)[1].toUri().getPath()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapsewatch.sources.storage import exists
+from lapsewatch.sources.storage import exists, is_file
 
 PROFILE_COLUMNS = {
     "city": "string",
@@ -65,6 +65,9 @@ SCHEMAS = {
 # The tables that arrive as CSV and that the master table is built from.
 FEEDS = ("train", "members", "payments", "user_logs")
 
+# Declared columns that the master table does not use, and that a feed may therefore lack.
+OPTIONAL_COLUMNS = ("loaded_on", "plan_list_price", "is_auto_renew", "membership_expire_date")
+
 
 class MissingTableError(FileNotFoundError):
     """A table that an earlier step should have stored is absent or unfinished."""
@@ -84,6 +87,11 @@ def declared_schema(name: str) -> str:
     return ", ".join(f"{column} {data_type}" for column, data_type in SCHEMAS[name].items())
 
 
+def needed_columns(feed: str) -> dict[str, str]:
+    """The columns of a feed that the master table is built from, with their types."""
+    return {name: data_type for name, data_type in SCHEMAS[feed].items() if name not in OPTIONAL_COLUMNS}
+
+
 def read_table(spark: SparkSession, folder: str, name: str, extra_columns: bool = False) -> DataFrame:
     """Read an input table under its declared schema. Absent columns are null; further ones are read on request."""
     schema, path = declared_schema(name), table_path(folder, name)
@@ -99,8 +107,8 @@ def read_tables(spark: SparkSession, folder: str, *names: str, extra_columns: bo
 
 
 def require_finished(spark: SparkSession, path: str, made_by: str) -> None:
-    """Raise unless a write to ``path`` ran to its end."""
-    if not exists(spark, f"{path}/_SUCCESS"):
+    """Raise unless ``path`` is a single file, or a folder whose write ran to its end."""
+    if not (is_file(spark, path) or exists(spark, f"{path}/_SUCCESS")):
         raise MissingTableError(f"The table {path} is missing or unfinished. Run the {made_by} step first.")
 
 

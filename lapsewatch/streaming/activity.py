@@ -27,7 +27,7 @@ def start_daily_activity(logs: DataFrame, folder: str, every: str | None = None)
 
     def update(batch: DataFrame, revision: Revision) -> None:
         rows = batch.withColumn("log_date", real_date("date"))
-        on_time = F.datediff("loaded_on", "log_date") <= MAX_DELAY_DAYS
+        on_time = F.datediff(F.coalesce("loaded_on", "log_date"), "log_date") <= MAX_DELAY_DAYS
         reason = F.when(on_time.isNull(), "undated").when(~on_time, "too_late")
         set_aside.append(rows.withColumn("reason", reason).dropna(subset="reason"), revision.number)
 

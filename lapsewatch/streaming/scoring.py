@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.models.classifier import ChurnModel
+from lapsewatch.operators.joins import lookup_join
 from lapsewatch.operators.master import PROFILE, attach_measures
 from lapsewatch.plans.training import QUICK_MODEL, save_final_model
 from lapsewatch.settings import ModelSettings
 from lapsewatch.sources.batches import AppendTable
-from lapsewatch.sources.storage import scratch_folder
+from lapsewatch.sources.storage import checkpoint, scratch_folder
 from lapsewatch.streaming.deduplication import first_deliveries
 from lapsewatch.streaming.runtime import replay_table, start
 
@@ -23,7 +24,10 @@ def start_rescoring(
     changes = updates.where(F.col("msno").isNotNull() & ~F.col("is_deleted")).select("update_id", "msno", *PROFILE)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        scores.append(model.score(attach_measures(batch, measures), "update_id", "msno"), batch_id)
+        changed = checkpoint(batch)
+        # Picking out a small batch's subscribers first spares shuffling everyone's measures for every batch.
+        theirs = lookup_join(measures, changed.select("msno").distinct(), ["msno"])
+        scores.append(model.score(attach_measures(changed, theirs), "update_id", "msno"), batch_id)
 
     return start(first_deliveries(changes), folder, score_batch, every)
 

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.plans import maintenance
+from lapsewatch.plans.features import point_in_time_features
 from lapsewatch.sources.batches import AppendTable, RevisedTables
 from lapsewatch.sources.tables import FEEDS, MissingTableError, read_tables
 from lapsewatch.statements import load_statement
-from tests.support import assert_matches_sql, assert_same_rows, input_frame, named
+from lapsewatch.streaming.activity import stream_daily_activity
+from tests.support import assert_matches_sql, assert_same_rows, input_frame, named, write_tables
 
 
 def test_a_repeated_batch_replaces_only_its_own_rows(spark, tmp_path):
@@ -65,6 +67,15 @@ def test_late_log_rows_join_their_day_and_leave_other_files_alone(spark, tmp_pat
     assert_same_rows(spark.read.parquet(f"{tmp_path}/undated_logs.parquet").select("msno"), [("a",), ("b",)])
 
 
+def test_rows_without_a_day_of_arrival_are_not_lost(spark, tmp_path):
+    logs = named("msno date loaded_on", ("a", 20240210, None), ("a", 20240211, date(2024, 2, 12)))
+    data_dir = write_tables(tmp_path, train=named("msno is_churn", ("a", 0)), user_logs=logs)
+    assert maintenance.refresh_master_incrementally(spark, data_dir).first().active_days == 2
+    for job in (maintenance.load_logs_by_day, stream_daily_activity):
+        assert [row.row_count for row in job(spark, data_dir).collect()] == [1, 1]
+    assert [row.active_days for row in sorted(point_in_time_features(spark, data_dir).collect())] == [0, 2, 2]
+
+
 def test_an_older_update_neither_overwrites_nor_revives_a_profile(spark, tmp_path):
     store, columns = RevisedTables(spark, str(tmp_path)), "update_id msno changed_at is_deleted city"
     members = input_frame(spark, "members", named("msno city", ("a", "1"), ("a", "2"), ("b", "1"), ("c", "1")))

@@ -1,24 +1,27 @@
 """Every job that has a SQL statement returns that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lapsewatch.jobs import JOBS
 from lapsewatch.statements import load_statement, statement_names
-from tests.support import assert_matches_sql
-
-STATED_JOBS = [name for name in statement_names() if name in JOBS]
+from tests.support import AS_IF_LARGE, assert_matches_sql, sql_settings
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_tables(spark, tiny_dir, name):
-    assert_matches_sql(JOBS[name](spark, tiny_dir), load_statement(name), tiny_dir)
+@pytest.fixture(scope="module", params=["tiny_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """Runs the selected jobs side by side on one set of tables. The awkward ones are split over many tasks."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), load_statement(name), data_dir)
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_tables_split_over_many_tasks(spark, as_if_large, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), load_statement(name), awkward_dir)
+    with sql_settings(spark, AS_IF_LARGE if request.param == "awkward_dir" else {}), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected, reverse=True)}
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), load_statement(name), empty_dir)
+@pytest.mark.parametrize("name", [name for name in statement_names() if name in JOBS])
+def test_the_job_returns_the_rows_of_its_statement(comparisons, name):
+    comparisons[name].result()
