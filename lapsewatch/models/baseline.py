@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +49,10 @@ class LogisticBaseline:
         if not scaling.deviations[LABEL]:
             return cls(scaling, dict.fromkeys(inputs, 0.0), float("inf" if scaling.means[LABEL] else "-inf"))
         # Spark's penalty is half of regParam times the squared weights.
-        regression = LogisticRegression(
-            labelCol=LABEL, regParam=2 * RIDGE_PENALTY, standardization=False, tol=1e-14, maxIter=500
-        )
+        regression = LogisticRegression(labelCol=LABEL, regParam=2 * RIDGE_PENALTY, standardization=False)
         fitted = regression.fit(rows.select(LABEL, scaling.vector(inputs).alias("features")))
-        return cls(scaling, dict(zip(inputs, fitted.coefficients.toArray().tolist())), fitted.intercept)
+        nearly = cls(scaling, dict(zip(inputs, fitted.coefficients.toArray().tolist())), fitted.intercept)
+        return nearly._newton_step(rows)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the churn probability as ``score``."""
@@ -65,3 +65,21 @@ class LogisticBaseline:
         rows = [(name, weight, means[name], deviations[name]) for name, weight in self.weights.items()]
         rows.append((INTERCEPT, self.intercept, None, None))
         return small_frame(spark, rows, "input string, weight double, mean double, deviation double")
+
+    def _newton_step(self, rows: DataFrame) -> "LogisticBaseline":
+        """Spark's optimiser stops at five or six digits. One exact step from there doubles them, in one pass."""
+        terms = F.array(*map(self.scaling.standardised, self.weights), F.lit(1.0))
+        current = np.array([*self.weights.values(), self.intercept])
+        score, term = F.col("score"), F.col("term")
+        curvatures = (F.avg(score * (1 - score) * term * F.get("terms", other)) for other in range(len(current)))
+        derivatives = (
+            self.score(rows)
+            .select(LABEL, "score", terms.alias("terms"))
+            .select("*", F.posexplode("terms").alias("number", "term"))
+            .groupBy("number")
+            .agg(F.avg((score - F.col(LABEL)) * term), F.array(*curvatures))
+        )
+        _, gradient, hessian = map(np.array, zip(*sorted(derivatives.collect())))
+        ridge = np.diag([2 * RIDGE_PENALTY] * len(self.weights) + [0])
+        *weights, intercept = (current - np.linalg.solve(hessian + ridge, gradient + ridge @ current)).tolist()
+        return LogisticBaseline(self.scaling, dict(zip(self.weights, weights)), intercept)

@@ -3,7 +3,7 @@
 import json
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +33,11 @@ def churn_estimator(settings: ModelSettings) -> Pipeline:
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A fitted pipeline, with the names and types of the columns it was fitted on."""
+    """The three fitted stages, with the names and types of the columns they were fitted on."""
 
-    pipeline: PipelineModel
+    deriver: FeatureDeriverModel
+    encoder: FeatureEncoderModel
+    trees: GBTClassificationModel
     inputs: dict[str, str]
 
     @classmethod
@@ -45,37 +47,33 @@ class ChurnModel:
         prepared = Pipeline(stages=preparation).fit(rows)
         # Boosting reads its input several times and ships its lineage with each of thousands of tasks.
         vectors = checkpoint(prepared.transform(rows).select("features", settings.label))
-        pipeline = PipelineModel([*prepared.stages, trees.fit(vectors)])
-        return cls(pipeline, dict(rows.drop(*_non_inputs(settings)).dtypes))
+        return cls(*prepared.stages, trees.fit(vectors), dict(rows.drop(*_non_inputs(settings)).dtypes))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
         """Load a saved model."""
-        if not exists(spark, f"{path}/inputs.json"):
+        if not exists(spark, f"{path}/model.json"):
             raise FileNotFoundError(f"There is no finished model in {path}. Run the train step first.")
-        return cls(PipelineModel.load(f"{path}/stages"), json.loads(read_text(spark, f"{path}/inputs.json")))
+        state = json.loads(read_text(spark, f"{path}/model.json"))
+        return cls(
+            FeatureDeriverModel(state["median_age"]),
+            FeatureEncoderModel(state["features"], state["levels"]),
+            GBTClassificationModel.load(f"{path}/trees"),
+            state["inputs"],
+        )
 
     def save(self, path: str, rows: DataFrame) -> None:
-        """Save the model with one of ``rows`` as an example. The input list goes last and marks it finished."""
-        self.pipeline.write().overwrite().save(f"{path}/stages")
+        """Save the trees, the first of ``rows`` as an example, and last ``model.json`` with everything else."""
+        self.trees.write().overwrite().save(f"{path}/trees")
         example = rows.orderBy(F.asc_nulls_last("msno"), *self.inputs).limit(1).select(*self.inputs)
         write_table(example, table_path(path, "input_example"))
-        write_text(rows.sparkSession, f"{path}/inputs.json", json.dumps(self.inputs, indent=2))
-
-    @property
-    def deriver(self) -> FeatureDeriverModel:
-        """The stage that holds the median age."""
-        return self.pipeline.stages[0]
-
-    @property
-    def encoder(self) -> FeatureEncoderModel:
-        """The stage that holds the feature order and the category levels."""
-        return self.pipeline.stages[1]
-
-    @property
-    def trees(self) -> GBTClassificationModel:
-        """The boosted trees."""
-        return self.pipeline.stages[2]
+        state = {
+            "inputs": self.inputs,
+            "median_age": self.deriver.median_age,
+            "features": self.encoder.feature_names,
+            "levels": self.encoder.levels,
+        }
+        write_text(rows.sparkSession, f"{path}/model.json", json.dumps(state, indent=2))
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Check the input columns against those of training, then add the derived features and their vector."""

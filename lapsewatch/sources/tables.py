@@ -1,5 +1,6 @@
 """The input tables, their declared schemas, and the Parquet sink."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -93,12 +94,16 @@ def needed_columns(feed: str) -> dict[str, str]:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, extra_columns: bool = False) -> DataFrame:
-    """Read an input table under its declared schema. Absent columns are null; further ones are read on request."""
-    schema, path = declared_schema(name), table_path(folder, name)
-    if extra_columns:
-        extra = [field for field in spark.read.parquet(path).schema if field.name not in SCHEMAS[name]]
-        schema = StructType([*StructType.fromDDL(schema), *extra])
-    return spark.read.schema(schema).parquet(path)
+    """Read an input table under its declared schema, in which absent columns are null.
+
+    With ``extra_columns`` any further columns are read too, with underscores for the punctuation in their names.
+    """
+    path = table_path(folder, name)
+    if not extra_columns:
+        return spark.read.schema(declared_schema(name)).parquet(path)
+    extra = [field for field in spark.read.parquet(path).schema if field.name not in SCHEMAS[name]]
+    schema = StructType([*StructType.fromDDL(declared_schema(name)), *extra])
+    return spark.read.schema(schema).parquet(path).toDF(*(re.sub(r"\W", "_", column) for column in schema.names))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str, extra_columns: bool = False) -> list[DataFrame]:

@@ -127,9 +127,10 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]):
 
 
 def _sort_key(row: tuple) -> tuple:
-    """Numbers sort last and rounded, so that noise in them does not reorder rows."""
+    """Numbers sort last, and rounded before they sort exactly, so that noise in them does not reorder rows."""
+    numbers = [value for value in row if type(value) in (int, float)]
     others = ["" if type(value) in (int, float) else repr(value) for value in row]
-    return others, [float(f"{round(value, 7):.9g}") for value in row if type(value) in (int, float)]
+    return others, [float(f"{round(value, 7):.9g}") for value in numbers], numbers
 
 
 def _same(found, wanted) -> bool:

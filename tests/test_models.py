@@ -6,10 +6,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lapsewatch.models.baseline import INTERCEPT, LogisticBaseline
-from lapsewatch.models.classifier import ChurnModel
+from lapsewatch.models.classifier import ChurnModel, churn_estimator
 from lapsewatch.models.explanation import contributions, top_reasons
 from lapsewatch.models.features import FeatureEncoder
 from lapsewatch.models.segments import STYLE_INPUTS, ListenerSegments
@@ -55,6 +56,28 @@ def test_a_reloaded_model_scores_as_the_fitted_one_whatever_else_is_scored(spark
     assert Counter(reloaded.collect()) == Counter(row for row in fitted if row.bd == 0)
 
 
+def test_the_estimator_is_an_ordinary_spark_pipeline(model, training, tmp_path):
+    churn_estimator(FEW_TREES).fit(training.rows).save(str(tmp_path / "fitted"))
+    probabilities = PipelineModel.load(str(tmp_path / "fitted")).transform(training.rows).select("msno", "probability")
+    scores = [(row.msno, float(row.probability[1])) for row in probabilities.collect()]
+    assert_same_rows(model.score(training.rows, "msno").drop("prediction"), scores)
+
+
+def test_a_fit_does_not_depend_on_the_layout_of_the_master_table(model, training):
+    reordered = training.rows.drop("fold").repartition(5).sortWithinPartitions("total_payment")
+    refitted = TrainingSet.of(reordered, FEW_TREES).fit()
+    assert_same_rows(refitted.score(training.rows, "msno"), model.score(training.rows, "msno"))
+
+
+def test_one_class_and_constant_features_give_a_model_without_splits(spark, tmp_path):
+    rows = spark.range(30).selectExpr("string(id) AS msno", "1 AS is_churn", "'1' AS city", "0D AS total_payment")
+    model = ChurnModel.fit(rows, FEW_TREES)
+    assert [row.importance for row in model.importances(spark).collect()] == [0, 0]
+    assert {row.prediction for row in model.score(rows, "msno").collect()} == {1}
+    model.save(str(tmp_path), rows)
+    assert top_reasons(str(tmp_path), rows).isEmpty()
+
+
 def test_unseen_levels_and_nulls_are_scored(model, training):
     missing = F.lit(None).cast("double")
     odd = {"city": F.lit("new town"), "gender": F.lit(None).cast("string"), "bd": missing, "total_payment": missing}
@@ -144,9 +167,9 @@ def test_the_baseline_reaches_the_optimum_that_newtons_method_finds(spark, reque
 
     scored = logistic_baseline(spark, data_dir, str(tmp_path)).collect()
     assert_same_rows([row[:2] for row in scored], [row[:2] for row in rows])
-    assert sorted(row.score for row in scored) == pytest.approx(sorted(p), abs=1e-7)
+    assert sorted(row.score for row in scored) == pytest.approx(sorted(p), abs=1e-10)
     saved = {row.input: row.weight for row in spark.read.parquet(f"{tmp_path}/coefficients.parquet").collect()}
-    assert len(saved) == 9 and saved[INTERCEPT] == pytest.approx(weights[-1], abs=1e-6)
+    assert len(saved) == 9 and saved[INTERCEPT] == pytest.approx(weights[-1], abs=1e-9)
 
 
 @pytest.mark.parametrize("label", [0, 1])

@@ -37,13 +37,13 @@ def test_the_command_line_goes_from_files_to_scores(spark, tmp_path, capsys):
 
 
 def test_extra_profile_columns_are_typed_and_become_features_on_request(spark, tmp_path):
-    members = ["msno,device,devices,bd", *(f"u{n},{'ab'[n % 2]},2,30" for n in range(20)), "u20,a,1,junk"]
+    members = ["msno,device,Device.Count,bd", *(f"u{n},{'ab'[n % 2]},2,30" for n in range(20)), "u20,a,1,junk"]
     write_files(tmp_path / "raw", {**DELIVERY, "members/a.csv": members})
     model = ModelSettings(n_estimators=1, num_leaves=2, folds=2)
     settings = Settings.under(str(tmp_path), files={"train": "labels_v2.csv"}, extra_columns=True, model=model)
     assert run_stages(spark, settings).where("item = 'members'").first().row_count == 20
     saved = ModelRegistry(spark, settings.model_dir).production_model()
-    assert (saved.encoder.levels["device"], saved.inputs["devices"]) == (["a", "b"], "double")
+    assert (saved.encoder.levels["device"], saved.inputs["device_count"]) == (["a", "b"], "double")
     assert run_stages(spark, settings, "score").first().row_count == 20
 
 
