@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from lapsewatch.sources.tables import small_frame
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, bad_column string, line string"
 
+COMMON_LAYOUTS = 12
+
 
 @dataclass(frozen=True)
 class FeedRecords:
@@ -27,7 +30,7 @@ class FeedRecords:
     def accepted(self, source_column: str | None = None) -> DataFrame:
         """One typed row per readable line, with its file's name in ``source_column`` if that is given."""
         names = [name for name in self.files.columns if name != source_column]
-        readable = self.files.data_lines(pattern=self._pattern(), places=_places(names)).where(_is_readable())
+        readable = self._checked_lines(places=_places(names)).where("readable")
         cells = F.struct(*(F.get("fields", F.get("places", number)) for number in range(len(names))))
         split = readable.withColumn("fields", csv_fields.split_fields(F.col("line"))).withColumn("cells", once(cells))
         columns = [self._typed(name, F.col(f"cells.col{number}")) for number, name in enumerate(names, start=1)]
@@ -35,7 +38,7 @@ class FeedRecords:
 
     def rejected(self) -> DataFrame:
         """One row per unreadable line, with its place and the first reason that applies."""
-        unreadable = self.files.data_lines(pattern=self._pattern(), numeric=self._numeric()).where(~_is_readable())
+        unreadable = self._checked_lines(numeric=self._numeric()).where(~F.col("readable"))
         bad_columns = F.zip_with("numeric", "fields", lambda name, field: F.when(csv_fields.is_bad_number(field), name))
         return _with_fields(unreadable).select(
             "file_name",
@@ -67,6 +70,25 @@ class FeedRecords:
         described = columns.join(counts, "number", "left").fillna(0).drop("number")
         return described.withColumn("data_type", F.when(is_text, "string").otherwise("double"))
 
+    def _checked_lines(self, **per_file: Column) -> DataFrame:
+        """The data lines, each marked ``readable`` or not by the pattern of its header.
+
+        A pattern that comes from a column is compiled again whenever it changes, which is slow if the lines of
+        different files are mixed. So the common patterns go into the plan as constants.
+        """
+        line, pattern = F.col("line"), self._pattern()
+        layout = F.array_position(F.lit(self._common_patterns), pattern)
+        lines = self.files.data_lines(layout=layout, rare_pattern=F.when(layout == 0, pattern), **per_file)
+        readable = F.when(F.col("layout") == 0, csv_fields.matches(line, F.col("rare_pattern")))
+        for number, common_pattern in enumerate(self._common_patterns, start=1):
+            readable = readable.when(F.col("layout") == number, line.rlike(common_pattern))
+        return lines.withColumn("readable", readable)
+
+    @cached_property
+    def _common_patterns(self) -> list[str]:
+        usage = self.files.index.groupBy(self._pattern().alias("pattern")).count()
+        return [row.pattern for row in usage.orderBy(F.desc("count"), "pattern").take(COMMON_LAYOUTS)]
+
     def _numeric(self) -> Column:
         return csv_fields.numeric_names(F.col("names"), self.text_columns)
 
@@ -78,10 +100,6 @@ class FeedRecords:
         return (csv_fields.unescape(value) if name in self.text_columns else value.try_cast("double")).alias(name)
 
 
-def _is_readable() -> Column:
-    return csv_fields.matches(F.col("line"), F.col("pattern"))
-
-
 def _places(columns: list[str]) -> Column:
     """For each of the columns, its field number from 0 under a header, or -1 if the header lacks it."""
     return F.transform(F.lit(columns), lambda name: F.array_position("names", name).cast("int") - 1)

@@ -47,7 +47,9 @@ def test_rejected_lines_name_the_first_reason_and_the_leftmost_column(spark, tmp
     assert_same_rows(records.accepted(), [(1, "x", 2)])
 
 
-def test_random_lines_are_accepted_and_rejected_as_stated(spark, tmp_path):
+@pytest.mark.parametrize("common_layouts", [1, 3])
+def test_random_lines_are_accepted_and_rejected_as_stated(spark, tmp_path, monkeypatch, common_layouts):
+    monkeypatch.setattr("lapsewatch.sources.records.COMMON_LAYOUTS", common_layouts)
     rng = random.Random(5)
     pieces = [",", ",", ",", '"', '""', "1", "23", ".", "e", "-", " ", "NA", "nan", "x", "\t"]
     lines = ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(6000)]
