@@ -28,7 +28,7 @@ class SubwordSettings:
     ``draws`` features are drawn evenly from the whole of each training text; their mean estimates the text's mean.
     """
 
-    char_grams: tuple[int, ...] = (2, 3, 4)
+    char_grams: tuple[int, ...] = (3,)
     word_pairs: bool = True
     lower_case: bool = False
     bucket_bits: int = 18
