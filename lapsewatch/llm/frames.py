@@ -59,6 +59,12 @@ def with_group_summary(rows: DataFrame, key: str, spread: str, **aggregates: Col
     return salted.join(summaries.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
 
 
+def spread_join(rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
+    """Join a table with one row per ``key``. The rows of a key are dealt over many tasks by the column ``spread``."""
+    salted = rows.withColumn("_salt", salt(rows, spread))
+    return salted.join(salted.select(key, "_salt").distinct().join(table, key), [key, "_salt"], how).drop("_salt")
+
+
 def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str, how: str = "inner") -> DataFrame:
     """Join ``table`` on its column ``key`` and add the matching row as the struct ``name``.
 

@@ -5,16 +5,21 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.llm.chat import format_conversations, loss_text, read_turns
 from lapsewatch.llm.decontamination import find_contamination
 from lapsewatch.llm.language import fit_language_model, identify_language
+from lapsewatch.llm.mixing import cycled_weights, mix_sources
+from lapsewatch.llm.near_duplicates import Similarity, group_near_duplicates
 from lapsewatch.llm.quality_model import fit_quality_model, score_quality
 from lapsewatch.llm.quality_rules import judge_quality
 from lapsewatch.llm.secret_scan import PATTERNS, find_secrets
+from lapsewatch.llm.sharding import assign_shards, stored_size
 from lapsewatch.llm.warc import read_warc, write_warc
 from lapsewatch.sources.storage import scratch_folder
 from lapsewatch.sources.tables import table_path
 
 SQL_FOLDER = Path(__file__).parent / "sql"
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,6 +57,30 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources by weight to one and a half times the corpus, and say how much of each document is taken."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS)).usage().drop("source")
+
+
+def summarise_formatted(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest their turns and the text under the loss mask as both read back."""
+    read_back = format_conversations(turns).withColumns(
+        {"turns": read_turns(F.col("text")), "learned": loss_text(F.col("segments"))}
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+        "valid",
+        "complete",
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credentials in every document as ``kind:start:end``, with counts and a digest of the pattern matches."""
 
@@ -70,6 +99,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by three-word shingles with a similarity of 0.85 or more."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return group_near_duplicates(docs, Similarity(shingle_words=3, percent=85))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the repetition and compression of every document, and say which to keep."""
     judged = judge_quality(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -77,6 +112,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "ratio", "reason")
 
 
+def shard_layout(spark: SparkSession, data_dir: str, law: str = "rows") -> DataFrame:
+    """Place every document in one of 40 shards along a Hilbert curve through language, source and length.
+
+    ``grown_shard`` is null: one more shard moves every cut, so no place in a grown layout can be promised.
+    """
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    docs = read_corpus_table(spark, data_dir, "documents").withColumns({"size": stored_size(), "text_crc32": checksum})
+    placed = assign_shards(docs, law=law).withColumns({"law": F.lit(law), "grown_shard": F.lit(None).cast("int")})
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document with a model that has not seen a quarter of them."""
     docs, fold = read_corpus_table(spark, data_dir, "documents"), _fold(4)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapsewatch.llm.frames import look_up, nulls_last, record, salt
+from lapsewatch.llm.frames import look_up, nulls_last, record, salt, spread_join
 from lapsewatch.llm.warc_records import Record, digest_of, encode_record, read_records
 from lapsewatch.sources.storage import list_names, write_text
 
@@ -92,13 +92,11 @@ def read_warc(
 def restore_pages(records: DataFrame) -> DataFrame:
     """The ``page_id``, ``url`` and ``html`` of every response and revisit. A revisit without a response has no html."""
     responses = records.where(F.col("record_type") == "response")
-    revisits = records.where(F.col("record_type") == "revisit").select(
-        "page_id", "url", "payload_digest", salt(records, "file", "offset").alias("salt")
-    )
+    revisits = records.where(F.col("record_type") == "revisit").select("page_id", "url", "offset", "payload_digest")
     originals = responses.select("payload_digest", "payload").dropDuplicates(["payload_digest"])
-    wanted = revisits.select("payload_digest", "salt").distinct().join(originals, "payload_digest")
+    resolved = spread_join(revisits, originals, "payload_digest", "offset", "left")
     columns = ["page_id", "url", F.col("payload").cast("string").alias("html")]
-    return responses.select(columns).union(revisits.join(wanted, ["payload_digest", "salt"], "left").select(columns))
+    return responses.select(columns).union(resolved.select(columns))
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:

@@ -62,6 +62,12 @@ def assert_passed_through(frame: DataFrame, *outputs: str) -> None:
     assert rows and all(row[name] == name for row in rows for name in (*CLASHING, *outputs))
 
 
+def assert_native(frame: DataFrame) -> None:
+    """Assert that no step of a frame's plan runs Python."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
+
+
 def assert_matches_statement(frame: DataFrame, name: str, data_dir: str, folder: Path = SQL_FOLDER) -> None:
     """Assert that a frame has the rows of a statement, in the columns that the statement gives."""
     connection = duckdb.connect()

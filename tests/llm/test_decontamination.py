@@ -22,7 +22,7 @@ from tests.support import assert_same_rows
 
 QUESTION = "which of the twelve moons of planet nine is made of green cheese"
 WORDS = QUESTION.split()
-ITEMS = [(2, QUESTION), (10, f"so {QUESTION}"), (10, f"so {QUESTION}"), (3, "Café 42!"), (4, "?!"), (5, None), (None, "zzz")]
+ITEMS = [(2, QUESTION), *[(10, f"so {QUESTION}")] * 2, (3, "Café 42!"), (4, "?!"), (5, None), (None, "zzz")]
 TEXTS = [
     f"😀 Quiz: {QUESTION.upper().replace(' ', ', ')}? No.",
     " ".join(WORDS[:9]),
