@@ -1,6 +1,7 @@
 """A lexer for assignments in source code and configuration, and the flow of literals into sensitive names."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 # How strongly a word in a name suggests that the value is a credential.
@@ -37,8 +38,9 @@ _TARGET = re.compile(
     re.VERBOSE,
 )
 _OPERAND = re.compile(
-    r"""(?:\(\s*+)?[bfru]{0,2}(?P<quote>\"\"\"|'''|["'`])(?P<string>(?:\\.|(?!(?P=quote))[^\\])*+)(?P=quote)
-    | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;&(){}\[\]<>])++)(?![(\[])""",
+    r"""(?:\(\s*+)?[bfru]{0,2}(?P<quote>(?P<multiline>\"\"\"|'''|`)|["'])
+      (?P<string>(?:\\.|(?!(?P=quote))(?(multiline)[^\\]|[^\\\n]))*+)(?P=quote)
+    | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;&(){}\[\]<>])++)(?P<call>[(\[])?""",
     re.VERBOSE | re.DOTALL,
 )
 _JOINER = re.compile(r"""\s*+\+\s*+|[ \t]++\.[ \t]++|[ \t]++(?=["'])""")
@@ -83,19 +85,23 @@ def name_weight(name: str) -> float:
     return max(SENSITIVE_WORDS.get(word, 0.0) for word in [*words, *map(str.__add__, words, words[1:])])
 
 
-def parse_assignments(text: str) -> list[Assignment]:
-    """The assignments of a text in order. A name in a value stands for its latest earlier assignment."""
-    assignments, constants, position = [], {}, 0
-    while target := _TARGET.search(text, position):
+def parse_assignments(text: str, position: int, end: int, constants: dict[str, Assignment]) -> Iterator[Assignment]:
+    """The assignments in a stretch of text, in order. A name in a value stands for its latest earlier assignment.
+
+    A value may hold assignments of its own, as a connection string or the query of a URL does.
+    """
+    while target := _TARGET.search(text, position, end):
         assignment = Assignment(target["name"] or target["element"] or target["attribute"])
-        if target["element"]:
-            _add_template(assignment, text, *target.span("content"), constants)
-            position = target.start("content")
-        else:
-            position = _parse_value(assignment, text, target.end(), target["operator"] or "=", constants)
-        assignments.append(assignment)
+        operands = [] if target["element"] else list(_operands(text, target.end(), end))
+        _add_value(assignment, target, operands, constants)
         constants[assignment.name] = assignment
-    return assignments
+        yield assignment
+        for operand in operands:
+            if operand["quote"]:
+                yield from parse_assignments(text, *operand.span("string"), constants)
+            elif "?" in operand["bare"]:
+                yield from parse_assignments(text, text.rfind("?", *operand.span()) + 1, operand.end(), constants)
+        position = [target, *operands][-1].end()
 
 
 def scored_literals(text: str) -> list[tuple[int, int, float, str]]:
@@ -106,7 +112,7 @@ def scored_literals(text: str) -> list[tuple[int, int, float, str]]:
     if not ("=" in text or ":" in text or "</" in text) or not _HINT.search(text.lower()):
         return []
     found = {}
-    for assignment in reversed(parse_assignments(text)):
+    for assignment in reversed(list(parse_assignments(text, 0, len(text), {}))):
         variety = min(len(assignment.alphabet) / 8, 1.0) if assignment.length == MIN_SECRET_CHARS else 0.0
         verdict = max(assignment.verdict, (name_weight(assignment.name) * variety, assignment.name))
         for earlier in assignment.uses:
@@ -116,28 +122,28 @@ def scored_literals(text: str) -> list[tuple[int, int, float, str]]:
     return [(*span, *verdict) for span, verdict in found.items() if verdict[0]]
 
 
-def _parse_value(assignment: Assignment, text: str, start: int, operator: str, constants: dict) -> int:
-    """Read operands joined by ``+``, ``.`` or nothing, and return where to look for the next target.
+def _operands(text: str, position: int, end: int) -> Iterator[re.Match]:
+    """The strings and bare words of a value, which are joined by ``+``, ``.`` or nothing."""
+    while operand := _OPERAND.match(text, position, end):
+        yield operand
+        if not (joiner := _JOINER.match(text, operand.end(), end)):
+            return
+        position = joiner.end()
+
 
-    That is inside a quoted value, since a string may hold assignments of its own, as a connection string does.
-    """
+def _add_value(assignment: Assignment, target: re.Match, operands: list[re.Match], constants: dict) -> None:
+    text, operator = target.string, target["operator"] or "="
+    if target["element"]:
+        _add_template(assignment, text, *target.span("content"), constants)
     if "+" in operator and assignment.name in constants:
         assignment.add_constant(constants[assignment.name])
-    position = resume = start
-    while operand := _OPERAND.match(text, position):
-        bare = operand["bare"]
-        if bare is None:
+    for operand in filter(lambda operand: not operand["call"], operands):
+        if operand["quote"]:
             _add_template(assignment, text, *operand.span("string"), constants)
-        elif bare in constants:
-            assignment.add_constant(constants[bare])
-        elif _REFERENCE.match(bare) or (position == start and _is_setting(operand, operator)):
+        elif operand["bare"] in constants:
+            assignment.add_constant(constants[operand["bare"]])
+        elif _REFERENCE.match(operand["bare"]) or (len(operands) == 1 and _is_setting(operand, operator)):
             _add_template(assignment, text, *operand.span("bare"), constants)
-        if bare and position == start:
-            resume = start + bare.rfind("?") + 1 if "?" in bare else operand.end()
-        if not (joiner := _JOINER.match(text, operand.end())):
-            break
-        position = joiner.end()
-    return resume
 
 
 def _is_setting(operand: re.Match, operator: str) -> bool:

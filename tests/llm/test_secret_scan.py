@@ -60,6 +60,8 @@ def test_the_sample_and_odd_rows_match_brute_force(spark, sample_dir, tmp_path):
         ("export PRIVATE_KEY=k3y!k4y#9", ["k3y!k4y#9"]),
         ('<Password>b1ue!horse</Password><add key="ApiKey" value="g0!ld fish"/>', ["b1ue!horse", "g0!ld fish"]),
         ('dsn = "Server=db;Pwd=n0t!real9;Port=1"', ["n0t!real9"]),
+        ("link: https://example.org/in?pwd=n0t!real9&page=2", ["n0t!real9"]),
+        ("note: 'tis odd\npassword = 'b1ue!horse'", ["b1ue!horse"]),
         ('passphrase = """two\nlines!"""', ["two\nlines!"]),
         ('a = "b1ue"\nb = a\nc := b + "!hor" "se"\nself.password = c', ["!hor", "b1ue", "se"]),
         ('PART=n0t!real\nSECRET="${PART}-tail9"', ["-tail9", "n0t!real"]),
@@ -90,6 +92,7 @@ def test_hostile_input_takes_linear_work():
     doubling = 'a = "b1ue!horse"\n' + "a = a + a\n" * 20_000 + "password = a"
     assert literals(doubling) == ["b1ue!horse"]
     assert literals("token " + "a" * 500_000 + " " * 500_000 + '"' * 1001 + "= " + "x=(" * 50_000) == []
+    assert literals("token " + "x=1 + " * 50_000) == literals("token " + "x=" * 100_000 + "(") == []
 
 
 def test_redaction_covers_every_finding_and_nothing_else(spark):
