@@ -5,8 +5,9 @@ Examples that took no part in the descent therefore calibrate two things: a temp
 evidence, and how familiar a text's features must be for it to count as one of the known languages at all.
 """
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -24,7 +25,7 @@ from lapsewatch.llm.subwords import (
     softmax,
 )
 from lapsewatch.llm.texts import map_texts
-from lapsewatch.sources.storage import checkpoint
+from lapsewatch.sources.storage import checkpoint, read_text, write_text
 
 UNDETERMINED = "und"
 MIN_CONFIDENCE = 0.5
@@ -62,6 +63,20 @@ class LanguageModel:
     familiar: np.ndarray
     calibration: Calibration = Calibration()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save into a new folder."""
+        self.classifier.save(spark, path)
+        state = {"languages": self.languages, "familiar": np.flatnonzero(self.familiar).tolist()}
+        write_text(spark, f"{path}/languages.json", json.dumps({**state, "calibration": asdict(self.calibration)}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Load a saved model."""
+        classifier, state = SubwordModel.load(spark, path), json.loads(read_text(spark, f"{path}/languages.json"))
+        familiar = np.zeros(len(classifier.embeddings), np.float32)
+        familiar[state["familiar"]] = 1
+        return cls(tuple(state["languages"]), classifier, familiar, Calibration(**state["calibration"]))
+
 
 def fit_language_model(docs: DataFrame, settings: SubwordSettings = LANGUAGE_SETTINGS) -> LanguageModel:
     """Learn from ``text`` and ``lang``, on a seeded sample that gives every language an equal share.

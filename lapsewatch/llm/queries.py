@@ -63,6 +63,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS)).usage().drop("source")
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as a training example, with its loss mask and a check of its turn order."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def summarise_formatted(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest their turns and the text under the loss mask as both read back."""
     read_back = format_conversations(turns).withColumns(

@@ -7,16 +7,19 @@ Executors draw the training examples and score whole texts. Only the gradient de
 at most ``max_examples`` rows of ``draws`` features each, however large the corpus and however long its texts.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.texts import map_texts
 from lapsewatch.llm.words import GOLDEN, Words
+from lapsewatch.sources.storage import read_text, write_text
+from lapsewatch.sources.tables import table_path
 
 _END_OF_TEXT = b" \x03"
 
@@ -50,6 +53,25 @@ class SubwordModel:
     weights: np.ndarray
     bias: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save into a new folder: the vectors as a Parquet table, and last ``model.json`` with everything else."""
+        vectors = pa.FixedSizeListArray.from_arrays(self.embeddings.ravel(), self.settings.dimensions)
+        table = pa.table({"bucket": np.arange(len(vectors)), "vector": vectors.cast(pa.list_(pa.float32()))})
+        spark.createDataFrame(table.filter(self.embeddings.any(axis=1))).write.parquet(table_path(path, "embeddings"))
+        state = {"settings": asdict(self.settings), "weights": self.weights.tolist(), "bias": self.bias.tolist()}
+        write_text(spark, f"{path}/model.json", json.dumps(state))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SubwordModel":
+        """Load a saved model."""
+        state = json.loads(read_text(spark, f"{path}/model.json"))
+        settings = SubwordSettings(**state["settings"] | {"char_grams": tuple(state["settings"]["char_grams"])})
+        table = spark.read.parquet(table_path(path, "embeddings")).toArrow()
+        embeddings = np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32)
+        vectors = table["vector"].combine_chunks().flatten().to_numpy()
+        embeddings[table["bucket"].to_numpy()] = vectors.reshape(-1, settings.dimensions)
+        return cls(settings, embeddings, *(np.array(state[name], np.float32) for name in ("weights", "bias")))
+
     def scoring_tables(self) -> tuple[np.ndarray, np.ndarray]:
         """Tables to average over a text's features, and the matrix that takes those means to logits.
 
@@ -125,7 +147,7 @@ def draw_examples(labelled: DataFrame, settings: SubwordSettings) -> tuple[np.nd
 
     drawn = map_texts("text", draw, "drawn binary")["drawn"].alias("drawn")
     examples = labelled.select(lottery("text", settings.seed + 1).alias("lot"), "label", drawn).distinct()
-    table: pa.Table = examples.orderBy("lot", "label").limit(settings.max_examples).toArrow()
+    table = examples.orderBy("lot", "label").limit(settings.max_examples).toArrow()
     features = np.empty((len(table), settings.draws), np.int32)
     for row, value in zip(features, table["drawn"]):
         row[:] = np.frombuffer(value.as_buffer(), np.int32)

@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.llm.__main__ import main
 from lapsewatch.llm.chat import INSTRUCT, Frame, format_conversations, format_turns, loss_text, read_turns
 from lapsewatch.llm.queries import read_corpus_table, summarise_formatted
 from tests.llm.corpus import ODD_TEXTS, assert_native, assert_passed_through, prose, table, with_clashing_columns
@@ -91,6 +92,12 @@ def test_the_sample_is_valid_and_formatted_without_python(spark, sample_dir):
     assert summarise_formatted(table(spark, "conversations", [])).collect() == []
 
 
+def test_the_command_line_stores_the_examples(spark, tiny_dir, tmp_path):
+    main(["chat_examples", "--data", tiny_dir, "--output", str(tmp_path / "examples")])
+    expected = format_conversations(read_corpus_table(spark, tiny_dir, "conversations"))
+    assert sorted(spark.read.parquet(str(tmp_path / "examples")).collect()) == sorted(expected.collect())
+
+
 @pytest.mark.parametrize(
     "change",
     [

@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.language import LANGUAGE_SETTINGS, drop_rejected, fit_language_model, identify_language
+from lapsewatch.llm.language import (
+    LANGUAGE_SETTINGS,
+    LanguageModel,
+    drop_rejected,
+    fit_language_model,
+    identify_language,
+)
 from lapsewatch.llm.quality_model import fit_quality_model, score_quality
 from lapsewatch.llm.queries import predicted_languages, quality_scores, read_corpus_table
 from lapsewatch.llm.subwords import SubwordSettings, descend, draw_examples, feature_means, hashed_features
@@ -90,6 +96,13 @@ def test_unknown_scripts_and_texts_without_letters_are_rejected(spark, language_
     assert_passed_through(kept, "score", "rejected")
 
 
+def test_a_reloaded_model_judges_as_the_fitted_one(spark, language_model, tmp_path):
+    language_model.save(spark, str(tmp_path))
+    reloaded, docs = LanguageModel.load(spark, str(tmp_path)), documents(spark, [*ODD_TEXTS, prose(1, 20, "абвгд")])
+    assert reloaded.classifier.settings == BRIEF
+    assert_same_rows(identify_language(docs, reloaded), identify_language(docs, language_model))
+
+
 def test_without_labelled_documents_no_language_is_claimed(spark):
     model = fit_language_model(documents(spark, []))
     judged = identify_language(documents(spark, ["some words", None]), model)
