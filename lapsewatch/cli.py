@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.jobs import JOBS
+from lapsewatch.models.registry import ModelRegistry
 from lapsewatch.plans.stages import STEPS, run_stages
 from lapsewatch.session import build_session
 from lapsewatch.settings import Settings
@@ -24,18 +25,21 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lapsewatch").setLevel(logging.INFO)
-    settings = Settings.from_toml(arguments.settings) if arguments.settings else None
+    settings = Settings.from_toml(arguments.settings) if arguments.settings else Settings()
     spark = build_session()
     if arguments.command == "run":
-        result = run_stages(spark, settings or Settings(), arguments.step)
+        result = run_stages(spark, settings, arguments.step)
+    elif arguments.command == "report":
+        registry = ModelRegistry(spark, settings.model_dir)
+        result = registry.diagnostics(arguments.run or registry.production_run())
     else:
         result = _run_job(spark, arguments.name, arguments.data, arguments.output, settings)
-    result.show(truncate=48)
+    result.show(100, truncate=48)
 
 
-def _run_job(spark: SparkSession, name: str, data_dir: str, output: str | None, settings: Settings | None) -> DataFrame:
+def _run_job(spark: SparkSession, name: str, data_dir: str, output: str | None, settings: Settings) -> DataFrame:
     job = JOBS[name]
-    offered = {"output_dir": output, "settings": settings and settings.model, "strict": settings and settings.strict}
+    offered = dict(output_dir=output, settings=settings.model, strict=settings.strict, experiments=settings.experiments)
     accepted = inspect.signature(job).parameters
     result = job(spark, data_dir, **{key: value for key, value in offered.items() if value and key in accepted})
     return write_table(result, table_path(f"{output}/results", name)) if output else result
@@ -50,9 +54,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--step", choices=list(STEPS), default="all")
     run.add_argument("--settings", help="TOML file with folders, file names and model parameters")
 
+    report = commands.add_parser("report", help="show the diagnostics that were stored with a training run")
+    report.add_argument("--run", help="the run's id; by default the production run")
+    report.add_argument("--settings", help="TOML file that names the model folder")
+
     job = commands.add_parser("job", help="run one stand-alone job")
     job.add_argument("name", choices=list(JOBS), metavar="NAME")
     job.add_argument("--data", required=True, help="folder of input tables")
     job.add_argument("--output", help="folder for what the job stores; the result goes to results/NAME.parquet")
-    job.add_argument("--settings", help="TOML file with model parameters and strict mode")
+    job.add_argument("--settings", help="TOML file with model parameters, experiments and strict mode")
     return parser

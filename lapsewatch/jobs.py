@@ -13,7 +13,7 @@ from lapsewatch.plans import (
     stages,
     training,
 )
-from lapsewatch.streaming import activity, alerts, payments, scoring, usage, winback
+from lapsewatch.streaming import activity, alerts, payments, scoring, sessions, usage, winback
 
 JOBS = {
     job.__name__: job
@@ -31,7 +31,9 @@ JOBS = {
         features.encode_categories,
         features.point_in_time_features,
         stages.churn_end_to_end,
+        stages.score_new_delivery,
         training.train_churn_model,
+        training.saved_run_diagnostics,
         training.batch_score,
         training.stratified_folds,
         training.out_of_fold_scores,
@@ -41,6 +43,7 @@ JOBS = {
         experiments.feature_importance,
         experiments.logistic_baseline,
         experiments.tune_boosted_trees,
+        experiments.run_experiments,
         experiments.boosting_curve,
         experiments.permutation_importance,
         experiments.temporal_backtest,
@@ -100,6 +103,7 @@ JOBS = {
         payments.stream_subscription_state,
         payments.stream_unique_payments,
         scoring.stream_score_subscribers,
+        sessions.stream_listening_sessions,
         usage.stream_usage_features,
         winback.stream_listening_after_cancel,
     )

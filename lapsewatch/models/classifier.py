@@ -6,29 +6,54 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.cleaning import once
+from lapsewatch.functions.profiles import category_level
 from lapsewatch.functions.risk import predicted_class
-from lapsewatch.models.features import FeatureDeriver, FeatureDeriverModel, FeatureEncoder, FeatureEncoderModel
+from lapsewatch.models.features import (
+    FeatureDeriver,
+    FeatureDeriverModel,
+    FeatureEncoder,
+    FeatureEncoderModel,
+    choose_features,
+    learn_levels,
+)
 from lapsewatch.settings import ModelSettings
 from lapsewatch.sources.storage import checkpoint, exists, read_text, write_text
 from lapsewatch.sources.tables import require_columns, small_frame, table_path, write_table
 
 
+class BoostedTrees(GBTClassifier):
+    """Spark's classifier, with at least as many bins as the largest category has levels."""
+
+    def _fit(self, dataset: DataFrame) -> GBTClassificationModel:
+        categories = dataset.schema[self.getFeaturesCol()].metadata["ml_attr"]["attrs"].get("nominal", [])
+        bins = max([self.getMaxBins(), *(category["num_vals"] for category in categories)])
+        return GBTClassifier._fit(self.copy({self.maxBins: bins}), dataset)
+
+
+def non_inputs(settings: ModelSettings) -> tuple[str, ...]:
+    """The columns that the model never sees."""
+    return ("msno", "fold", settings.label, *settings.unused_columns)
+
+
 def churn_estimator(settings: ModelSettings) -> Pipeline:
     """The unfitted model as an ordinary Spark ML pipeline, for master-table rows labelled 0 or 1."""
-    trees = GBTClassifier(
+    trees = BoostedTrees(
         labelCol=settings.label,
         maxIter=settings.n_estimators,
         stepSize=settings.learning_rate,
         maxDepth=settings.tree_depth,
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_rows,
+        minInfoGain=settings.min_split_gain,
+        subsamplingRate=settings.row_fraction,
+        featureSubsetStrategy=str(float(settings.feature_fraction)),
         seed=settings.random_state,
     )
-    return Pipeline(stages=[FeatureDeriver(), FeatureEncoder(_non_inputs(settings), settings.max_bins), trees])
+    return Pipeline(stages=[FeatureDeriver(), FeatureEncoder(non_inputs(settings)), trees])
 
 
 @dataclass(frozen=True)
@@ -41,18 +66,30 @@ class ChurnModel:
     inputs: dict[str, str]
 
     @classmethod
-    def fit(cls, rows: DataFrame, settings: ModelSettings) -> "ChurnModel":
-        """Learn the median age, the category levels and the trees from ``rows`` alone."""
-        *preparation, trees = churn_estimator(settings).getStages()
-        prepared = Pipeline(stages=preparation).fit(rows)
+    def fit(cls, rows: DataFrame, settings: ModelSettings, profiles: DataFrame | None = None) -> "ChurnModel":
+        """Learn the median age, the category levels and the trees from ``rows`` alone.
+
+        If the ``profiles`` of their input columns are counted already, only the trees need to read the rows.
+        """
+        inputs = rows.drop(*non_inputs(settings))
+        profiles = inputs if profiles is None else profiles
+        deriver = FeatureDeriver().fit(profiles)
+        derived = deriver.transform(rows)
+        names = choose_features(derived.columns, non_inputs(settings))
+        encoder = FeatureEncoderModel(names, learn_levels(deriver.transform(profiles).drop(*non_inputs(settings))))
         # Boosting reads its input several times and ships its lineage with each of thousands of tasks.
-        vectors = checkpoint(prepared.transform(rows).select("features", settings.label))
-        return cls(*prepared.stages, trees.fit(vectors), dict(rows.drop(*_non_inputs(settings)).dtypes))
+        vectors = checkpoint(encoder.transform(derived).select("features", settings.label))
+        return cls(deriver, encoder, churn_estimator(settings).getStages()[-1].fit(vectors), dict(inputs.dtypes))
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether a model was saved at ``path``, to the end."""
+        return exists(spark, f"{path}/model.json")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
         """Load a saved model."""
-        if not exists(spark, f"{path}/model.json"):
+        if not cls.is_saved(spark, path):
             raise FileNotFoundError(f"There is no finished model in {path}. Run the train step first.")
         state = json.loads(read_text(spark, f"{path}/model.json"))
         return cls(
@@ -86,6 +123,11 @@ class ChurnModel:
         scores = scored.select("_kept.*", once(vector_to_array(F.col("probability"))[1]).alias("score"))
         return scores.withColumn("prediction", predicted_class(F.col("score")))
 
+    def unseen_levels(self) -> Column:
+        """How many categorical features of a derived row have a level that no training row had."""
+        unseen = (~category_level(name).isin(levels) for name, levels in self.encoder.levels.items())
+        return sum((flag.cast("int") for flag in unseen), F.lit(0))
+
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the gain of all splits, with its rank."""
         shares = zip(self.encoder.feature_names, self.trees.featureImportances.toArray().tolist())
@@ -99,5 +141,7 @@ class ChurnModel:
         return [deviance / 2 for deviance in self.trees.evaluateEachIteration(self.vectorize(rows))]
 
 
-def _non_inputs(settings: ModelSettings) -> tuple[str, ...]:
-    return (settings.label, "fold", *settings.unused_columns)
+def saved_nodes(spark: SparkSession, model_path: str) -> DataFrame:
+    """The nodes of a saved model's trees. Those with a ``leftChild`` of 0 or more split on a ``feature``."""
+    saved = spark.read.parquet(f"{model_path}/trees/data")
+    return saved.selectExpr("treeID AS tree", "nodeData.*", "nodeData.split.featureIndex AS feature")

@@ -5,17 +5,18 @@ touched by the rows being scored.
 """
 
 from collections import defaultdict
+from collections.abc import Collection, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.cleaning import finite
 from lapsewatch.functions.profiles import DEFAULT_AGE, MAX_AGE, MIN_AGE, age_group, category_level, impute_age
-from lapsewatch.functions.ratios import ratio_features
+from lapsewatch.functions.ratios import RATIO_FEATURES, ratio_features
 from lapsewatch.operators.medians import median_between
 
 CATEGORICAL = ("city", "gender", "registered_via", "age_group", "payment_method_id")
@@ -23,12 +24,44 @@ CATEGORICAL = ("city", "gender", "registered_via", "age_group", "payment_method_
 # Spark's trees take no missing values. This lies below every real value, so one split sets them apart.
 MISSING_NUMBER = -1.0
 
+# Trees keep a histogram bin per level for every node, so a column with more is an identifier, not a category.
+MAX_LEVELS = 10_000
+
+COPIES = "_copies"
+
+
+def count_profiles(inputs: DataFrame, *keys: str) -> DataFrame:
+    """How often each combination of ``keys``, age and categories occurs. The stages learn from nothing else."""
+    learned = [name for name, data_type in inputs.dtypes if name in ("bd", *CATEGORICAL) or data_type == "string"]
+    return inputs.groupBy(*keys, *learned).agg(F.count("*").alias(COPIES))
+
+
+def choose_features(columns: Sequence[str], excluded: Collection[str]) -> list[str]:
+    """The columns that are neither excluded nor derived from an excluded one."""
+    origins = {"age_group": ["bd"], **{name: inputs for name, (_, *inputs) in RATIO_FEATURES.items()}}
+    return [name for name in columns if set(excluded).isdisjoint([name, *origins.get(name, [])])]
+
+
+def learn_levels(features: DataFrame) -> dict[str, list[str]]:
+    """Every level of each text column, in code point order. A column with more than ``MAX_LEVELS`` is an error."""
+    levels = {name: [] for name, data_type in features.dtypes if data_type == "string"}
+    if not levels:
+        return levels
+    # One row beyond what all columns may have together is enough to show that one of them has too many.
+    values = features.select(*(category_level(name).alias(name) for name in levels)).unpivot([], None, "name", "level")
+    for name, level in values.distinct().orderBy("level").take(len(levels) * MAX_LEVELS + 1):
+        levels[name].append(level)
+    if crowded := [name for name in levels if len(levels[name]) > MAX_LEVELS]:
+        raise ValueError(f"The features {crowded} have more than {MAX_LEVELS} levels. Group them or leave them unused.")
+    return levels
+
 
 class FeatureDeriver(Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Learns the exact median of the believable ages."""
+    """Learns the exact median of the believable ages, from rows or from their :func:`count_profiles`."""
 
     def _fit(self, dataset: DataFrame) -> "FeatureDeriverModel":
-        median = median_between(dataset, "bd", MIN_AGE, MAX_AGE) if "bd" in dataset.columns else None
+        copies = COPIES if COPIES in dataset.columns else None
+        median = median_between(dataset, "bd", MIN_AGE, MAX_AGE, copies) if "bd" in dataset.columns else None
         return FeatureDeriverModel(DEFAULT_AGE if median is None else median)
 
 
@@ -55,42 +88,17 @@ class FeatureDeriverModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Chooses the features, all columns but ``excluded``, and learns the levels of the text ones.
-
-    A tree can tell only ``max_codes`` levels apart. If a feature has more, the most frequent keep their own
-    code and the rest share the code for unseen levels. That also bounds what is collected here.
-    """
+    """Chooses the features, all columns but ``excluded``, and learns every level of the text ones."""
 
     excluded = Param(Params._dummy(), "excluded", "columns that are not features", TypeConverters.toListString)
-    maxCodes = Param(Params._dummy(), "maxCodes", "most codes per categorical feature", TypeConverters.toInt)
 
-    def __init__(self, excluded: tuple[str, ...] = (), max_codes: int = 255):
+    def __init__(self, excluded: tuple[str, ...] = ()):
         super().__init__()
-        self._set(excluded=excluded, maxCodes=max_codes)
+        self._set(excluded=excluded)
 
     def _fit(self, dataset: DataFrame) -> "FeatureEncoderModel":
-        features = dataset.drop(*self.getOrDefault(self.excluded))
-        categorical = [name for name, data_type in features.dtypes if data_type == "string"]
-        if not categorical:
-            return FeatureEncoderModel(features.columns)
-        # Spark applies a rank limit in every task before the shuffle, so the window stays small.
-        commonest_first = Window.partitionBy("feature").orderBy(F.desc("count"), "level")
-        frequent = (
-            features.unpivot([], categorical, "feature", "level")
-            .dropna()
-            .groupBy("feature", "level")
-            .count()
-            .withColumn("rank", F.row_number().over(commonest_first))
-            .where(F.col("rank") <= self.getOrDefault(self.maxCodes))
-            .collect()
-        )
-        levels = {}
-        for name in categorical:
-            rows = [row for row in frequent if row.feature == name]
-            # Spark also allows no more codes than there are training rows.
-            codes = min(self.getOrDefault(self.maxCodes), sum(row["count"] for row in rows))
-            levels[name] = sorted(row.level for row in rows if row.rank < codes)
-        return FeatureEncoderModel(features.columns, levels)
+        names = choose_features(dataset.columns, self.getOrDefault(self.excluded))
+        return FeatureEncoderModel(names, learn_levels(dataset.select(names)))
 
 
 class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -119,9 +127,10 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         for index, name in enumerate(self.feature_names):
             if name in self.levels:
                 levels = self.levels[name]
-                place = F.nullif(F.array_position(F.lit(levels).cast("array<string>"), F.col(name)), F.lit(0))
-                values.append(F.coalesce(place - 1, F.lit(len(levels))))
-                attributes["nominal"].append({"idx": index, "name": name, "num_vals": len(levels) + 1})
+                place = F.array_position(F.lit(levels).cast("array<string>"), category_level(name))
+                values.append(F.pmod(place - 1, F.lit(len(levels) + 1)))
+                # The code for unseen levels needs no bin: at a split it follows the larger set of levels.
+                attributes["nominal"].append({"idx": index, "name": name, "num_vals": len(levels)})
             else:
                 values.append(F.coalesce(finite(name) if types[name] == "double" else name, F.lit(MISSING_NUMBER)))
                 attributes["numeric"].append({"idx": index, "name": name})

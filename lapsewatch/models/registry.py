@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.models.classifier import ChurnModel
@@ -13,7 +13,9 @@ from lapsewatch.models.validation import mean_auc
 from lapsewatch.operators.joins import stack
 from lapsewatch.settings import ModelSettings
 from lapsewatch.sources.storage import exists, list_names, write_text
-from lapsewatch.sources.tables import read_table, small_frame, table_path
+from lapsewatch.sources.tables import MissingTableError, read_table, small_frame, table_path, write_table
+
+CONFUSION_CELLS = ("true_positives", "false_positives", "false_negatives", "true_negatives")
 
 
 def new_run_id() -> str:
@@ -78,6 +80,27 @@ class ModelRegistry:
         now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
         self._append(stack(run.record(self.spark) for run in runs).withColumn("logged_at", now).coalesce(1))
 
+    def save_diagnostics(self, run: Run, scorecards: Mapping[int, Row], model: ChurnModel) -> None:
+        """Keep beside a run's model its held-out results, from each fold's scorecard, and its feature importances."""
+        sections = {f"fold_{fold}": ([fold], auc) for fold, auc in enumerate(run.fold_aucs, start=1)}
+        rows = []
+        for section, (folds, auc) in {**sections, "all": (list(scorecards), run.mean_auc)}.items():
+            cards = [scorecards[fold] for fold in folds if fold in scorecards]
+            counts = {cell: sum(card[cell] for card in cards) for cell in CONFUSION_CELLS}
+            flagged = counts["true_positives"] + counts["false_positives"]
+            values = {**counts, "precision": counts["true_positives"] / flagged if flagged else None, "auc": auc}
+            rows += [(run.run_id, section, *entry) for entry in values.items()]
+        rows += [(run.run_id, "importance", *row[:2]) for row in model.importances(self.spark).collect()]
+        table = small_frame(self.spark, rows, "run_id string, section string, name string, value double")
+        write_table(table.coalesce(1), table_path(self.model_path(run.run_id), "diagnostics"))
+
+    def diagnostics(self, run_id: str) -> DataFrame:
+        """A stored run's diagnostics, one ``value`` per ``section`` and ``name``. Nothing is fitted or scored."""
+        path = table_path(self.model_path(run_id), "diagnostics")
+        if not exists(self.spark, f"{path}/_SUCCESS"):
+            raise MissingTableError(f"The run {run_id} has no stored diagnostics in {self.folder}.")
+        return self.spark.read.parquet(path)
+
     def start_from(self, records: DataFrame) -> None:
         """Copy earlier run records in, unless this registry already has records."""
         if not exists(self.spark, f"{table_path(self.folder, 'run_records')}/_SUCCESS"):
@@ -97,9 +120,9 @@ class ModelRegistry:
         marks = list_names(self.spark, f"{self.folder}/promotions")
         return marks[-1].partition("-")[2] if marks else None
 
-    def production_model(self) -> ChurnModel:
-        """Load the production model."""
-        run_id = self.production_run()
+    def production_model(self, run_id: str | None = None) -> ChurnModel:
+        """Load the production model. Pass the id that :meth:`production_run` gave to be sure of getting that run's."""
+        run_id = run_id or self.production_run()
         if run_id is None:
             raise FileNotFoundError(f"No model in {self.folder} is in production. Run the train step first.")
         return ChurnModel.load(self.spark, self.model_path(run_id))

@@ -9,12 +9,12 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.models.classifier import ChurnModel
+from lapsewatch.models.classifier import ChurnModel, non_inputs
+from lapsewatch.models.features import count_profiles
 from lapsewatch.operators.auc import auc_of_rows
-from lapsewatch.operators.folds import assign_folds, split_fold
+from lapsewatch.operators.folds import assign_folds, shuffle_rows, split_fold
 from lapsewatch.operators.joins import stack
 from lapsewatch.operators.master import has_label
-from lapsewatch.operators.ordering import with_row_ids
 from lapsewatch.session import map_concurrently
 from lapsewatch.settings import ModelSettings
 from lapsewatch.sources.storage import checkpoint
@@ -25,36 +25,53 @@ log = logging.getLogger(__name__)
 NO_FOLD = 0
 
 # Every task sends a full set of histograms for each tree level, so tiny tasks cost more than they save.
-MIN_ROWS_PER_TASK = 250_000
-MAX_ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 250_000
+
+
+def training_tasks(rows: int) -> int:
+    """How many tasks hold the training rows. Split candidates are sampled per task, so only the data may decide."""
+    return max(2, math.ceil(rows / ROWS_PER_TASK))
+
+
+def count_labelled(master: DataFrame, label: str) -> tuple[int, int]:
+    """How many rows are labelled 0 or 1, and how many others are set aside."""
+    size, everything = master.agg(F.count_if(has_label(label)), F.count("*")).first()
+    log.info("Training on %d rows; %d with other labels are set aside.", size, everything - size)
+    if size < 2:
+        raise ValueError(f"Training needs at least two rows labelled 0 or 1, but found {size}.")
+    return size, everything - size
+
+
+def fit_final_model(master: DataFrame, settings: ModelSettings) -> ChurnModel:
+    """Fit once on all labelled rows of a stored master table, without folds. It is the model that a refit gives."""
+    tasks = training_tasks(count_labelled(master, settings.label)[0])
+    labelled = master.where(has_label(settings.label))
+    rows = shuffle_rows(labelled, settings.random_state, tasks, F.col(settings.label))
+    return ChurnModel.fit(rows, settings, labelled.drop(*non_inputs(settings)))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The labelled master rows with their ``fold``, stored once for all the fits that use them."""
+    """The labelled master rows with their ``fold``, and their profiles counted by fold, stored once for all fits."""
 
     rows: DataFrame
+    profiles: DataFrame
     size: int
     set_aside: int
     settings: ModelSettings
 
     @classmethod
     def of(cls, master: DataFrame, settings: ModelSettings) -> "TrainingSet":
-        """Set aside the rows whose label is neither 0 nor 1 and deal the others into folds.
+        """Set aside the rows of a stored master table whose label is neither 0 nor 1, and deal the others into folds.
 
-        Rows are laid out by their shuffled position. That spreads a repeated subscriber evenly over the
-        tasks, and makes a fit independent of how the master table was ordered or split.
+        A fit depends neither on how the master table was ordered or split nor on the size of the cluster.
         """
-        master, is_labelled = with_row_ids(master), has_label(settings.label)
-        size, everything = master.agg(F.count_if(is_labelled), F.count("*")).first()
-        log.info("Training on %d rows; %d with other labels are set aside.", size, everything - size)
-        if size < 2:
-            raise ValueError(f"Training needs at least two rows labelled 0 or 1, but found {size}.")
-        cores = master.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(cores, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK))
-        folded = assign_folds(master.where(is_labelled), settings.folds, settings.random_state, settings.label)
-        rows = folded.repartition(tasks, "position").sortWithinPartitions("position").drop("position")
-        return cls(checkpoint(rows), size, everything - size, settings)
+        size, set_aside = count_labelled(master, settings.label)
+        labelled = master.where(has_label(settings.label))
+        folded = assign_folds(labelled, settings.folds, settings.random_state, settings.label, training_tasks(size))
+        rows = folded.drop("position")
+        profiles = count_profiles(rows.drop(*set(non_inputs(settings)) - {"fold"}), "fold")
+        return cls(rows, checkpoint(profiles), size, set_aside, settings)
 
     @property
     def folds(self) -> range:
@@ -63,7 +80,8 @@ class TrainingSet:
 
     def fit(self, without: int = NO_FOLD, settings: ModelSettings | None = None) -> ChurnModel:
         """Fit a fresh model on all rows but those of one fold."""
-        return ChurnModel.fit(split_fold(self.rows, without)[0], settings or self.settings)
+        rows, profiles = (split_fold(table, without)[0] for table in (self.rows, self.profiles))
+        return ChurnModel.fit(rows, settings or self.settings, profiles)
 
     def out_of_fold(self, *keep: str, settings: ModelSettings | None = None) -> DataFrame:
         """Every row's ``keep`` columns, ``fold``, ``median_age`` and ``score`` under a fit that never saw it.
@@ -89,9 +107,11 @@ class TrainingSet:
         """Each fold's exact AUC under a model that was fitted afresh without it."""
         return self.fold_aucs(self.out_of_fold(self.settings.label, settings=settings))
 
-    def refit(self, path: str, settings: ModelSettings | None = None) -> None:
+    def refit(self, path: str, settings: ModelSettings | None = None) -> ChurnModel:
         """Fit on all rows and save the model."""
-        self.fit(settings=settings).save(path, self.rows)
+        model = self.fit(settings=settings)
+        model.save(path, self.rows)
+        return model
 
 
 def mean_auc(fold_aucs: Iterable[float | None]) -> float | None:

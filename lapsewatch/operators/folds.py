@@ -1,19 +1,64 @@
-"""Stratified validation folds."""
+"""Seeded shuffles, and the stratified validation folds that come from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.master import LABEL
-from lapsewatch.operators.ordering import shuffled_positions
+from lapsewatch.sources.storage import checkpoint
 
+# Identical rows travel in bundles of this many, so that even a row that fills a third of the table is spread.
+BUNDLE_ROWS = 1_000
 
-def assign_folds(rows: DataFrame, folds: int = 5, seed: int = 42, label: str = LABEL) -> DataFrame:
-    """Add a ``fold`` from 1, and the shuffled ``position`` it comes from.
+# Spark's increasing ids keep the row's number within its partition in this many low bits.
+_ROW_BITS = 33
+
+
+def shuffle_rows(rows: DataFrame, seed: int, tasks: int | None = None, stratum: Column | None = None) -> DataFrame:
+    """Deal the rows over ``tasks`` partitions, each sorted by ``stratum`` and otherwise at random.
+
+    The lot is a seeded hash of a row's content, so the layout does not depend on how the input was ordered or split.
+    Doubles enter it with single precision, because sums differ in their last digits from run to run.
+    """
+    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    content = ", ".join(f"isnull(`{name}`), {'float' * (kind == 'double')}(`{name}`)" for name, kind in rows.dtypes)
+    first, copies = F.col("_first"), F.col("_copies")
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(BUNDLE_ROWS))))
+        .withColumn("_lot", F.expr(f"xxhash64({seed}L, _first, {content})"))
+        .repartitionById(tasks, F.pmod("_lot", F.lit(tasks)).cast("int"))
+        .sortWithinPartitions(*([] if stratum is None else [stratum]), "_lot")
+        .withColumn("_first", F.explode(F.sequence(first, F.least(first + BUNDLE_ROWS, copies) - 1)))
+        .select(*rows.columns)
+    )
+
+
+def shuffled_positions(rows: DataFrame, seed: int, tasks: int | None = None, last: Column | None = None) -> DataFrame:
+    """Store the rows shuffled, with a ``position`` from 1. Those for which ``last`` holds come after all others."""
+    is_last, number = F.lit(False) if last is None else last.eqNullSafe(True), F.col("position")
+    shuffled = shuffle_rows(rows, seed, tasks, is_last)
+    stored = checkpoint(shuffled.withColumn("position", F.monotonically_increasing_id()))
+
+    # A stretch is one task's rows of one stratum. Their numbers are consecutive and only need shifting.
+    stretch = (2 * F.shiftright(number, _ROW_BITS) + is_last.cast("int")).cast("int")
+    stretches = stored.groupBy(is_last, stretch).agg(F.min(number), F.count("*")).collect()
+    shifts, position = {}, 1
+    for _, index, lowest, size in sorted(stretches):
+        shifts[index], position = position - lowest, position + size
+    shift = F.lit([shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)])
+    return stored.withColumn("position", number + F.get(shift, stretch))
+
+
+def assign_folds(
+    rows: DataFrame, folds: int = 5, seed: int = 42, label: str = LABEL, tasks: int | None = None
+) -> DataFrame:
+    """Add a ``fold`` from 1, and the shuffled ``position`` it comes from, to rows labelled 0 or 1.
 
     The rows are shuffled inside each class, laid end to end and dealt out like cards. Fold sizes thus
     differ by at most one row, per class and in total.
     """
-    shuffled = shuffled_positions(rows, "msno", seed, strata=[label])
+    shuffled = shuffled_positions(rows, seed, tasks, last=F.col(label) == 1)
     return shuffled.withColumn("fold", ((F.col("position") - 1) % folds + 1).cast("int"))
 
 

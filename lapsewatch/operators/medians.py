@@ -19,13 +19,15 @@ def group_medians(rows: DataFrame, groups: Sequence[str], column: str) -> DataFr
     return ranked.where(in_the_middle).groupBy(*groups).agg(F.avg(column).alias("median"))
 
 
-def median_between(rows: DataFrame, column: str, low: float, high: float) -> float | None:
+def median_between(rows: DataFrame, column: str, low: float, high: float, copies: str | None = None) -> float | None:
     """The interpolated median of the values from ``low`` to ``high``, or None if there are none.
 
     One pass collects a histogram of fixed size. If the middle falls in a bin that holds different
     values, another pass looks inside that bin; for whole numbers such as ages that is never needed.
+    ``copies`` may name a column with the number of values that each row stands for.
     """
-    middle = _order_statistics(rows.select(F.col(column).alias("value")), low, high, None)
+    values = rows.select(column, copies or F.lit(1)).toDF("value", "n")
+    middle = _order_statistics(values, low, high, None)
     return sum(middle) / len(middle) if middle else None
 
 
@@ -35,7 +37,7 @@ def _order_statistics(values: DataFrame, low: float, high: float, ranks: list[in
     bins = (
         values.where(value.between(low, high))
         .groupBy(F.floor((value - low) / ((high - low) or 1.0) * HISTOGRAM_BINS).alias("bin"))
-        .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+        .agg(F.sum("n").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
         .collect()
     )
     if ranks is None:

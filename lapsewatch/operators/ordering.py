@@ -84,13 +84,3 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
     if "row_id" in rows.columns:
         return rows
     return checkpoint(rows.withColumn("row_id", F.monotonically_increasing_id()))
-
-
-def shuffled_positions(rows: DataFrame, key: str, seed: int, strata: Sequence[str] = ()) -> DataFrame:
-    """Add a ``position`` from 1 that runs through ``strata`` in order and at random inside each.
-
-    The shuffle is a seeded hash of ``key``, with the row's content breaking ties, so the outcome does
-    not depend on how the input is ordered or split. The row id only separates identical rows.
-    """
-    order = [*strata, F.xxhash64(F.lit(seed), key), *rows.drop("row_id").columns, "row_id"]
-    return with_positions(with_row_ids(rows), [], order).drop("row_id", "group_size")

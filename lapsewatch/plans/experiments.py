@@ -1,6 +1,6 @@
 """Jobs that study the churn model: its settings, its inputs, a simpler rival, and how it ages."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 from itertools import product
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.models.baseline import LogisticBaseline, baseline_inputs
+from lapsewatch.models.classifier import ChurnModel, saved_nodes
 from lapsewatch.models.explanation import group_permutation_auc
 from lapsewatch.models.registry import ModelRegistry, Run, new_run_id
-from lapsewatch.models.validation import TrainingSet
+from lapsewatch.models.validation import TrainingSet, fit_final_model
 from lapsewatch.operators import master
 from lapsewatch.operators.auc import auc_of_rows
 from lapsewatch.operators.diagnostics import scorecard
@@ -19,9 +20,9 @@ from lapsewatch.operators.folds import split_fold
 from lapsewatch.operators.memberships import monthly_labels
 from lapsewatch.operators.scores import count_classes
 from lapsewatch.plans.features import derive_features
-from lapsewatch.plans.training import QUICK_MODEL, read_training_set
+from lapsewatch.plans.training import prepare_training, read_training_set, validate_and_save
 from lapsewatch.session import map_concurrently
-from lapsewatch.settings import ModelSettings
+from lapsewatch.settings import EXPERIMENTS, ModelSettings
 from lapsewatch.sources.storage import checkpoint, scratch_folder
 from lapsewatch.sources.tables import read_tables, small_frame, table_path, write_table
 
@@ -31,26 +32,30 @@ INPUT_GROUPS = {"profile": master.PROFILE, "payments": master.PAYMENT_MEASURES,
 # A month's labels are only known once its time to renew has run out, so training lags by three months.
 BACKTEST_LAG_MONTHS = 3
 
+# The settings that an experiment's record has beyond those of every run.
+REPORTED_SETTINGS = ("row_fraction", "feature_fraction", "min_split_gain", "folds")
+RECORDED_SETTINGS = (*REPORTED_SETTINGS, "max_bins", "min_leaf_rows", "label")
 
-def validation_report(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
+
+def validation_report(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Cross-validate and give each fold's AUC, confusion matrix, precision, recall and probability losses."""
     scored = read_training_set(spark, data_dir, settings).out_of_fold(settings.label)
     return scorecard(count_classes(scored, ["fold", "score"], settings.label), ["fold"])
 
 
-def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Rank the final model's features by their share of the split gain."""
     return read_training_set(spark, data_dir, settings).fit().importances(spark)
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Measure what profile, payment and listening data are each worth, by shuffling them on held-out rows."""
     training = read_training_set(spark, data_dir, settings)
     model, held_out = training.fit(without=HELD_OUT_FOLD), split_fold(training.rows, HELD_OUT_FOLD)[1]
     return group_permutation_auc(model, held_out, INPUT_GROUPS, settings.random_state, settings.label)
 
 
-def boosting_curve(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
+def boosting_curve(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Show training and validation loss after each added tree, to find how many trees are worth fitting."""
     training = read_training_set(spark, data_dir, settings)
     model = training.fit(without=HELD_OUT_FOLD)
@@ -64,7 +69,7 @@ def tune_boosted_trees(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: ModelSettings = QUICK_MODEL,
+    settings: ModelSettings = ModelSettings(),
     leaf_counts: Sequence[int] = (8, 32),
     learning_rates: Sequence[float] = (0.05, 0.1),
 ) -> DataFrame:
@@ -97,6 +102,48 @@ def tune_boosted_trees(
     )
 
 
+def run_experiments(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+    experiments: Mapping[str, Mapping[str, object]] = EXPERIMENTS,
+) -> DataFrame:
+    """Train, save and record one run per experiment, and compare them as they were stored.
+
+    An experiment is a name with the model settings that it changes. All are checked before the first is run, and none
+    is put into production.
+    """
+    trials = {name: settings.changed(changes) for name, changes in experiments.items()}
+    master_path, registry = prepare_training(spark, data_dir, output_dir)
+
+    def carry_out(name: str) -> Run:
+        trial = trials[name]
+        params = {setting: getattr(trial, setting) for setting in RECORDED_SETTINGS}
+        params.update(experiment=name, unused_columns=",".join(trial.unused_columns))
+        return validate_and_save(TrainingSet.of(spark.read.parquet(master_path), trial), registry, **params)[0]
+
+    def as_stored(run: Run) -> tuple:
+        entries = registry.records().where(F.col("run_id") == run.run_id).collect()
+        stored = {row.name: row.number if row.text is None else row.text for row in entries}
+        path = registry.model_path(run.run_id)
+        lowest_gain = saved_nodes(spark, path).where(F.col("leftChild") >= 0).agg(F.min("gain")).first()[0]
+        features = ChurnModel.load(spark, path).encoder.feature_names
+        numbers = (stored[name] for name in (*REPORTED_SETTINGS, "input_rows"))
+        return stored["experiment"], run.run_id, *numbers, len(features), lowest_gain, stored["mean_auc"]
+
+    runs = []
+    for name in trials:
+        runs.append(carry_out(name))
+        registry.record(runs[-1])
+    return small_frame(
+        spark,
+        map_concurrently(spark, as_stored, runs),
+        "experiment string, run_id string, row_fraction double, feature_fraction double, min_split_gain double, "
+        "folds int, input_rows bigint, feature_count int, lowest_gain double, mean_auc double",
+    )
+
+
 def logistic_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a ridge logistic regression on eight inputs, save its coefficients and score the labelled rows."""
     rows = baseline_inputs(derive_features(spark, data_dir).where(master.has_label()))
@@ -106,7 +153,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def temporal_backtest(
-    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL, test_months: int = 3
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings(), test_months: int = 3
 ) -> DataFrame:
     """Test the model forward in time with only what was known then, to expose leakage that folds hide.
 
@@ -133,7 +180,7 @@ def temporal_backtest(
         auc = None
         if all(tested + trained):
             test_rows, train_rows = (examples.where(F.col("month_start") == m).drop("month_start") for m in trial)
-            model = TrainingSet.of(train_rows, settings).fit()
+            model = fit_final_model(train_rows, settings)
             auc = auc_of_rows(model.score(test_rows, master.LABEL), []).first().auc
         return *trial, sum(trained), sum(tested), tested[0], auc
 

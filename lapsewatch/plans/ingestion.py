@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.cleaning import quoted, total
 from lapsewatch.operators.joins import stack
 from lapsewatch.session import map_concurrently
-from lapsewatch.sources.delivery import feed_from_line_table, read_line_table
+from lapsewatch.sources.delivery import MAX_COLUMNS, feed_from_line_table, read_line_table
 from lapsewatch.sources.ingest import ConvertedFeed, Delivery, ingest
 from lapsewatch.sources.records import QUARANTINE_SCHEMA, FeedRecords
 from lapsewatch.sources.storage import exists, scratch_folder
 from lapsewatch.sources.tables import FEEDS, declared_schema, read_table, small_frame, table_path, write_table
 
 
-def line_table_delivery(line_table: DataFrame) -> Delivery:
+def line_table_delivery(line_table: DataFrame, max_columns: int = MAX_COLUMNS) -> Delivery:
     """The delivery that a line table holds."""
-    return partial(feed_from_line_table, line_table)
+    return partial(feed_from_line_table, line_table, max_columns=max_columns)
 
 
 def ingest_tables(

@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.cleaning import finite, real_date, total
@@ -87,26 +86,52 @@ def refresh_master(
     The totals hold at most 19 rows per subscriber however long the history. All master rows are rewritten,
     because a new latest date moves everyone's recency and trend. Return whether the batch was new.
     """
+    return store.apply(batch, lambda revision: _revise_master(revision, labels, members, [payments, logs]))
+
+
+def refresh_arrivals(
+    store: RevisedTables,
+    labels: DataFrame,
+    members: DataFrame,
+    payments: DataFrame,
+    logs: DataFrame,
+    before: date = date.max,
+) -> bool:
+    """Bring ``master`` up to the rows of two growing tables that were loaded ``before`` a day.
+
+    The store remembers from which day of arrival each table is still open, and reads only from there, so ranges can
+    neither overlap nor leave gaps. The newest day may still be filling. It counts in the master table, but enters the
+    totals only once a later day has come; rows without a day never do. Rows must not be added to a day after that.
+    Return False, and change nothing, if the store is already beyond ``before``.
+    """
+    open_from = store.read("open_from").first() if store.revisions() else (date.min, date.min)
+    if before <= max(open_from):
+        return False
+    loaded_on, settled, provisional, newest = F.col("loaded_on"), [], [], []
+    for table, start in zip((payments, logs), open_from):
+        arrived = table.where(loaded_on.isNull() | ((loaded_on >= str(start)) & (loaded_on < str(before))))
+        newest.append(arrived.agg(F.max(loaded_on)).first()[0] or start)
+        settled.append(arrived.where(loaded_on < str(newest[-1])))
+        provisional.append(arrived.where(loaded_on.isNull() | (loaded_on == str(newest[-1]))))
 
     def update(revision: Revision) -> None:
-        paid = revision.merge("payment_parts", rollups.payment_parts(payments), rollups.merge_payment_parts)
-        played = revision.merge("usage_parts", rollups.usage_parts(logs), rollups.merge_usage_parts)
-        measures = master.combine_measures(rollups.payment_measures(paid), rollups.usage_measures(played))
-        revision.write("master", master.master_table(labels, members, measures))
+        _revise_master(revision, labels, members, settled, provisional)
+        revision.write("open_from", small_frame(store.spark, [newest], "payments date, user_logs date"))
 
-    return store.apply(batch, update)
+    return store.apply(f"arrivals-{store.revisions()}", update)
 
 
 def refresh_master_incrementally(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_starts: Sequence[date] = BATCH_STARTS
 ) -> DataFrame:
-    """Build the master table delivery by delivery, never rereading raw history. Batches are cut by arrival."""
+    """Build the master table delivery by delivery, never rereading raw history. Batches are cut by arrival.
+
+    Another run into the same folder adds what has arrived since, with the same cuts or with others.
+    """
     store = RevisedTables(spark, output_dir or scratch_folder(spark, "master"))
-    labels, members, payments, logs = read_tables(spark, data_dir, *FEEDS)
-    for start, end in pairwise([None, *sorted(batch_starts), None]):
-        arrived = _arrived(start, end)
-        batch = f"{start or 'start'}_{end or 'end'}"
-        refresh_master(store, batch, labels, members, payments.where(arrived), logs.where(arrived))
+    tables = read_tables(spark, data_dir, *FEEDS)
+    for before in [*sorted(batch_starts), date.max]:
+        refresh_arrivals(store, *tables, before)
     return store.read("master")
 
 
@@ -123,13 +148,23 @@ def merge_profile_updates(store: RevisedTables, batch: str, members: DataFrame,
 def upsert_member_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge profile changes and deletions into the members table that features are built from."""
     store = RevisedTables(spark, output_dir or scratch_folder(spark, "profiles"))
-    batch = f"merge-{len(store.applied())}"
+    batch = f"merge-{store.revisions()}"
     merge_profile_updates(store, batch, *read_tables(spark, data_dir, "members", "member_updates"))
     return store.read("profiles")
 
 
-def _arrived(start: date | None, end: date | None) -> Column:
-    """Whether a row arrived from ``start`` and before ``end``. The first batch takes rows of unknown arrival."""
-    loaded_on = F.col("loaded_on")
-    before_end = loaded_on < end if end else F.lit(True)
-    return (loaded_on >= start) & before_end if start else loaded_on.isNull() | before_end
+def _revise_master(
+    revision: Revision,
+    labels: DataFrame,
+    members: DataFrame,
+    settled: Sequence[DataFrame],
+    provisional: Sequence[DataFrame] | None = None,
+) -> None:
+    """Add the ``settled`` payments and logs to the totals. The master table also counts the ``provisional`` ones."""
+    paid = revision.merge("payment_parts", rollups.payment_parts(settled[0]), rollups.merge_payment_parts)
+    played = revision.merge("usage_parts", rollups.usage_parts(settled[1]), rollups.merge_usage_parts)
+    if provisional:
+        paid = paid.unionByName(rollups.payment_parts(provisional[0]))
+        played = played.unionByName(rollups.usage_parts(provisional[1]))
+    measures = master.combine_measures(rollups.payment_measures(paid), rollups.usage_measures(played))
+    revision.write("master", master.master_table(labels, members, measures))

@@ -6,33 +6,29 @@ Stages share nothing but the settings and stored tables, so any of them can run
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapsewatch.models.registry import ModelRegistry
+from lapsewatch.models.registry import ModelRegistry, new_run_id
 from lapsewatch.plans.features import build_master, read_measures
 from lapsewatch.plans.ingestion import line_table_delivery
-from lapsewatch.plans.training import QUICK_MODEL, member_inputs, train
+from lapsewatch.plans.training import member_inputs, save_final_model, train
 from lapsewatch.settings import ModelSettings, Settings
 from lapsewatch.sources.delivery import feed_from_folder, read_line_table
-from lapsewatch.sources.ingest import Delivery, ingest
+from lapsewatch.sources.ingest import ConvertedFeed, Delivery, ingest
 from lapsewatch.sources.storage import scratch_folder
-from lapsewatch.sources.tables import FEEDS, require_finished, small_frame, table_path, write_table
+from lapsewatch.sources.tables import FEEDS, MissingTableError, require_finished, small_frame, table_path, write_table
 
 log = logging.getLogger(__name__)
 
 # What a stage reports: an item's name, its number of rows and its AUC.
 Report = list[tuple[str, int | None, float | None]]
 
+SCORING_FEEDS = ("members", "payments", "user_logs")
+
 
 def ingest_stage(spark: SparkSession, settings: Settings) -> Report:
     """Convert the delivered feeds to Parquet. A feed that did not come is reported with 0 rows written."""
-    converted = ingest(
-        spark,
-        _delivery(spark, settings),
-        settings.processed_dir,
-        strict=settings.strict,
-        text_columns=settings.text_columns,
-        infer_extra_columns=settings.extra_columns,
-    )
+    converted = _ingest(spark, settings, settings.processed_dir, FEEDS)
     return [(feed, converted[feed].table.count() if feed in converted else 0, None) for feed in FEEDS]
 
 
@@ -52,14 +48,42 @@ def train_stage(spark: SparkSession, settings: Settings) -> Report:
 
 def score_stage(spark: SparkSession, settings: Settings) -> Report:
     """Score every ingested member with the production model. Nothing is learned."""
-    _require_ingested(spark, settings, ("members", "payments", "user_logs"))
+    _require_ingested(spark, settings, SCORING_FEEDS)
     model = ModelRegistry(spark, settings.model_dir).production_model()
     measures = read_measures(spark, settings.processed_dir)
     scores = model.score(member_inputs(spark, settings.processed_dir, measures, settings.extra_columns), "msno")
     return [("scores", write_table(scores, table_path(settings.final_dir, "scores")).count(), None)]
 
 
-STAGES = {"ingest": ingest_stage, "features": features_stage, "train": train_stage, "score": score_stage}
+def score_delivery(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Ingest the delivery apart from the training tables, and score its members with the production model.
+
+    No labels are needed and nothing is learned. The scores replace those in the partition of the model's run id in
+    the table ``delivery_scores``. ``unseen_levels`` warns of profiles unlike any that the model was trained on.
+    """
+    registry, store = ModelRegistry(spark, settings.model_dir), f"{settings.final_dir}/delivery"
+    run_id = registry.production_run()
+    model = registry.production_model(run_id)
+    if missing := sorted(set(SCORING_FEEDS) - set(_ingest(spark, settings, store, SCORING_FEEDS))):
+        raise MissingTableError(f"The delivery has no files for the feeds {missing}.")
+    inputs = member_inputs(spark, store, read_measures(spark, store), settings.extra_columns)
+    derived = model.deriver.transform(inputs).withColumn("unseen_levels", model.unseen_levels())
+    scores = model.score(derived, "msno", "bd", "days_since_last_transaction", "active_days", "unseen_levels")
+    return write_table(scores, f"{table_path(settings.final_dir, 'delivery_scores')}/run_id={run_id}")
+
+
+def delivery_stage(spark: SparkSession, settings: Settings) -> Report:
+    """Go from the CSV files of a new delivery straight to its scores."""
+    return [("delivery_scores", score_delivery(spark, settings).count(), None)]
+
+
+STAGES = {
+    "ingest": ingest_stage,
+    "features": features_stage,
+    "train": train_stage,
+    "score": score_stage,
+    "score-delivery": delivery_stage,
+}
 STEPS = {"all": ("ingest", "features", "train"), **{stage: (stage,) for stage in STAGES}}
 
 
@@ -82,17 +106,34 @@ def run_stages(spark: SparkSession, settings: Settings, step: str = "all") -> Da
 
 
 def churn_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = QUICK_MODEL
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Go from the raw delivery in ``csv_lines`` to a saved model, and report every stage."""
     root = output_dir or scratch_folder(spark, "end-to-end")
     return run_stages(spark, Settings.under(root, line_table=table_path(data_dir, "csv_lines"), model=settings))
 
 
+def score_new_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """Fit and save the model on the stored tables, then score the members of the raw delivery in ``csv_lines``."""
+    root = output_dir or scratch_folder(spark, "delivery")
+    scoring = Settings.under(root, line_table=table_path(data_dir, "csv_lines"))
+    registry, run_id = ModelRegistry(spark, scoring.model_dir), new_run_id()
+    save_final_model(spark, data_dir, registry.model_path(run_id), settings)
+    registry.promote(run_id)
+    return score_delivery(spark, scoring)
+
+
+def _ingest(spark: SparkSession, settings: Settings, store: str, feeds: tuple[str, ...]) -> dict[str, ConvertedFeed]:
+    delivery = _delivery(spark, settings)
+    return ingest(spark, delivery, store, feeds, settings.strict, settings.text_columns, settings.extra_columns)
+
+
 def _delivery(spark: SparkSession, settings: Settings) -> Delivery:
     if settings.line_table:
-        return line_table_delivery(read_line_table(spark, settings.line_table))
-    return lambda feed: feed_from_folder(spark, settings.raw_dir, settings.files.get(feed, feed))
+        return line_table_delivery(read_line_table(spark, settings.line_table), settings.max_columns)
+    return lambda feed: feed_from_folder(spark, settings.raw_dir, settings.files.get(feed, feed), settings.max_columns)
 
 
 def _require_ingested(spark: SparkSession, settings: Settings, feeds: tuple[str, ...]) -> None:

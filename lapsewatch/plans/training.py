@@ -1,6 +1,7 @@
 """Jobs that train the churn model, put it into production and score with it."""
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,51 +10,71 @@ from pyspark.sql import functions as F
 from lapsewatch.models.classifier import ChurnModel
 from lapsewatch.models.explanation import top_reasons
 from lapsewatch.models.registry import ModelRegistry, Run, new_run_id
-from lapsewatch.models.validation import TrainingSet
+from lapsewatch.models.validation import TrainingSet, fit_final_model
 from lapsewatch.operators.auc import auc_of_rows
+from lapsewatch.operators.diagnostics import scorecard
 from lapsewatch.operators.folds import assign_folds
 from lapsewatch.operators.joins import skew_join
 from lapsewatch.operators.master import LABEL, attach_measures, has_label
-from lapsewatch.operators.scores import highest_scores
+from lapsewatch.operators.scores import count_classes, highest_scores
 from lapsewatch.plans.features import master_features, plan_master, read_measures
 from lapsewatch.session import concurrently
 from lapsewatch.settings import ModelSettings
-from lapsewatch.sources.storage import scratch_folder
+from lapsewatch.sources.storage import checkpoint, scratch_folder
 from lapsewatch.sources.tables import read_table, require_finished, small_frame, table_path, write_table
 
 log = logging.getLogger(__name__)
 
-# What the stand-alone jobs ask for unless they are given settings. Each tree level is a Spark job, so the
-# 1,000 trees of a production run take minutes even on a small table.
-QUICK_MODEL = ModelSettings(n_estimators=10)
-
 
 def read_training_set(spark: SparkSession, data_dir: str, settings: ModelSettings) -> TrainingSet:
     """Build the master table and deal its labelled rows into folds."""
-    return TrainingSet.of(plan_master(spark, data_dir), settings)
+    return TrainingSet.of(checkpoint(plan_master(spark, data_dir)), settings)
+
+
+def validate_and_save(
+    training: TrainingSet, registry: ModelRegistry, *keep: str, **params: float | str
+) -> tuple[Run, DataFrame]:
+    """Cross-validate while refitting, and save the model with its diagnostics under a new run id.
+
+    Return the run, not yet recorded, and the out-of-fold scores with the label and the ``keep`` columns.
+    """
+    run_id, label = new_run_id(), training.settings.label
+    refit = partial(training.refit, registry.model_path(run_id))
+    scored, model = concurrently(registry.spark, partial(training.out_of_fold, *keep, label), refit)
+    cards = {row.fold: row for row in scorecard(count_classes(scored, ["fold", "score"], label), ["fold"]).collect()}
+    aucs = [cards[fold].auc if fold in cards else None for fold in training.folds]
+    run = Run(run_id, training.settings, training.size, aucs, params)
+    log.info("Fold AUCs: %s; mean: %s.", aucs, run.mean_auc)
+    registry.save_diagnostics(run, cards, model)
+    return run, scored
 
 
 def train(master_path: str, registry: ModelRegistry, settings: ModelSettings) -> Run:
     """Cross-validate on the stored master table, refit on all labelled rows, and save, record and promote."""
     require_finished(registry.spark, master_path, made_by="features")
-    training = TrainingSet.of(registry.spark.read.parquet(master_path), settings)
-    run_id = new_run_id()
-    refit = partial(training.refit, registry.model_path(run_id))
-    fold_aucs, _ = concurrently(registry.spark, training.cross_validate, refit)
-    run = Run(run_id, settings, training.size, fold_aucs)
+    run, _ = validate_and_save(TrainingSet.of(registry.spark.read.parquet(master_path), settings), registry)
     registry.record(run)
-    registry.promote(run_id)
+    registry.promote(run.run_id)
     return run
 
 
-def save_final_model(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: ModelSettings
-) -> tuple[str, DataFrame]:
-    """Fit on all labelled rows and save. Return the model's path and the measures, stored for scoring."""
-    measures = write_table(read_measures(spark, data_dir), table_path(output_dir, "measures"))
-    training = TrainingSet.of(plan_master(spark, data_dir, measures), settings)
-    training.refit(f"{output_dir}/model")
-    return f"{output_dir}/model", measures
+def prepare_training(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[str, ModelRegistry]:
+    """Store the master table and a copy of the run history. Return the table's path and the registry."""
+    registry = ModelRegistry(spark, output_dir or scratch_folder(spark, "training"))
+    concurrently(
+        spark,
+        partial(master_features, spark, data_dir, registry.folder),
+        partial(registry.start_from, read_table(spark, data_dir, "run_records")),
+    )
+    return table_path(registry.folder, "master_features"), registry
+
+
+def save_final_model(spark: SparkSession, data_dir: str, path: str, settings: ModelSettings) -> DataFrame:
+    """Fit on all labelled rows and save the model at ``path``. Return the measures, stored for scoring."""
+    measures = checkpoint(read_measures(spark, data_dir))
+    master = checkpoint(plan_master(spark, data_dir, measures))
+    fit_final_model(master, settings).save(path, master.where(has_label(settings.label)))
+    return measures
 
 
 def member_inputs(spark: SparkSession, data_dir: str, measures: DataFrame, extra_columns: bool = False) -> DataFrame:
@@ -67,7 +88,7 @@ def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 5, seed: i
     return assign_folds(labels, folds, seed).drop("position")
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
+def out_of_fold_scores(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Score every labelled row with a model, median age included, that was fitted without the row's fold."""
     training = read_training_set(spark, data_dir, settings)
     scored = training.out_of_fold("msno", LABEL, "bd")
@@ -76,36 +97,41 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, settings: ModelSettin
 
 
 def train_churn_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = QUICK_MODEL
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Cross-validate the classifier, refit and save it, and return the record added to the run history."""
-    output_dir = output_dir or scratch_folder(spark, "training")
-    master_features(spark, data_dir, output_dir)
-    registry = ModelRegistry(spark, output_dir)
-    registry.start_from(read_table(spark, data_dir, "run_records"))
-    return train(table_path(output_dir, "master_features"), registry, settings).record(spark)
+    return train(*prepare_training(spark, data_dir, output_dir), settings).record(spark)
+
+
+def saved_run_diagnostics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """Train, then read back the AUC, precision, confusion matrix and importances that were stored with the run."""
+    master_path, registry = prepare_training(spark, data_dir, output_dir)
+    return registry.diagnostics(train(master_path, registry, settings).run_id)
 
 
 def batch_score(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = QUICK_MODEL
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Fit and save the model, then give every member a churn probability and a class from the saved copy."""
     output_dir = output_dir or scratch_folder(spark, "scoring")
-    model_path, measures = save_final_model(spark, data_dir, output_dir, settings)
-    scores = ChurnModel.load(spark, model_path).score(member_inputs(spark, data_dir, measures), "msno")
+    measures = save_final_model(spark, data_dir, f"{output_dir}/model", settings)
+    scores = ChurnModel.load(spark, f"{output_dir}/model").score(member_inputs(spark, data_dir, measures), "msno")
     return write_table(scores, table_path(output_dir, "scores"))
 
 
 def explain_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = QUICK_MODEL
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Give each high-risk member the three features that add most to their log-odds of churn."""
-    model_path, measures = save_final_model(spark, data_dir, output_dir or scratch_folder(spark, "scoring"), settings)
+    model_path = f"{output_dir or scratch_folder(spark, 'scoring')}/model"
+    measures = save_final_model(spark, data_dir, model_path, settings)
     return top_reasons(model_path, member_inputs(spark, data_dir, measures))
 
 
 def retrain_and_promote(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = QUICK_MODEL
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Train a challenger, and put it into production only if it beats the model that scored most recently.
 
@@ -115,19 +141,15 @@ def retrain_and_promote(
     past_scores = read_table(spark, data_dir, "past_scores").where(F.col("score").between(0.0, 1.0))
     champion = past_scores.agg(F.max(F.struct("scored_on", "run_id"))["run_id"]).first()[0]
 
-    training = read_training_set(spark, data_dir, settings)
-    run_id = new_run_id()
-    refit = partial(training.refit, registry.model_path(run_id))
-    scored, _ = concurrently(spark, partial(training.out_of_fold, "msno", LABEL), refit)
+    run, scored = validate_and_save(read_training_set(spark, data_dir, settings), registry, "msno")
     verdict = _compare(scored, past_scores.where(F.col("run_id") == champion))
     champion_auc, challenger_auc = verdict["champion_auc"], verdict["challenger_auc"]
     promoted = champion is None or (champion_auc is not None and challenger_auc > champion_auc)
 
-    decision = {"params": {"champion_run_id": champion}, "metrics": {**verdict, "promoted": int(promoted)}}
-    registry.record(Run(run_id, settings, training.size, training.fold_aucs(scored), **decision))
+    registry.record(replace(run, params={"champion_run_id": champion}, metrics={**verdict, "promoted": int(promoted)}))
     if promoted:
-        registry.promote(run_id)
-    log.info("Run %s %s.", run_id, "is now in production" if promoted else "was not promoted")
+        registry.promote(run.run_id)
+    log.info("Run %s %s.", run.run_id, "is now in production" if promoted else "was not promoted")
     return small_frame(
         spark,
         [(champion, *verdict.values(), promoted)],

@@ -3,15 +3,20 @@
 import math
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields, replace
 
 from lapsewatch.functions.csv_fields import TEXT_COLUMNS
+from lapsewatch.sources.delivery import MAX_COLUMNS
 from lapsewatch.sources.tables import FEEDS, table_path
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How the churn classifier is fitted and validated."""
+    """How the churn classifier is fitted and validated.
+
+    Each tree learns from a random ``row_fraction`` of the rows, and each split chooses among a random
+    ``feature_fraction`` of the features. A split must lower the variance of the residuals by ``min_split_gain``.
+    """
 
     n_estimators: int = 1000
     learning_rate: float = 0.05
@@ -19,15 +24,33 @@ class ModelSettings:
     max_depth: int = -1
     max_bins: int = 255
     min_leaf_rows: int = 20
+    row_fraction: float = 1.0
+    feature_fraction: float = 1.0
+    min_split_gain: float = 0.0
     random_state: int = 42
     folds: int = 5
     label: str = "is_churn"
     unused_columns: Sequence[str] = ("msno", "transaction_date", "membership_expire_date", "date")
 
     def __post_init__(self):
-        for name, lowest in (("n_estimators", 1), ("num_leaves", 2), ("max_bins", 2), ("folds", 2)):
-            if getattr(self, name) < lowest:
-                raise ValueError(f"{name} must be at least {lowest}, not {getattr(self, name)}.")
+        least = {"n_estimators": 1, "num_leaves": 2, "max_depth": -1, "max_bins": 2, "min_leaf_rows": 1, "folds": 2}
+        for name, lowest in least.items():
+            if not isinstance(value := getattr(self, name), int) or value < lowest:
+                raise ValueError(f"{name} must be at least {lowest} and whole, not {value!r}.")
+        for name in ("learning_rate", "row_fraction", "feature_fraction"):
+            if not isinstance(value := getattr(self, name), int | float) or not 0 < value <= 1:
+                raise ValueError(f"{name} must be above 0 and at most 1, not {value!r}.")
+        if not isinstance(self.min_split_gain, int | float) or not self.min_split_gain >= 0:
+            raise ValueError(f"min_split_gain must be at least 0, not {self.min_split_gain!r}.")
+        if isinstance(self.unused_columns, str):
+            raise ValueError("unused_columns must be a list of names.")
+
+    def changed(self, changes: Mapping[str, object]) -> "ModelSettings":
+        """These settings with some replaced. Unknown names and invalid values are errors."""
+        known = [setting.name for setting in fields(self)]
+        if unknown := sorted(set(changes) - set(known)):
+            raise ValueError(f"Unknown model settings {unknown}; the settings are {known}.")
+        return replace(self, **_with_tuples(changes))
 
     @property
     def tree_depth(self) -> int:
@@ -39,6 +62,15 @@ class ModelSettings:
         return min(depth, self.max_depth) if self.max_depth > 0 else depth
 
 
+# Training experiments by name, each with the model settings that it changes.
+EXPERIMENTS = {
+    "base": {},
+    "rows": {"row_fraction": 0.5},
+    "features": {"feature_fraction": 0.5},
+    "lean": {"min_split_gain": 0.01, "folds": 3, "unused_columns": [*ModelSettings.unused_columns, "bd", "gender"]},
+}
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything a run of ingest, features and training needs to know.
@@ -46,7 +78,7 @@ class Settings:
     The delivery is read from ``raw_dir``, where ``files`` gives a feed's file, folder or glob pattern; by
     default, the folder with the feed's name. If ``line_table`` is set, the delivery is read from there. With
     ``extra_columns``, ingest infers the type of columns beyond the declared ones, and those of the labels and
-    profiles become model features.
+    profiles become model features. Headers with more than ``max_columns`` different names are taken for data.
     """
 
     raw_dir: str = "data/raw"
@@ -59,7 +91,9 @@ class Settings:
     master_name: str = "master_features"
     strict: bool = False
     extra_columns: bool = False
+    max_columns: int = MAX_COLUMNS
     model: ModelSettings = ModelSettings()
+    experiments: Mapping[str, Mapping[str, object]] = field(default_factory=EXPERIMENTS.copy)
 
     def __post_init__(self):
         if unknown := sorted(set(self.files) - set(FEEDS)):
@@ -76,7 +110,7 @@ class Settings:
         """Read settings from a local file. What it leaves out keeps its default; unknown keys are errors."""
         with open(path, "rb") as file:
             values = tomllib.load(file)
-        model = ModelSettings(**_with_tuples(values.pop("model", {})))
+        model = ModelSettings().changed(values.pop("model", {}))
         return cls(**_with_tuples(values), model=model)
 
     @property
@@ -85,5 +119,5 @@ class Settings:
         return table_path(self.final_dir, self.master_name)
 
 
-def _with_tuples(values: dict) -> dict:
+def _with_tuples(values: Mapping) -> dict:
     return {key: tuple(value) if isinstance(value, list) else value for key, value in values.items()}

@@ -1,8 +1,10 @@
-"""Two ways to write Parquet batch by batch so that repeating a batch changes nothing."""
+"""Ways to write Parquet batch by batch so that repeating a batch changes nothing. Each assumes a single writer."""
 
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,32 @@ from pyspark.sql.types import LongType, StructField, StructType
 from lapsewatch.sources.storage import exists, list_names, write_text
 from lapsewatch.sources.tables import MissingTableError, small_frame, table_path, write_table
 
+# A change log is compacted once it has this many pieces, which bounds what a reader has to merge.
+MAX_PIECES = 16
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Marks batches from 0 on as finished, each with a note. A mark is an empty file, so none is half-written."""
+
+    spark: SparkSession
+    path: str
+
+    def count(self) -> int:
+        """How many batches are finished. It is found by doubling and bisecting, without listing the marks."""
+        beyond = 1
+        while self.note(beyond - 1) is not None:
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda number: self.note(number) is None)
+
+    def note(self, number: int) -> str | None:
+        """A batch's note, or None if it is not finished."""
+        return next(iter(list_names(self.spark, f"{self.path}/{number}")), None)
+
+    def finish(self, number: int, note: str) -> None:
+        """Mark a batch as finished. The note must be fit for a file name."""
+        write_text(self.spark, f"{self.path}/{number}/{note}", "")
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -32,6 +60,106 @@ class AppendTable:
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
+@dataclass(frozen=True)
+class DatedTable:
+    """A growing table of rows with a ``day``, of which readers want only some days.
+
+    Only the wanted months' folders are listed. Files are sorted by day, so their statistics skip the other days.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows. A repeated batch replaces its own."""
+        placed = rows.withColumns({"month": F.trunc("day", "month"), "batch": F.lit(batch_id)})
+        writer = placed.sortWithinPartitions("month", "batch", "day").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", ["month", "batch"], compression="zstd")
+
+    def read(self, schema: StructType, days: Collection[date], before: int | None = None) -> DataFrame:
+        """The rows of some days, from all batches or from those before the given one."""
+        months = {f"month={day.replace(day=1)}" for day in days}.intersection(list_names(self.spark, self.path))
+        if not months:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(StructType([*schema, StructField("batch", LongType())]))
+        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{month}" for month in sorted(months)))
+        earlier = rows if before is None else rows.where(F.col("batch") < before)
+        return earlier.where(f"day IN ({', '.join(f'DATE {str(day)!r}' for day in days)})").select(schema.names)
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table kept as pieces, one per batch, that ``merge`` can reduce to fewer rows of the same ``schema``.
+
+    A batch writes only its own piece. Every ``MAX_PIECES`` batches, one writes the merged whole instead, and the log
+    starts afresh from there. Pieces take turns in a ring of folders twice that long, so none is replaced while in use.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def add(self, rows: DataFrame, batch_id: int, complete: bool = False) -> bool:
+        """Store a batch's rows, which supersede all earlier ones if ``complete``. Say whether the batch was new."""
+        if self._journal.note(batch_id) is not None:
+            return False
+        live = range(batch_id, batch_id) if complete else self._live(batch_id)
+        if len(live) >= MAX_PIECES:
+            rows, live = self.merge(self.read(before=batch_id).unionByName(rows)), range(batch_id, batch_id)
+        write_table(rows, self._piece(batch_id))
+        self._journal.finish(batch_id, str(live.start))
+        return True
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The unmerged rows as all finished batches left them, or as those before the given one did."""
+        pieces = [self._piece(number) for number in self._live(self._journal.count() if before is None else before)]
+        if not pieces:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*pieces)
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/finished")
+
+    def _live(self, before: int) -> range:
+        return range(int(self._journal.note(before - 1)) if before else 0, before)
+
+    def _piece(self, number: int) -> str:
+        return f"{self.path}/piece-{number % (2 * MAX_PIECES)}"
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table with one row per value of ``keys``. Batches log their changes, and a reader takes each key's latest."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+
+    def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None, complete: bool = False) -> bool:
+        """Drop the keys of ``removed``, or all if ``complete``, then put ``rows`` in. Say whether the batch was new."""
+        changes = rows.withColumn("_version", F.lit(2 * batch_id + 1).cast("long"))
+        if removed is not None:
+            gone = removed.select(*self.keys, F.lit(2 * batch_id).cast("long").alias("_version")).distinct()
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        return self._log.add(changes, batch_id, complete)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current before the given batch."""
+        return self._latest(self._log.read(before)).drop("_version")
+
+    @property
+    def _log(self) -> ChangeLog:
+        return ChangeLog(self.spark, self.path, f"{self.schema}, _version long", self._latest)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        """Even versions are removals and odd ones rows, so that a batch's row outranks its removal of the same key."""
+        latest = F.max_by(F.struct(*changes.drop(*self.keys).columns), "_version").alias("_latest")
+        return changes.groupBy(*self.keys).agg(latest).select(*self.keys, "_latest.*").where("_version % 2 = 1")
+
+
 @dataclass(frozen=True)
 class Revision:
     """What a batch sees while it updates :class:`RevisedTables`: the old tables and a place for the new."""
@@ -62,32 +190,36 @@ class RevisedTables:
 
     Batches write to two folders in turn, so the tables being read are never those being replaced. A
     batch counts once its marker file exists; a run that stops before that leaves the old tables current.
-    One writer at a time is assumed.
     """
 
     spark: SparkSession
     folder: str
 
-    def applied(self) -> list[str]:
-        """The names of the finished batches, oldest first."""
-        return [unquote(name.partition("-")[2]) for name in list_names(self.spark, f"{self.folder}/applied")]
+    def revisions(self) -> int:
+        """How many batches have been applied."""
+        return self._journal.count()
 
     def apply(self, batch: str, update: Callable[[Revision], object]) -> bool:
         """Let ``update`` write every table anew, unless ``batch`` was applied before. Say whether it ran."""
-        applied = self.applied()
-        if batch in applied:
+        name = f"batch-{quote(batch, safe='')}"
+        attempts = f"{self.folder}/attempts/{name}"
+        if any(self._journal.note(int(number)) == name for number in list_names(self.spark, attempts)):
             return False
-        number = len(applied)
-        update(Revision(number, self._copy(number - 1) if applied else None, self._copy(number)))
-        write_text(self.spark, f"{self.folder}/applied/{number:010d}-{quote(batch, safe='')}", "")
+        number = self.revisions()
+        update(Revision(number, self._copy(number - 1) if number else None, self._copy(number)))
+        write_text(self.spark, f"{attempts}/{number}", "")
+        self._journal.finish(number, name)
         return True
 
     def read(self, name: str) -> DataFrame:
         """The current content of one of the tables."""
-        applied = self.applied()
-        if not applied:
+        if not (count := self.revisions()):
             raise MissingTableError(f"No batch has been applied to {self.folder} yet.")
-        return self.spark.read.parquet(table_path(self._copy(len(applied) - 1), name))
+        return self.spark.read.parquet(table_path(self._copy(count - 1), name))
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.folder}/applied")
 
     def _copy(self, number: int) -> str:
         return f"{self.folder}/copy-{number % 2}"

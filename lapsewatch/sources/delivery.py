@@ -55,7 +55,7 @@ class FeedFiles:
             self.lines.join(layouts, ["file", "block"])
             .withColumn("line_no", F.col("position") + F.col("shift"))
             .where((F.col("line_no") > F.col("header_no")) & (F.trim("line") != ""))
-            .select("file_name", "line_no", "line", "width", *per_file)
+            .select(*self.lines.columns, "file_name", "line_no", "width", *per_file)
         )
 
 
@@ -64,7 +64,7 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_TABLE_SCHEMA).parquet(path)
 
 
-def feed_from_line_table(line_table: DataFrame, feed: str) -> FeedFiles | None:
+def feed_from_line_table(line_table: DataFrame, feed: str, max_columns: int = MAX_COLUMNS) -> FeedFiles | None:
     """The files in the line table's folder ``feed``, or None if there are none."""
     lines = line_table.where(F.col("file_name").startswith(f"{feed}/")).select(
         F.col("file_name").alias("file"), F.lit(0).alias("block"), F.col("line_no").alias("position"), "line"
@@ -72,18 +72,16 @@ def feed_from_line_table(line_table: DataFrame, feed: str) -> FeedFiles | None:
     index = lines.groupBy("file", "block").agg(
         F.min("position").alias("header_no"), F.min_by("line", "position").alias("header")
     )
-    return _indexed(lines, index.withColumns({"file_name": F.col("file"), "shift": F.lit(0)}))
+    return _indexed(lines, index.withColumns({"file_name": F.col("file"), "shift": F.lit(0)}), max_columns)
 
 
-def feed_from_folder(spark: SparkSession, folder: str, pattern: str) -> FeedFiles | None:
+def feed_from_folder(
+    spark: SparkSession, folder: str, pattern: str, max_columns: int = MAX_COLUMNS
+) -> FeedFiles | None:
     """The files that ``pattern`` (a file, a folder or a glob) names in ``folder``, or None."""
     if not exists(spark, f"{folder}/{pattern}"):
         return None
-    # Line positions must be the same in every pass over the files. By default Spark cuts files by the
-    # number of live cores, which changes when executors come and go, so today's value is made to stay.
-    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
-        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
-    return feed_from_text(scan_text(spark.read, f"{folder}/{pattern}"), folder)
+    return feed_from_text(scan_text(_with_fixed_blocks(spark).read, f"{folder}/{pattern}"), folder, max_columns)
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -96,7 +94,7 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     )
 
 
-def feed_from_text(text: DataFrame, folder: str) -> FeedFiles | None:
+def feed_from_text(text: DataFrame, folder: str, max_columns: int = MAX_COLUMNS) -> FeedFiles | None:
     """Index the output of :func:`scan_text`. Files are named relative to ``folder``."""
     lines = text.withColumn("position", F.monotonically_increasing_id())
     blocks = lines.groupBy("file", "block").agg(
@@ -116,10 +114,23 @@ def feed_from_text(text: DataFrame, folder: str) -> FeedFiles | None:
         F.lit(1).alias("header_no"),
         F.first("first_line").over(in_file).alias("header"),
     )
-    return _indexed(lines, index)
+    return _indexed(lines, index, max_columns)
 
 
-def _indexed(lines: DataFrame, index: DataFrame) -> FeedFiles | None:
+def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
+    """A private copy of the session that cuts files into the same blocks in every pass, as line positions need.
+
+    Spark otherwise cuts by the number of live cores, and by settings that the caller is free to change meanwhile.
+    """
+    private = spark.newSession()
+    inherited = private.conf.getAll
+    for key, value in {_SPLIT_COUNT_SETTING: str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            private.conf.set(key, value)
+    return private
+
+
+def _indexed(lines: DataFrame, index: DataFrame, max_columns: int) -> FeedFiles | None:
     index = checkpoint(index.withColumn("names", header_names(F.col("header"))).drop("header"))
     # Each name carries its share of its row's size, so one small result also measures the index.
     row_bytes = 2 * F.octet_length("file") + _INDEX_BYTES_PER_FIELD * F.size("names")
@@ -133,12 +144,12 @@ def _indexed(lines: DataFrame, index: DataFrame) -> FeedFiles | None:
             F.count_if(F.col("place") == 0).alias("blocks"),
             F.sum(bytes_per_name).alias("bytes"),
         )
-        .take(MAX_COLUMNS + 1)
+        .take(max_columns + 1)
     )
     if not summary:
         return None
-    if len(summary) > MAX_COLUMNS:
-        raise SchemaError(f"The headers name more than {MAX_COLUMNS} columns. Do the files have headers?")
+    if len(summary) > max_columns:
+        raise SchemaError(f"The headers name more than {max_columns} columns. Do the files have headers?")
     columns = {row.name: row.files for row in sorted(summary, key=lambda row: row.first_seen)}
     index_bytes = sum(row.bytes + 4 * len(columns) * row.blocks for row in summary)
     return FeedFiles(lines, index, columns, int(index_bytes))

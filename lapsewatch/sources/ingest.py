@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,7 @@ def ingest(
         if infer_extra_columns and (extra := set(files.columns) - set(SCHEMAS[feed])):
             inferred = {row.column_name for row in records.inferred_types().collect() if row.data_type == "string"}
             records = FeedRecords(files, [*text_columns, *sorted(extra & inferred)])
+        records = held.enter_context(records.classified())
         path = table_path(f"{store_dir}/quarantine", feed)
         quarantine = write_table(records.rejected(), path)
         if strict and (rejected := quarantine.count()):
@@ -69,6 +71,7 @@ def ingest(
         log.info("Converted feed %s.", feed)
         return ConvertedFeed(table, quarantine)
 
-    screened = dict(zip(feeds, map_concurrently(spark, screen, feeds)))
-    delivered = [feed for feed in feeds if screened[feed]]
-    return dict(zip(delivered, map_concurrently(spark, convert, delivered)))
+    with ExitStack() as held:
+        screened = dict(zip(feeds, map_concurrently(spark, screen, feeds)))
+        delivered = [feed for feed in feeds if screened[feed]]
+        return dict(zip(delivered, map_concurrently(spark, convert, delivered)))

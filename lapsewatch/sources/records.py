@@ -1,9 +1,11 @@
 """From a feed's CSV lines to typed rows, rejected lines and inferred column types."""
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,18 @@ class FeedRecords:
     files: FeedFiles
     text_columns: Collection[str] = csv_fields.TEXT_COLUMNS
 
+    @contextmanager
+    def classified(self) -> Iterator["FeedRecords"]:
+        """These records with every line read and checked only once, for as many outputs as the block writes.
+
+        The checked lines wait on the executors' disks. Those of a lost executor are simply read and checked again.
+        """
+        lines = self._checked_lines().select(*self.files.lines.columns, "readable").persist(StorageLevel.DISK_ONLY)
+        try:
+            yield replace(self, files=replace(self.files, lines=lines))
+        finally:
+            lines.unpersist()
+
     def accepted(self, source_column: str | None = None) -> DataFrame:
         """One typed row per readable line, with its file's name in ``source_column`` if that is given."""
         names = [name for name in self.files.columns if name != source_column]
@@ -76,6 +90,8 @@ class FeedRecords:
         A pattern that comes from a column is compiled again whenever it changes, which is slow if the lines of
         different files are mixed. So the common patterns go into the plan as constants.
         """
+        if "readable" in self.files.lines.columns:
+            return self.files.data_lines(**per_file)
         line, pattern = F.col("line"), self._pattern()
         layout = F.array_position(F.lit(self._common_patterns), pattern)
         lines = self.files.data_lines(layout=layout, rare_pattern=F.when(layout == 0, pattern), **per_file)

@@ -45,6 +45,13 @@ SCHEMAS = {
         "total_secs": "double",
         "loaded_on": "date",
     },
+    "play_events": {
+        "msno": "string",
+        "started_at": "timestamp_ntz",
+        "song_id": "string",
+        "secs_played": "double",
+        "loaded_on": "date",
+    },
     "member_updates": {
         "update_id": "bigint",
         "msno": "string",

@@ -8,7 +8,7 @@ from lapsewatch.functions.cleaning import finite, real_date, total
 from lapsewatch.operators.joins import stack
 from lapsewatch.sources.batches import AppendTable, RevisedTables, Revision
 from lapsewatch.sources.storage import scratch_folder
-from lapsewatch.streaming.runtime import replay_table, start_revising
+from lapsewatch.streaming.runtime import FILES_PER_BATCH, start_revising, watch_table
 
 MAX_DELAY_DAYS = 7
 
@@ -45,10 +45,12 @@ def start_daily_activity(logs: DataFrame, folder: str, every: str | None = None)
     return start_revising(logs, folder, update, every)
 
 
-def stream_daily_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Publish daily listening totals from the log stream, setting aside rows more than a week late."""
     folder = output_dir or scratch_folder(spark, "daily-activity")
-    start_daily_activity(replay_table(spark, data_dir, "user_logs", folder), folder).awaitTermination()
+    start_daily_activity(watch_table(spark, data_dir, "user_logs", files_per_batch), folder).awaitTermination()
     return RevisedTables(spark, folder).read("daily_activity")
 
 

@@ -2,30 +2,31 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.operators.intervals import merge_intervals
-from lapsewatch.operators.listening import listening_dates
-from lapsewatch.operators.rollups import latest_day
-from lapsewatch.sources.batches import RevisedTables, Revision
+from lapsewatch.operators.listening import dated_logs
 from lapsewatch.sources.storage import scratch_folder
-from lapsewatch.streaming.runtime import replay_table, start_revising
+from lapsewatch.streaming.runtime import FILES_PER_BATCH, watch_table
+from lapsewatch.streaming.summaries import Summary
 
 SILENT_DAYS = 14
 
+_COLUMNS = "last_active_date date, alert_date date, returned_on date, silent_days int"
+
 
 def active_spans(intervals: DataFrame, silent_days: int = SILENT_DAYS) -> DataFrame:
     """Merge listening intervals unless a silence of ``silent_days`` lies between them."""
-    return merge_intervals(intervals, silent_days).select("msno", "start_date", "end_date")
+    return merge_intervals(intervals.distinct(), silent_days).select("msno", "start_date", "end_date")
 
 
-def silences(spans: DataFrame, silent_days: int = SILENT_DAYS) -> DataFrame:
-    """One alert per span that is followed by a long enough silence, whether or not that has ended."""
+def silences(intervals: DataFrame, today: Column, silent_days: int = SILENT_DAYS) -> DataFrame:
+    """One alert per active span that is followed by a long enough silence, whether or not that has ended."""
     returned_on = F.lead("start_date").over(Window.partitionBy("msno").orderBy("start_date"))
-    last_silent_day = F.coalesce(F.date_sub(returned_on, 1), latest_day(spans, "end_date"))
-    alerts = spans.select(
+    last_silent_day = F.coalesce(F.date_sub(returned_on, 1), today)
+    alerts = active_spans(intervals, silent_days).select(
         "msno",
         F.col("end_date").alias("last_active_date"),
         F.date_add("end_date", silent_days).alias("alert_date"),
@@ -43,17 +44,24 @@ def start_inactivity_alerts(
     A late row can only shorten a silence, so a short gap can never become an alert and is forgotten. The state
     is thus one span per subscriber plus one per alert, and no row is ever too late to correct it.
     """
+    days = dated_logs(logs).selectExpr("msno", "day AS start_date", "day AS end_date")
+    return _alerts(silent_days).start(days, folder, every)
 
-    def update(batch: DataFrame, revision: Revision) -> None:
-        days = listening_dates(batch).selectExpr("msno", "day AS start_date", "day AS end_date")
-        spans = revision.merge("active_spans", days, partial(active_spans, silent_days=silent_days))
-        revision.write("alerts", silences(spans, silent_days))
 
-    return start_revising(logs, folder, update, every)
+def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored alerts, open and closed."""
+    return _alerts().read(spark, folder)
 
 
-def stream_inactivity_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_inactivity_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Raise an alert whenever a listener has been silent for 14 days, and close it when they return."""
     folder = output_dir or scratch_folder(spark, "alerts")
-    start_inactivity_alerts(replay_table(spark, data_dir, "user_logs", folder), folder).awaitTermination()
-    return RevisedTables(spark, folder).read("alerts")
+    start_inactivity_alerts(watch_table(spark, data_dir, "user_logs", files_per_batch), folder).awaitTermination()
+    return read_alerts(spark, folder)
+
+
+def _alerts(silent_days: int = SILENT_DAYS) -> Summary:
+    steps = (partial(step, silent_days=silent_days) for step in (active_spans, silences))
+    return Summary("alerts", _COLUMNS, "end_date", *steps)

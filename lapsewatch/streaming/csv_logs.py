@@ -12,11 +12,11 @@ from lapsewatch.sources.batches import AppendTable
 from lapsewatch.sources.delivery import feed_from_text, scan_text
 from lapsewatch.sources.records import QUARANTINE_SCHEMA, FeedRecords
 from lapsewatch.sources.tables import declared_schema
-from lapsewatch.streaming.runtime import start
+from lapsewatch.streaming.runtime import FILES_PER_BATCH, file_reader, start
 
 
 def start_csv_ingest(
-    spark: SparkSession, landing_dir: str, folder: str, every: str | None = None, files_per_batch: int = 1000
+    spark: SparkSession, landing_dir: str, folder: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Ingest each file that lands whole in ``landing_dir`` exactly once, by the rules of batch ingest.
 
@@ -28,16 +28,15 @@ def start_csv_ingest(
         files = feed_from_text(text, landing_dir)
         if files is None:
             return
-        records = FeedRecords(files)
-        concurrently(
-            spark,
-            partial(logs.append, records.accepted("file_name"), batch_id),
-            partial(quarantine.append, records.rejected(), batch_id),
-            partial(file_names.append, files.file_names(), batch_id),
-        )
-
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return start(scan_text(reader, landing_dir), folder, ingest_batch, every)
+        with FeedRecords(files).classified() as records:
+            concurrently(
+                spark,
+                partial(logs.append, records.accepted("file_name"), batch_id),
+                partial(quarantine.append, records.rejected(), batch_id),
+                partial(file_names.append, files.file_names(), batch_id),
+            )
+
+    return start(scan_text(file_reader(spark, files_per_batch), landing_dir), folder, ingest_batch, every)
 
 
 def read_ingested_logs(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.functions.cleaning import finite
 from lapsewatch.operators.memberships import dated_payments
-from lapsewatch.sources.batches import AppendTable, RevisedTables, Revision
+from lapsewatch.sources.batches import AppendTable, UpsertTable
 from lapsewatch.sources.storage import scratch_folder
 from lapsewatch.sources.tables import declared_schema
 from lapsewatch.streaming.deduplication import first_deliveries
-from lapsewatch.streaming.runtime import replay_table, start, start_revising
+from lapsewatch.streaming.runtime import FILES_PER_BATCH, start, watch_table
 
 
 def start_unique_payments(payments: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -25,10 +25,12 @@ def read_unique_payments(spark: SparkSession, folder: str) -> DataFrame:
     return AppendTable(spark, f"{folder}/unique_payments").read(declared_schema("payments")).drop("loaded_on")
 
 
-def stream_unique_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_unique_payments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the payments and pass each on once, so that spend is not counted double."""
     folder = output_dir or scratch_folder(spark, "unique-payments")
-    start_unique_payments(replay_table(spark, data_dir, "payments", folder), folder).awaitTermination()
+    start_unique_payments(watch_table(spark, data_dir, "payments", files_per_batch), folder).awaitTermination()
     return read_unique_payments(spark, folder)
 
 
@@ -55,17 +57,30 @@ def subscription_state(payments: DataFrame) -> DataFrame:
 
 def start_subscription_state(payments: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Upsert the subscribers that each batch changes into the stored table ``subscriptions``."""
+    table = _subscription_table(payments.sparkSession, folder)
 
-    def upsert(batch: DataFrame, revision: Revision) -> None:
-        changed = revision.write("last_batch", batch)
-        unchanged = revision.read("subscriptions", like=changed).join(changed, "msno", "left_anti")
-        revision.write("subscriptions", unchanged.unionByName(changed))
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if not table.upsert(batch, batch_id):
+            # Spark saves an aggregation's state while the batch is computed, so a repeated batch must run too.
+            batch.write.format("noop").mode("overwrite").save()
 
-    return start_revising(subscription_state(payments), folder, upsert, every)
+    return start(subscription_state(payments), folder, upsert, every)
 
 
-def stream_subscription_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored state of every subscription."""
+    return _subscription_table(spark, folder).read()
+
+
+def stream_subscription_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Track each subscriber's current plan, expiry and cancellation from payments that arrive out of order."""
     folder = output_dir or scratch_folder(spark, "subscriptions")
-    start_subscription_state(replay_table(spark, data_dir, "payments", folder), folder).awaitTermination()
-    return RevisedTables(spark, folder).read("subscriptions")
+    start_subscription_state(watch_table(spark, data_dir, "payments", files_per_batch), folder).awaitTermination()
+    return read_subscriptions(spark, folder)
+
+
+def _subscription_table(spark: SparkSession, folder: str) -> UpsertTable:
+    state = "last_transaction_date date, expire_date date, plan_days double, status string, rows_seen long"
+    return UpsertTable(spark, f"{folder}/subscriptions", f"msno string, {state}", ["msno"])

@@ -1,45 +1,40 @@
 """Opening streams over folders of Parquet files, and running them."""
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lapsewatch.sources.batches import RevisedTables, Revision
-from lapsewatch.sources.storage import exists
-from lapsewatch.sources.tables import declared_schema, read_table, table_path
+from lapsewatch.sources.tables import declared_schema, table_path
 
-REPLAY_BATCHES = 3
+FILES_PER_BATCH = 1000
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files that land in ``folder``, under the declared schema of ``table``."""
-    reader = spark.readStream.schema(declared_schema(table)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return file_reader(spark, files_per_batch).schema(declared_schema(table)).parquet(folder)
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """A stored table as a stream of several batches, to build up a stream's state from history.
+def watch_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stored table as a stream, where it lies: first the files that it has, then any that are added.
 
-    A table of many files is streamed where it lies. One with too few files to make the batches is first
-    copied, in smaller files, into a landing folder below ``folder``.
+    Each file is read once, so a table must grow by new files and not by rewriting old ones.
     """
-    rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
-        landing = f"{folder}/landing"
-        path = table_path(landing, table)
-        if not exists(spark, f"{path}/_SUCCESS"):
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.parquet(path, mode="overwrite", compression="zstd")
-        rows = read_table(spark, landing, table)
-    return watch_folder(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
+    # Spark watches only folders and patterns. This pattern matches just the table, be that a folder or a single file.
+    pattern = table_path(data_dir, f"{{{table}}}")
+    reader = file_reader(spark, files_per_batch).schema(declared_schema(table))
+    return reader.option("basePath", data_dir).parquet(pattern)
+
+
+def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of new files. Left alone, Spark would skip one whose time stamp is a week behind the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def start(
@@ -61,15 +56,9 @@ def start(
 def start_revising(
     stream: DataFrame, folder: str, update: Callable[[DataFrame, Revision], object], every: str | None = None
 ) -> StreamingQuery:
-    """Like :func:`start`, for a stream whose every batch revises the tables in ``folder`` exactly once."""
+    """Like :func:`start`, for a stream without keyed state that revises the tables in ``folder`` once per batch."""
     store = RevisedTables(stream.sparkSession, folder)
-
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        if not store.apply(str(batch_id), lambda revision: update(batch, revision)):
-            # Spark saves an aggregation's state while the batch is computed, so a repeated batch must run too.
-            batch.write.format("noop").mode("overwrite").save()
-
-    return start(stream, folder, handle_batch, every)
+    return start(stream, folder, lambda batch, number: store.apply(str(number), partial(update, batch)), every)
 
 
 @contextmanager

@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from lapsewatch.models.classifier import ChurnModel
 from lapsewatch.operators.joins import lookup_join
 from lapsewatch.operators.master import PROFILE, attach_measures
-from lapsewatch.plans.training import QUICK_MODEL, save_final_model
+from lapsewatch.plans.features import read_measures
+from lapsewatch.plans.training import save_final_model
 from lapsewatch.settings import ModelSettings
 from lapsewatch.sources.batches import AppendTable
 from lapsewatch.sources.storage import checkpoint, scratch_folder
 from lapsewatch.streaming.deduplication import first_deliveries
-from lapsewatch.streaming.runtime import replay_table, start
+from lapsewatch.streaming.runtime import FILES_PER_BATCH, start, watch_table
 
 
 def start_rescoring(
@@ -38,11 +39,24 @@ def read_rescored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_score_subscribers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = QUICK_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+    files_per_batch: int = FILES_PER_BATCH,
+    updates_dir: str | None = None,
 ) -> DataFrame:
-    """Fit and save the model, then rescore a subscriber whenever a change of their profile arrives."""
+    """Fit and save the model, then rescore a subscriber whenever a change of their profile arrives.
+
+    A run that resumes in ``output_dir`` keeps the model that is there, so all stored scores come from one model. The
+    table of changes may lie apart from the others, in ``updates_dir``.
+    """
     folder = output_dir or scratch_folder(spark, "rescoring")
-    model_path, measures = save_final_model(spark, data_dir, folder, settings)
-    updates = replay_table(spark, data_dir, "member_updates", folder)
+    model_path = f"{folder}/model"
+    if ChurnModel.is_saved(spark, model_path):
+        measures = checkpoint(read_measures(spark, data_dir))
+    else:
+        measures = save_final_model(spark, data_dir, model_path, settings)
+    updates = watch_table(spark, updates_dir or data_dir, "member_updates", files_per_batch)
     start_rescoring(updates, model_path, measures, folder).awaitTermination()
     return read_rescored(spark, folder)

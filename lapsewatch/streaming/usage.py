@@ -3,28 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lapsewatch.operators.master import USAGE_MEASURES
 from lapsewatch.operators.rollups import merge_usage_parts, usage_measures, usage_parts
-from lapsewatch.sources.batches import RevisedTables, Revision
 from lapsewatch.sources.storage import scratch_folder
-from lapsewatch.streaming.runtime import replay_table, start_revising
+from lapsewatch.streaming.runtime import FILES_PER_BATCH, watch_table
+from lapsewatch.streaming.summaries import Summary
+
+_COLUMNS = ", ".join(f"{name} {'double' if 'secs' in name else 'long'}" for name in USAGE_MEASURES)
+_FEATURES = Summary("usage_features", _COLUMNS, "day", merge_usage_parts, usage_measures)
 
 
 def start_usage_features(logs: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the stored table ``usage_features`` equal to the usage rollup of all rows so far.
 
     The trend cutoff belongs to the whole stream and changes the measures of subscribers who sent nothing, so
-    keyed state would not do. The state is a table of merged parts, from which the measures are derived anew.
+    keyed state would not do.
     """
+    return _FEATURES.start(usage_parts(logs), folder, every)
 
-    def update(batch: DataFrame, revision: Revision) -> None:
-        parts = revision.merge("usage_parts", usage_parts(batch), merge_usage_parts)
-        revision.write("usage_features", usage_measures(parts))
 
-    return start_revising(logs, folder, update, every)
+def read_usage_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored measures of every subscriber."""
+    return _FEATURES.read(spark, folder)
 
 
-def stream_usage_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_usage_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the logs and keep every subscriber's listening and trend measures current."""
     folder = output_dir or scratch_folder(spark, "usage-features")
-    start_usage_features(replay_table(spark, data_dir, "user_logs", folder), folder).awaitTermination()
-    return RevisedTables(spark, folder).read("usage_features")
+    start_usage_features(watch_table(spark, data_dir, "user_logs", files_per_batch), folder).awaitTermination()
+    return read_usage_features(spark, folder)

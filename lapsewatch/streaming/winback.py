@@ -1,5 +1,7 @@
 """Matching cancellations with the listening that follows them, across two streams."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,9 +10,10 @@ from lapsewatch.functions.cleaning import finite, total
 from lapsewatch.operators.joins import stack
 from lapsewatch.operators.listening import dated_logs
 from lapsewatch.operators.memberships import dated_payments
-from lapsewatch.sources.batches import AppendTable
-from lapsewatch.sources.storage import scratch_folder
-from lapsewatch.streaming.runtime import replay_table, start
+from lapsewatch.session import concurrently
+from lapsewatch.sources.batches import AppendTable, DatedTable
+from lapsewatch.sources.storage import checkpoint, scratch_folder
+from lapsewatch.streaming.runtime import FILES_PER_BATCH, start, watch_table
 
 FOLLOW_UP_DAYS = 7
 
@@ -25,10 +28,11 @@ def start_listening_after_cancel(
     Either side may come first, by any margin, so a stream-stream join would hold every raw log row in its state
     for ever, and a shared account's in one task. Here each batch is reduced to subscriber-days and stored, and
     only the new combinations are joined: new listening with all cancellations, and earlier listening with new
-    cancellations. Stored days further than a week from the batch's dates are not read.
+    cancellations. Of each history, only the days that can match one of the batch's days are read.
     """
     spark = logs.sparkSession
-    history, matches = AppendTable(spark, f"{folder}/events"), AppendTable(spark, f"{folder}/matches")
+    cancellations, listening = (DatedTable(spark, f"{folder}/{name}") for name in ("cancellations", "listening"))
+    matches = AppendTable(spark, f"{folder}/matches")
     cancelled = dated_payments(payments).where(F.col("is_cancel") == 1)
     events = stack(
         [
@@ -40,15 +44,17 @@ def start_listening_after_cancel(
     )
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
-        days = batch.groupBy("is_cancellation", "day", "msno").agg(total("secs").alias("secs"))
-        new = history.append(days.sortWithinPartitions("is_cancellation", "day"), batch_id)
-        first, last = (F.lit(day).cast("date") for day in new.agg(F.min("day"), F.max("day")).first())
-        nearby = F.col("day").between(first - FOLLOW_UP_DAYS, last + FOLLOW_UP_DAYS)
-        old = history.read(new.schema, before=batch_id).where(nearby)
-        old_cancellations = _cancellations(old).distinct()
-        new_cancellations = _cancellations(new).join(old_cancellations, ["msno", "cancel_date"], "left_anti")
-        found = [_match(stack([old_cancellations, new_cancellations]), new), _match(new_cancellations, old)]
-        matches.append(stack(found), batch_id)
+        new = checkpoint(batch.groupBy("is_cancellation", "day", "msno").agg(total("secs").alias("secs")))
+        ended, heard = new.where("is_cancellation").select("msno", "day"), new.where("NOT is_cancellation")
+        dates = new.select("is_cancellation", "day").distinct().collect()
+        ended_on, heard_on = ({row.day for row in dates if row.is_cancellation == kind} for kind in (True, False))
+
+        ended_before = cancellations.read(ended.schema, ended_on | _week_around(heard_on, -1), batch_id).distinct()
+        heard_before = listening.read(heard.schema, _week_around(ended_on, 1), batch_id)
+        newly_ended = ended.join(ended_before, ended.columns, "left_anti")
+        found = stack([_match(stack([ended_before, newly_ended]), heard), _match(newly_ended, heard_before)])
+        matches.append(found, batch_id)
+        concurrently(spark, lambda: cancellations.append(ended, batch_id), lambda: listening.append(heard, batch_id))
 
     return start(events, folder, match_batch, every)
 
@@ -67,21 +73,24 @@ def read_listening_after_cancel(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_listening_after_cancel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_listening_after_cancel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Find subscribers who cancelled but listened in the following week, for win-back offers."""
     folder = output_dir or scratch_folder(spark, "winback")
-    payments, logs = (replay_table(spark, data_dir, table, folder) for table in ("payments", "user_logs"))
+    payments, logs = (watch_table(spark, data_dir, table, files_per_batch) for table in ("payments", "user_logs"))
     start_listening_after_cancel(payments, logs, folder).awaitTermination()
     return read_listening_after_cancel(spark, folder)
 
 
-def _cancellations(events: DataFrame) -> DataFrame:
-    return events.where("is_cancellation").select("msno", F.col("day").alias("cancel_date"))
+def _week_around(days: set[date], direction: int) -> set[date]:
+    """The days in the week after (1) or before (-1) any of these."""
+    numbers = {day.toordinal() + direction * step for day in days for step in range(1, FOLLOW_UP_DAYS + 1)}
+    return {date.fromordinal(number) for number in numbers if number <= date.max.toordinal()}
 
 
-def _match(cancellations: DataFrame, events: DataFrame) -> DataFrame:
+def _match(cancellations: DataFrame, listening: DataFrame) -> DataFrame:
     """Listing a cancellation's seven days turns the range condition into an equi-join."""
     week = F.array(*(F.date_add("cancel_date", later) for later in range(1, FOLLOW_UP_DAYS + 1)))
-    wanted = cancellations.withColumn("day", F.explode(week))
-    found = wanted.join(events.where(~F.col("is_cancellation")), ["msno", "day"])
-    return found.select("msno", "cancel_date", "day", "secs")
+    wanted = cancellations.withColumnRenamed("day", "cancel_date").withColumn("day", F.explode(week))
+    return wanted.join(listening, ["msno", "day"]).select("msno", "cancel_date", "day", "secs")

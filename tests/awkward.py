@@ -109,6 +109,17 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             "logged_at": datetime(2024, 1, rng.randint(1, 2)),
         }
 
+    def play():
+        pause = timedelta(minutes=30 * rng.randrange(160), seconds=rng.choice([-1, 0, 0, 1, 900]))
+        started_at = datetime(2024, 2, 28, 12) + pause
+        return {
+            "msno": rng.choice([SHARED_ACCOUNT, *IDS[:4], subscriber()]),
+            "started_at": None if rng.random() < 0.05 else started_at,
+            "song_id": rng.choice([None, "", "s1", "S1", "s2"]),
+            "secs_played": number(30, 200.5),
+            "loaded_on": arrival(started_at.date()),
+        }
+
     def with_repeats(rows):
         again = rng.choices(rows, k=len(rows) // 8)
         return rows + [{**row, "loaded_on": arrival(row["loaded_on"])} if "loaded_on" in row else row for row in again]
@@ -122,5 +133,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "member_updates": with_repeats([update(update_id) for update_id in range(60)]),
         "past_scores": with_repeats([score() for _ in range(400)]),
         "run_records": with_repeats([record() for _ in range(400)]),
+        "play_events": with_repeats([play() for _ in range(700)]),
         "csv_lines": line_rows(CSV_FILES),
     }

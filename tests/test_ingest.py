@@ -115,10 +115,20 @@ def test_further_text_columns_can_be_named(spark, tmp_path):
     assert_same_rows(FeedRecords(files, ["msno", "device"]).accepted(), [("a", "phone")])
 
 
-def test_files_without_headers_are_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(delivery, "MAX_COLUMNS", 3)
+def test_files_without_headers_are_refused(spark, tmp_path):
     with pytest.raises(SchemaError, match="Do the files have headers"):
-        folder_delivery(spark, tmp_path, {"train/a.csv": ["a,1"], "train/b.csv": ["b,0"]})("train")
+        folder_delivery(spark, tmp_path, {"train/a.csv": ["a,1"], "train/b.csv": ["b,0"]})("train", max_columns=3)
+
+
+def test_classified_lines_are_not_read_or_checked_again(spark, tmp_path):
+    settings = spark.conf.getAll
+    files = folder_delivery(spark, tmp_path, {"train/a.csv": ["msno,is_churn", "a,1", "b,x"]})("train")
+    with FeedRecords(files).classified() as records:
+        assert [row.line for row in records.rejected().collect()] == ["b,x"]
+        write_files(tmp_path, {"train/a.csv": ["msno,is_churn", "c,x", "d,0"]})
+        assert_same_rows(records.accepted(), [("a", 1)])
+    assert not records.files.lines.storageLevel.useDisk
+    assert spark.conf.getAll == settings and "spark.sql.files.minPartitionNum" not in settings
 
 
 def test_validation_names_absent_and_mistyped_columns(spark, tmp_path):

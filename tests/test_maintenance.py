@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lapsewatch.plans import maintenance
 from lapsewatch.plans.features import point_in_time_features
-from lapsewatch.sources.batches import AppendTable, RevisedTables
-from lapsewatch.sources.tables import FEEDS, MissingTableError, read_tables
+from lapsewatch.sources import batches
+from lapsewatch.sources.batches import AppendTable, DatedTable, Journal, RevisedTables, UpsertTable
+from lapsewatch.sources.tables import FEEDS, MissingTableError, read_tables, small_frame
 from lapsewatch.statements import load_statement
 from lapsewatch.streaming.activity import stream_daily_activity
 from tests.support import assert_matches_sql, assert_same_rows, input_frame, named, write_tables
@@ -23,6 +24,34 @@ def test_a_repeated_batch_replaces_only_its_own_rows(spark, tmp_path):
     assert_same_rows(table.read("id bigint", before=1), [(0,), (1,)])
 
 
+def test_a_journal_counts_its_marks(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for number in range(18):
+        assert journal.count() == number
+        journal.finish(number, "done")
+
+
+def test_upserts_and_removals_survive_compaction_and_the_reuse_of_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_PIECES", 2)
+    table, expected = UpsertTable(spark, str(tmp_path), "id long, value long", ["id"]), {}
+    for number, (put, removed) in enumerate([(9, 9), (1, 5), (2, 1), (1, 5), (2, 2), (3, 2), (4, 5)]):
+        expected = {**{key: value for key, value in expected.items() if key != removed}, put: number}
+        change = small_frame(spark, [(put, number)], table.schema), number, spark.range(removed, removed + 1)
+        assert table.upsert(*change) and not table.upsert(*change)
+        assert_same_rows(table.read(), expected.items())
+    assert len(list(tmp_path.glob("piece-*"))) == 4
+
+
+def test_a_dated_table_reads_only_the_months_and_days_asked_for(spark, tmp_path):
+    table, rows = DatedTable(spark, str(tmp_path)), spark.range(90).selectExpr("date '2024-01-01' + int(id) AS day")
+    for batch_id in (0, 1, 1):
+        table.append(rows, batch_id)
+    days = [date(2024, 1, 2), date(2024, 3, 4)]
+    assert_same_rows(table.read(rows.schema, days), [(day,) for day in days * 2])
+    assert_same_rows(table.read(rows.schema, days, before=1), [(day,) for day in days])
+    assert not any("2024-02" in path for path in table.read(rows.schema, days).inputFiles())
+
+
 def test_a_batch_that_stops_halfway_leaves_the_old_tables_current(spark, tmp_path):
     store = RevisedTables(spark, str(tmp_path))
 
@@ -53,6 +82,19 @@ def test_the_refreshed_master_does_not_depend_on_the_order_of_batches(spark, awk
     assert store.read("usage_parts").groupBy("msno").count().agg(F.max("count")).first()[0] <= 18
 
 
+def test_refreshing_again_adds_new_arrivals_once_whatever_the_cuts(spark, tmp_path):
+    def total_after(arrivals, cuts):
+        payments = named("msno actual_amount_paid loaded_on", *(("a", 100, day) for day in arrivals))
+        data_dir = write_tables(tmp_path / "data", train=named("msno is_churn", ("a", 0)), payments=payments)
+        return maintenance.refresh_master_incrementally(spark, data_dir, str(tmp_path), cuts).first().total_payment
+
+    april, may, cuts = date(2024, 4, 10), date(2024, 5, 10), [date(2024, 4, 1)]
+    assert total_after([april], cuts) == 100
+    assert total_after([april, may], cuts) == 200
+    assert total_after([april, may], [*cuts, date(2024, 5, 1)]) == 200
+    assert total_after([april, may, may, None], [date(2024, 6, 1)]) == 400
+
+
 def test_late_log_rows_join_their_day_and_leave_other_files_alone(spark, tmp_path):
     january = input_frame(spark, "user_logs", named("msno date", ("a", 20240130), ("a", 20240131), ("a", 0)))
     february = input_frame(spark, "user_logs", named("msno date", ("b", 20240131), ("b", 20240131), ("b", None)))

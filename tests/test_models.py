@@ -14,14 +14,15 @@ from lapsewatch.models.classifier import ChurnModel, churn_estimator
 from lapsewatch.models.explanation import contributions, top_reasons
 from lapsewatch.models.features import FeatureEncoder
 from lapsewatch.models.segments import STYLE_INPUTS, ListenerSegments
-from lapsewatch.models.validation import TrainingSet, mean_auc
+from lapsewatch.models.validation import TrainingSet, fit_final_model, mean_auc
 from lapsewatch.plans.experiments import logistic_baseline
+from lapsewatch.plans.features import encode_categories
 from lapsewatch.plans.listening import listener_segments
 from lapsewatch.plans.training import read_training_set
 from lapsewatch.settings import ModelSettings
 from lapsewatch.sources.tables import SchemaError, small_frame
 from lapsewatch.statements import load_statement
-from tests.support import assert_same_rows, pairwise_auc, run_sql
+from tests.support import assert_same_rows, pairwise_auc, run_sql, write_tables
 
 FEW_TREES = ModelSettings(n_estimators=3)
 
@@ -119,7 +120,12 @@ def test_contributions_add_up_to_the_log_odds_and_give_the_reasons(model, model_
         if score > 0.5 and credits[msno][feature] > 0
     ]
     assert expected
-    assert_same_rows(top_reasons(model_path, rows.union(rows)).drop("feature_value"), expected)
+    reasons = top_reasons(model_path, rows.union(rows)).collect()
+    assert_same_rows([(*row[:4], row.contribution) for row in reasons], expected)
+    derived = {row.msno: row for row in model.deriver.transform(rows).collect()}
+    for reason in reasons:
+        value = derived[reason.msno][reason.feature]
+        assert reason.feature_value is None if value is None else type(value)(reason.feature_value) == value
 
 
 def test_categories_are_unordered(spark):
@@ -128,11 +134,38 @@ def test_categories_are_unordered(spark):
     assert pairwise_auc((row.score, row.is_churn) for row in stump.score(rows, "is_churn").collect()) == 1
 
 
-def test_rare_levels_share_a_code_when_there_are_too_many(spark):
-    rows = spark.range(500).selectExpr("if(id < 90, concat('common ', id % 3), string(id)) AS city")
-    encoder = FeatureEncoder(max_codes=4).fit(rows)
-    assert encoder.levels == {"city": ["common 0", "common 1", "common 2"]}
-    assert Counter(row.features[0] for row in encoder.transform(rows).collect()) == {0: 30, 1: 30, 2: 30, 3: 410}
+def test_the_model_and_the_dictionary_give_300_cities_the_same_300_codes(spark, tmp_path):
+    labels = [{"msno": f"u{n}", "is_churn": n % 300 % 7 % 2} for n in range(600)]
+    members = [{"msno": f"u{n}", "city": str(n % 300)} for n in range(600)]
+    data_dir = write_tables(tmp_path, train=labels, members=members)
+    training = read_training_set(spark, data_dir, ModelSettings(n_estimators=1, num_leaves=2))
+    model, dictionary = training.fit(), encode_categories(spark, data_dir)
+    codes = [(name, level, code) for name, levels in model.encoder.levels.items() for code, level in enumerate(levels)]
+    assert len(model.encoder.levels["city"]) == 300
+    assert_same_rows(dictionary.select("feature", "level", "code"), codes)
+    assert pairwise_auc((row.score, row.is_churn) for row in model.score(training.rows, "is_churn").collect()) == 1
+
+
+def test_every_row_may_have_its_own_level_but_an_identifier_is_refused_by_name(spark, monkeypatch):
+    rows = spark.range(3).selectExpr("id % 2 AS is_churn", "nullif(string(id), '2') AS device", "'1' AS city")
+    assert ChurnModel.fit(rows, FEW_TREES).encoder.levels == {"device": ["0", "1", "unknown"], "city": ["1"]}
+    monkeypatch.setattr("lapsewatch.models.features.MAX_LEVELS", 2)
+    with pytest.raises(ValueError, match=r"\['device'\] have more than 2 levels"):
+        FeatureEncoder().fit(rows)
+
+
+def test_a_single_fit_needs_no_folds_and_gives_the_refitted_model(model, training):
+    single = fit_final_model(training.rows.drop("fold"), FEW_TREES)
+    assert_same_rows(single.score(training.rows, "msno"), model.score(training.rows, "msno"))
+
+
+def test_the_training_layout_ignores_the_size_of_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr("lapsewatch.models.validation.ROWS_PER_TASK", 50)
+    master, layouts = spark.range(1000).selectExpr("string(id % 700) AS msno", "id % 2 AS is_churn"), []
+    for cores in (2, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        layouts.append(TrainingSet.of(master.repartition(cores), FEW_TREES).rows.select("*", F.spark_partition_id()))
+    assert layouts[0].collect() == layouts[1].collect() and layouts[0].rdd.getNumPartitions() == 20
 
 
 def test_cross_validation_copes_with_fewer_rows_than_folds(spark):

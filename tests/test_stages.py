@@ -8,11 +8,13 @@ import pytest
 from lapsewatch.cli import main
 from lapsewatch.jobs import JOBS
 from lapsewatch.models.registry import ModelRegistry
-from lapsewatch.plans.stages import churn_end_to_end, run_stages
+from lapsewatch.plans.features import read_measures
+from lapsewatch.plans.stages import churn_end_to_end, run_stages, score_new_delivery
+from lapsewatch.plans.training import member_inputs
 from lapsewatch.settings import ModelSettings, Settings
 from lapsewatch.sources.tables import MissingTableError
 from lapsewatch.statements import load_statement
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_files
+from tests.support import assert_matches_sql, assert_same_rows, pairwise_auc, run_sql, write_files
 
 # A made-up delivery in which exactly the odd-numbered subscribers cancel and churn.
 DELIVERY = {
@@ -34,6 +36,39 @@ def test_the_command_line_goes_from_files_to_scores(spark, tmp_path, capsys):
     main(["run", "--settings", f"{tmp_path}/settings.toml", "--step", "score"])
     scores = spark.read.parquet(f"{tmp_path}/final/scores.parquet").select("msno", "prediction")
     assert_same_rows(scores, [(f"u{n}", n % 2) for n in range(22)])
+    main(["report", "--settings", f"{tmp_path}/settings.toml"])
+    assert "true_positives" in capsys.readouterr().out
+
+    # A made-up second delivery, from another city and without labels.
+    newcomers = {"members/a.csv": ["msno,city", "new,2"], "payments/a.csv": ["msno,is_cancel", "new,1"]}
+    settings = Settings.under(str(tmp_path), raw_dir=write_files(tmp_path / "next", newcomers))
+    with pytest.raises(MissingTableError, match="no files for the feeds .'user_logs'."):
+        run_stages(spark, settings, "score-delivery")
+    write_files(tmp_path / "next", {"user_logs/a.csv": ["msno"]})
+    for _ in range(2):
+        run_stages(spark, settings, "score-delivery")
+    stored = spark.read.parquet(f"{tmp_path}/final/delivery_scores.parquet").drop("score")
+    assert_same_rows(stored, [("new", 28, -1, 0, 1, 1, ModelRegistry(spark, settings.model_dir).production_run())])
+    assert spark.read.parquet(f"{tmp_path}/processed/members.parquet").count() == 22
+
+
+def test_a_new_delivery_is_scored_from_its_own_activity(spark, sample_dir, tmp_path):
+    scores = score_new_delivery(spark, sample_dir, settings=ModelSettings(n_estimators=10))
+    settings = Settings.under(str(tmp_path), line_table=f"{sample_dir}/csv_lines.parquet")
+    with pytest.raises(FileNotFoundError, match="No model"):
+        run_stages(spark, settings, "score-delivery")
+
+    run_stages(spark, settings, "ingest")
+    inputs = member_inputs(spark, settings.processed_dir, read_measures(spark, settings.processed_dir))
+    columns = ["msno", "days_since_last_transaction", "active_days"]
+    assert_same_rows(scores.select(columns), inputs.select(columns))
+    labelled = scores.join(spark.read.parquet(f"{settings.processed_dir}/train.parquet"), "msno")
+    assert 0.72 < pairwise_auc(labelled.select("score", "is_churn").collect()) < 0.98
+
+
+def test_a_model_trained_on_the_delivery_ranks_churners_first(spark, large_dir):
+    mean = churn_end_to_end(spark, large_dir, settings=ModelSettings(n_estimators=2)).where("item = 'mean'").first()
+    assert mean.row_count > 1000 and 0.72 < mean.auc < 0.98
 
 
 def test_extra_profile_columns_are_typed_and_become_features_on_request(spark, tmp_path):

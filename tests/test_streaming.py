@@ -1,39 +1,48 @@
 """Streams end in the right tables although rows arrive in random order and runs stop in mid-batch."""
 
+import os
 import random
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lapsewatch.jobs import JOBS
+from lapsewatch.models.classifier import ChurnModel
+from lapsewatch.operators.master import attach_measures
+from lapsewatch.plans.features import read_measures
+from lapsewatch.settings import ModelSettings
 from lapsewatch.sources import batches
-from lapsewatch.sources.batches import RevisedTables
+from lapsewatch.sources.tables import read_table
 from lapsewatch.statements import load_statement
-from lapsewatch.streaming import activity, alerts, csv_logs, payments, usage, winback
-from lapsewatch.streaming.runtime import replay_table, start, watch_folder
+from lapsewatch.streaming import activity, alerts, csv_logs, scoring, sessions
+from lapsewatch.streaming.runtime import start, watch_folder, watch_table
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, named, write_files, write_rows
 
-
-def revised(name):
-    return lambda spark, folder: RevisedTables(spark, folder).read(name)
-
-
+# Each stream's input tables, and whether it marks its batches as finished.
 STREAMS = {
-    "stream_usage_features": (usage.start_usage_features, ["user_logs"], revised("usage_features")),
-    "stream_inactivity_alerts": (alerts.start_inactivity_alerts, ["user_logs"], revised("alerts")),
-    "stream_daily_activity": (activity.start_daily_activity, ["user_logs"], revised("daily_activity")),
-    "stream_subscription_state": (payments.start_subscription_state, ["payments"], revised("subscriptions")),
-    "stream_unique_payments": (payments.start_unique_payments, ["payments"], payments.read_unique_payments),
-    "stream_listening_after_cancel": (
-        winback.start_listening_after_cancel,
-        ["payments", "user_logs"],
-        winback.read_listening_after_cancel,
-    ),
+    "stream_usage_features": (["user_logs"], True),
+    "stream_inactivity_alerts": (["user_logs"], True),
+    "stream_daily_activity": (["user_logs"], True),
+    "stream_subscription_state": (["payments"], True),
+    "stream_listening_sessions": (["play_events"], True),
+    "stream_unique_payments": (["payments"], False),
+    "stream_listening_after_cancel": (["payments", "user_logs"], False),
 }
 
 
+def deliver_third(data_dir, tables, number):
+    """Add a third of the awkward rows to each table, as a file that is older than those before it."""
+    for table in tables:
+        rows, path = awkward_tables()[table], data_dir / f"{table}.parquet" / f"{number}.parquet"
+        random.Random(1).shuffle(rows)
+        write_rows(path, table, rows[number::3])
+        os.utime(path, (0, 1e9 - 1e7 * number))
+
+
 @contextmanager
 def stopping_after(function_name):
     """Make the run inside the block stop right after its first call of one of the storing functions."""
@@ -49,31 +58,73 @@ def stopping_after(function_name):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_resuming_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, name):
-    start_stream, tables, read_result = STREAMS[name]
-    folder, rows = str(tmp_path / "state"), awkward_tables()
-    for table in tables:
-        random.Random(1).shuffle(rows[table])
-
-    def deliver(number):
-        for table in tables:
-            write_rows(tmp_path / table / f"{number}.parquet", table, rows[table][number::3])
+def test_resuming_loses_and_doubles_nothing_while_the_input_grows(spark, tmp_path, name):
+    tables, marks_batches = STREAMS[name]
 
     def run():
-        streams = [watch_folder(spark, str(tmp_path / table), table, files_per_batch=1) for table in tables]
-        start_stream(*streams, folder).awaitTermination()
+        result = JOBS[name](spark, str(tmp_path), str(tmp_path / "state"))
+        assert_matches_sql(result, load_statement(name), str(tmp_path))
+
+    for number, stop in enumerate([None, "write_table", marks_batches and "write_text"]):
+        deliver_third(tmp_path, tables, number)
+        if stop:
+            with stopping_after(stop):
+                run()
+        run()
 
-    deliver(0)
-    run()
-    deliver(1)
-    with stopping_after("write_table"):
+
+def test_rescoring_resumes_with_its_model_while_the_input_grows(spark, awkward_dir, tmp_path):
+    folder, settings = str(tmp_path / "state"), ModelSettings(n_estimators=1, num_leaves=4, min_leaf_rows=2)
+
+    def run():
+        streamed = scoring.stream_score_subscribers(spark, awkward_dir, folder, settings, updates_dir=str(tmp_path))
+        updates = read_table(spark, str(tmp_path), "member_updates").where("msno IS NOT NULL AND NOT is_deleted")
+        inputs = attach_measures(updates.distinct(), read_measures(spark, awkward_dir))
+        assert_same_rows(streamed, ChurnModel.load(spark, f"{folder}/model").score(inputs, "update_id", "msno"))
+
+    for number in range(3):
+        deliver_third(tmp_path, ["member_updates"], number)
+        if number == 1:
+            with stopping_after("write_table"):
+                run()
         run()
-    if RevisedTables(spark, folder).applied():
-        with stopping_after("write_text"):
-            run()
-    deliver(2)
-    run()
-    assert_matches_sql(read_result(spark, folder), load_statement(name), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name, row",
+    [
+        ("stream_usage_features", {"date": 20240110}),
+        ("stream_inactivity_alerts", {"date": 20240210}),
+        ("stream_subscription_state", {"transaction_date": 20230505}),
+        ("stream_listening_sessions", {"started_at": datetime(2024, 2, 29), "song_id": "s1"}),
+        ("stream_listening_after_cancel", {"date": 20240110}),
+    ],
+)
+def test_a_batch_of_one_row_leaves_the_stored_files_alone(spark, tmp_path, name, row):
+    tables, folder = STREAMS[name][0], tmp_path / "state"
+    deliver_third(tmp_path, tables, 0)
+    JOBS[name](spark, str(tmp_path), str(folder))
+    before = {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+    write_rows(tmp_path / f"{tables[-1]}.parquet" / "late.parquet", tables[-1], [{"msno": "u1", **row}])
+    assert_matches_sql(JOBS[name](spark, str(tmp_path), str(folder)), load_statement(name), str(tmp_path))
+    assert before == {path: path.stat().st_mtime_ns for path in before}
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in set(folder.rglob("part-*")) - set(before)) <= 4
+
+
+def test_a_late_play_extends_a_session_and_another_joins_two(spark, tmp_path):
+    def sessions_after(number, *plays):
+        rows = [("a", datetime(2024, 3, 31, *time), song, 10) for time, song in plays]
+        path = tmp_path / "play_events.parquet" / f"{number}.parquet"
+        write_rows(path, "play_events", named("msno started_at song_id secs_played", *rows))
+        found = sorted(sessions.stream_listening_sessions(spark, str(tmp_path), str(tmp_path / "state")).collect())
+        return [(f"{row.first_play:%X}-{row.last_play:%X}", *row[3:]) for row in found]
+
+    later = ("02:30:01-02:30:01", 1, 1, 10, True)
+    first = sessions_after(0, ((1, 30), "x"), ((2, 0), "y"), ((2, 30, 1), "x"))
+    assert first == [("01:30:00-02:00:00", 2, 2, 20, False), later]
+    assert sessions_after(1, ((1, 0), None)) == [("01:00:00-02:00:00", 3, 2, 30, False), later]
+    assert sessions_after(2, ((2, 0, 1), "y")) == [("01:00:00-02:30:01", 5, 2, 50, True)]
 
 
 def test_an_alert_is_raised_by_others_rows_closed_and_then_withdrawn(spark, tmp_path):
@@ -81,7 +132,7 @@ def test_an_alert_is_raised_by_others_rows_closed_and_then_withdrawn(spark, tmp_
         write_rows(tmp_path / "logs" / f"{number}.parquet", "user_logs", named("msno date", *rows))
         logs, folder = watch_folder(spark, str(tmp_path / "logs"), "user_logs"), str(tmp_path / "state")
         alerts.start_inactivity_alerts(logs, folder).awaitTermination()
-        return [row[1:] for row in RevisedTables(spark, folder).read("alerts").collect()]
+        return [row[1:] for row in alerts.read_alerts(spark, folder).collect()]
 
     raised = (date(2024, 1, 1), date(2024, 1, 15))
     assert alerts_after(0, ("a", 20240101), ("b", 20240114)) == []
@@ -117,12 +168,17 @@ def test_csv_files_are_ingested_once_each_under_their_own_header(spark, tmp_path
     assert_same_rows(csv_logs.ingested_files(spark, folder), expected)
 
 
-@pytest.mark.parametrize("files", [1, 5])
-def test_a_table_is_replayed_whole_in_several_batches(spark, tiny_dir, tmp_path, files):
-    logs = spark.read.parquet(f"{tiny_dir}/user_logs.parquet")
-    logs.repartition(files).write.parquet(f"{tmp_path}/user_logs.parquet")
-    sizes, folder = [], str(tmp_path / "state")
-    stream = replay_table(spark, str(tmp_path), "user_logs", folder)
-    start(stream, folder, lambda batch, _: sizes.append(batch.count())).awaitTermination()
-    assert len(sizes) == 3 and sum(sizes) == logs.count()
-    assert (tmp_path / "state" / "landing").exists() == (files == 1)
+def test_a_table_is_streamed_where_it_lies_as_one_file_or_in_partitions(spark, tiny_dir, tmp_path):
+    def batches_of(data_dir, folder):
+        found = []
+        stream = watch_table(spark, data_dir, "user_logs", files_per_batch=2)
+        start(stream, str(tmp_path / folder), lambda batch, _: found.append(batch.collect())).awaitTermination()
+        return found
+
+    logs = read_table(spark, tiny_dir, "user_logs")
+    assert [len(batch) for batch in batches_of(tiny_dir, "single")] == [logs.count()]
+    days = logs.where("loaded_on BETWEEN '2024-02-01' AND '2024-02-05'").select("msno", "date", "loaded_on")
+    days.coalesce(1).write.partitionBy("loaded_on").parquet(f"{tmp_path}/user_logs.parquet")
+    found = batches_of(str(tmp_path), "partitioned")
+    assert len(found) == 3
+    assert_same_rows([(row.msno, row.loaded_on) for batch in found for row in batch], days.drop("date"))

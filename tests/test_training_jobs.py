@@ -1,5 +1,6 @@
 """The training and scoring jobs, judged by held-out accuracy and by what they store."""
 
+import inspect
 import math
 import statistics
 from collections import Counter, defaultdict
@@ -7,17 +8,19 @@ from datetime import date
 
 import pytest
 
+from lapsewatch.jobs import JOBS
 from lapsewatch.models.classifier import ChurnModel
 from lapsewatch.models.registry import ModelRegistry
 from lapsewatch.operators.master import attach_measures
 from lapsewatch.plans import experiments, training
 from lapsewatch.plans.features import read_measures
 from lapsewatch.settings import ModelSettings
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.tables import MissingTableError, read_table
 from lapsewatch.statements import load_statement
 from lapsewatch.streaming.scoring import stream_score_subscribers
 from tests.support import assert_same_rows, named, pairwise_auc, run_sql, write_tables
 
+TEN_TREES = ModelSettings(n_estimators=10)
 ONE_SMALL_TREE = ModelSettings(n_estimators=1, num_leaves=4, min_leaf_rows=2)
 
 
@@ -30,7 +33,12 @@ def labelled_auc(scores, data_dir):
 
 @pytest.fixture(scope="module")
 def out_of_fold(spark, sample_dir):
-    return training.out_of_fold_scores(spark, sample_dir).collect()
+    return training.out_of_fold_scores(spark, sample_dir, settings=TEN_TREES).collect()
+
+
+def test_every_job_fits_a_thousand_trees_unless_asked_for_fewer():
+    parameters = [inspect.signature(job).parameters for job in JOBS.values()]
+    assert [found["settings"].default.n_estimators for found in parameters if "settings" in found] == [1000] * 16
 
 
 def test_each_fold_is_scored_with_the_median_of_the_other_folds(sample_dir, out_of_fold):
@@ -55,7 +63,7 @@ def test_held_out_ages_do_not_reach_the_median(spark, tmp_path):
 
 
 def test_training_records_the_out_of_fold_aucs_and_promotes_its_model(spark, sample_dir, tmp_path, out_of_fold):
-    record = training.train_churn_model(spark, sample_dir, str(tmp_path)).collect()
+    record = training.train_churn_model(spark, sample_dir, str(tmp_path), TEN_TREES).collect()
     values = {row.name: row.text or row.number for row in record}
     aucs = [pairwise_auc((row.score, row.is_churn) for row in out_of_fold if row.fold == n) for n in range(1, 6)]
     assert len(record) == len(values) == 16 and values["input_rows"] == len(out_of_fold)
@@ -68,6 +76,17 @@ def test_training_records_the_out_of_fold_aucs_and_promotes_its_model(spark, sam
     assert registry.production_run() == record[0].run_id
     assert registry.production_model().trees.getNumTrees == values["n_estimators"]
 
+    stored = {(row.section, row.name): row.value for row in registry.diagnostics(record[0].run_id).collect()}
+    cells = ["true_negatives", "false_negatives", "false_positives", "true_positives"]
+    expected = {("importance", row[0]): row[1] for row in registry.production_model().importances(spark).collect()}
+    for section in ("all", *(f"fold_{fold}" for fold in range(1, 6))):
+        rows = [row for row in out_of_fold if section in ("all", f"fold_{row.fold}")]
+        counts = Counter(2 * (row.score > 0.5) + row.is_churn for row in rows)
+        expected |= {(section, cell): counts[number] for number, cell in enumerate(cells)}
+        expected[section, "precision"] = counts[3] / (counts[2] + counts[3])
+        expected[section, "auc"] = values.get(f"{section}_auc", values["mean_auc"])
+    assert len(stored) == 66 and stored == pytest.approx(expected)
+
 
 def test_the_validation_report_describes_the_out_of_fold_scores(spark, sample_dir, out_of_fold):
     expected = []
@@ -79,11 +98,11 @@ def test_the_validation_report_describes_the_out_of_fold_scores(spark, sample_di
         log_loss = -statistics.mean(math.log(score if label else 1 - score) for score, label in pairs)
         rates = hits / (hits + false_alarms), hits / (hits + misses)
         expected.append((fold, pairwise_auc(pairs), hits, false_alarms, misses, others, *rates, brier, log_loss))
-    assert_same_rows(experiments.validation_report(spark, sample_dir), expected)
+    assert_same_rows(experiments.validation_report(spark, sample_dir, settings=TEN_TREES), expected)
 
 
 def test_batch_scores_cover_all_members_and_rank_churners_first(spark, sample_dir):
-    scores = training.batch_score(spark, sample_dir).collect()
+    scores = training.batch_score(spark, sample_dir, settings=TEN_TREES).collect()
     _, members = run_sql("SELECT msno FROM members WHERE msno IS NOT NULL", sample_dir)
     assert_same_rows([row[:1] for row in scores], members)
     assert labelled_auc(scores, sample_dir) > 0.78
@@ -96,6 +115,10 @@ def test_streamed_scores_equal_batch_scores_of_the_same_inputs(spark, awkward_di
     assert_same_rows(streamed, ChurnModel.load(spark, f"{tmp_path}/model").score(inputs, "update_id", "msno"))
 
 
+def test_streamed_scores_rank_churners_first(spark, large_dir):
+    assert labelled_auc(stream_score_subscribers(spark, large_dir, settings=TEN_TREES).collect(), large_dir) >= 0.72
+
+
 def test_explanations_give_ranked_reasons_with_their_values(spark, awkward_dir):
     reasons = training.explain_scores(spark, awkward_dir, settings=ONE_SMALL_TREE).collect()
     assert reasons and len({(row.msno, row.reason_rank) for row in reasons}) == len(reasons)
@@ -103,7 +126,7 @@ def test_explanations_give_ranked_reasons_with_their_values(spark, awkward_dir):
 
 
 def test_payment_recency_is_among_the_most_important_features(spark, sample_dir):
-    rows = sorted(experiments.feature_importance(spark, sample_dir).collect(), key=lambda row: row.importance_rank)
+    rows = experiments.feature_importance(spark, sample_dir, TEN_TREES).orderBy("importance_rank").collect()
     assert [row.importance_rank for row in rows] == list(range(1, 31))
     assert rows == sorted(rows, key=lambda row: (-row.importance, row.feature))
     assert sum(row.importance for row in rows) == pytest.approx(1)
@@ -111,16 +134,17 @@ def test_payment_recency_is_among_the_most_important_features(spark, sample_dir)
 
 
 def test_payments_are_worth_more_than_profiles(spark, sample_dir):
-    groups = {row.feature_group: row for row in experiments.permutation_importance(spark, sample_dir).collect()}
+    rows = experiments.permutation_importance(spark, sample_dir, TEN_TREES).collect()
+    groups = {row.feature_group: row for row in rows}
     assert {name: row.column_count for name, row in groups.items()} == {"profile": 5, "payments": 6, "listening": 9}
     assert 0.72 < groups["profile"].baseline_auc < 0.98
     assert groups["payments"].auc_drop > groups["profile"].auc_drop
 
 
 def test_more_trees_lower_the_loss(spark, sample_dir):
-    curve = sorted(experiments.boosting_curve(spark, sample_dir).collect())
+    curve = sorted(experiments.boosting_curve(spark, sample_dir, settings=TEN_TREES).collect())
     [best] = [row for row in curve if row.is_best]
-    assert [row.trees for row in curve] == list(range(1, training.QUICK_MODEL.n_estimators + 1))
+    assert [row.trees for row in curve] == list(range(1, TEN_TREES.n_estimators + 1))
     assert best.validation_loss == min(row.validation_loss for row in curve) < curve[0].validation_loss
     assert curve[-1].train_loss < curve[0].train_loss
 
@@ -137,6 +161,38 @@ def separable(tmp_path):
     return write
 
 
+def test_diagnostics_of_earlier_runs_stay_and_are_read_without_fitting(spark, separable, tmp_path, monkeypatch):
+    settings = ModelSettings(n_estimators=1, num_leaves=2, min_leaf_rows=2, folds=2)
+    first = training.saved_run_diagnostics(spark, separable(), str(tmp_path), settings).collect()
+    second = training.saved_run_diagnostics(spark, separable(), str(tmp_path), settings).collect()
+    monkeypatch.delattr(ChurnModel, "fit")
+    monkeypatch.delattr(ChurnModel, "score")
+    registry = ModelRegistry(spark, str(tmp_path))
+    assert first[0].run_id != second[0].run_id and (first[0].run_id, "all", "true_positives", 20) in first
+    assert_same_rows(registry.diagnostics(first[0].run_id), first)
+    with pytest.raises(MissingTableError, match="unknown has no stored diagnostics"):
+        registry.diagnostics("unknown")
+
+
+def test_each_experiment_changes_only_its_own_settings(spark, sample_dir, tmp_path):
+    rows = experiments.run_experiments(spark, sample_dir, str(tmp_path), ModelSettings(n_estimators=2)).collect()
+    assert [(row.experiment, *row[2:6], row.feature_count) for row in rows] == [
+        ("base", 1, 1, 0, 5, 30),
+        ("rows", 0.5, 1, 0, 5, 30),
+        ("features", 1, 0.5, 0, 5, 30),
+        ("lean", 1, 1, 0.01, 3, 27),
+    ]
+    assert len({row.mean_auc for row in rows}) == 4 and all(0.72 < row.mean_auc < 0.98 for row in rows)
+    assert rows[0].lowest_gain < 0.01 <= rows[3].lowest_gain
+    assert {path.name for path in (tmp_path / "models").iterdir()} == {row.run_id for row in rows}
+
+
+@pytest.mark.parametrize("changes", [{"row_share": 0.5}, {"row_fraction": 0}, {"folds": "3"}, {"min_split_gain": -1}])
+def test_a_mistaken_experiment_stops_all_before_any_starts(spark, tmp_path, changes):
+    with pytest.raises(ValueError, match=next(iter(changes))):
+        experiments.run_experiments(spark, str(tmp_path), experiments={"fine": {}, "mistaken": changes})
+
+
 def test_tuning_records_every_setting_and_saves_the_simplest_of_the_best(spark, separable, tmp_path):
     settings = ModelSettings(n_estimators=1, min_leaf_rows=2, folds=2)
     rows = experiments.tune_boosted_trees(spark, separable(), str(tmp_path), settings)
@@ -167,7 +223,7 @@ def test_a_challenger_is_promoted_only_if_it_wins(spark, separable, tmp_path, ch
     assert registry.records().where("name = 'promoted'").first().number == expected[-1]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["sample_dir", "large_dir", "awkward_dir", "empty_dir"])
 def test_the_backtest_trains_three_months_before_it_tests(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     months = f"""
@@ -176,8 +232,10 @@ def test_the_backtest_trains_three_months_before_it_tests(spark, request, tables
         SELECT test.month_start, (test.month_start - INTERVAL 3 MONTH)::DATE, coalesce(fit.n, 0), test.n, test.churners
         FROM months test LEFT JOIN months fit ON fit.month_start = test.month_start - INTERVAL 3 MONTH
         ORDER BY 1 DESC LIMIT 3"""
-    settings = training.QUICK_MODEL if tables == "sample_dir" else ONE_SMALL_TREE
+    settings = TEN_TREES if tables in ("sample_dir", "large_dir") else ONE_SMALL_TREE
     rows = experiments.temporal_backtest(spark, data_dir, settings).collect()
     assert_same_rows([row[:5] for row in rows], run_sql(months, data_dir)[1])
     if tables == "sample_dir":
         assert 0.55 < statistics.mean(row.auc for row in rows) < 0.95
+    if tables == "large_dir":
+        assert all(0.55 < row.auc < 0.95 for row in rows)
