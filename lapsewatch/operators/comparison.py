@@ -1,17 +1,20 @@
 """Comparing model runs with each other."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.cleaning import finite
+from lapsewatch.functions.cleaning import finite, total
 from lapsewatch.functions.risk import risk_band
-from lapsewatch.operators.joins import lookup_join, skew_join
+from lapsewatch.operators.joins import frequency_join, lookup_join, stack
 from lapsewatch.operators.master import LABEL, has_label
 from lapsewatch.operators.ordering import running_totals
-from lapsewatch.operators.scores import CLASS_COUNTS, count_classes, highest_scores, usable_scores
+from lapsewatch.operators.scores import CLASS_COUNTS, highest_scores, usable_scores
 from lapsewatch.sources.storage import checkpoint
 
 COMPARED_PARAMETERS = ("n_estimators", "learning_rate", "num_leaves", "input_rows")
+RUNS_PER_GROUP = 12
 
 _RUNS = ("run_a", "run_b")
 
@@ -22,34 +25,17 @@ def paired_auc_test(scores: DataFrame, labels: DataFrame) -> DataFrame:
     The error is that of DeLong, DeLong and Clarke-Pearson (1988). A subscriber's *placement* is the share
     of the other class that a run ranks correctly against them; it is read off running class totals, so
     subscribers are never compared with each other.
-    """
-    shared = checkpoint(_shared_scores(scores, labels))
-    sides = shared.unpivot([*_RUNS, LABEL], ["score_a", "score_b"], "side", "score")
-    tallies = count_classes(sides, [*_RUNS, "side", "score"])
-    ranked = running_totals(tallies, [*_RUNS, "side"], ["score"], CLASS_COUNTS)
-    share_below = {
-        name: F.try_divide(F.col(f"{name}_through") - F.col(name) / 2, f"{name}_total") for name in CLASS_COUNTS
-    }
-    placement_by_label = F.array(1 - share_below["positives"], share_below["negatives"])
 
-    placed = shared
-    for side in "ab":
-        placements = ranked.where(F.col("side") == f"score_{side}").select(
-            *_RUNS, F.col("score").alias(f"score_{side}"), placement_by_label.alias(side)
-        )
-        placed = skew_join(placed, placements, [*_RUNS, f"score_{side}"])
-        placed = placed.withColumn(side, F.get(side, F.col(LABEL)))
-
-    churned, difference = F.col(LABEL) == 1, F.col("a") - F.col("b")
-    of_churners, of_others = (
-        F.try_divide(F.var_samp(F.when(in_class, difference)), F.count_if(in_class))
-        for in_class in (churned, ~churned)
-    )
-    return placed.groupBy(*_RUNS).agg(
-        F.count_if(churned).alias("positives"),
-        F.count_if(~churned).alias("negatives"),
-        *(F.avg(F.when(churned, F.col(side))).alias(f"auc_{side}") for side in "ab"),
-        F.sqrt(of_churners + of_others).alias("std_error"),
+    The pairs of runs are worked through in groups, so that the stored rows per subscriber stay bounded however many
+    runs there are. The runs' names are collected; the result has a row for every two of them.
+    """
+    outcomes = labels.where(has_label()).groupBy("msno").agg(F.max(LABEL).cast("int").alias(LABEL))
+    best = checkpoint(highest_scores(scores).join(outcomes, "msno"))
+    runs = sorted(row.run_id for row in best.select("run_id").dropna().distinct().collect())
+    groups = [runs[start : start + RUNS_PER_GROUP] for start in range(0, max(len(runs), 1), RUNS_PER_GROUP)]
+    return stack(
+        checkpoint(_delong(checkpoint(_count_score_pairs(best, firsts, seconds))))
+        for firsts, seconds in combinations_with_replacement(groups, 2)
     )
 
 
@@ -108,9 +94,42 @@ def run_leaderboard(records: DataFrame, folds: int = 5) -> DataFrame:
     return summaries.withColumn("auc_rank", F.when(finished, F.rank().over(best_first).cast("long"))).drop("aucs")
 
 
-def _shared_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per labelled subscriber and two runs that scored them, after reducing each to one score."""
-    outcomes = labels.where(has_label()).groupBy("msno").agg(F.max(LABEL).cast("int").alias(LABEL))
-    best = highest_scores(scores)
-    first, second = (best.toDF("msno", f"run_{side}", f"score_{side}") for side in "ab")
-    return first.join(second, "msno").where(F.col("run_a") < F.col("run_b")).join(outcomes, "msno").drop("msno")
+def _count_score_pairs(best: DataFrame, firsts: list[str], seconds: list[str]) -> DataFrame:
+    """For a run of each group, how many ``subscribers`` of each label got each pair of scores from the two."""
+    first, second = (
+        best.where(F.col("run_id").isin(runs)).withColumnsRenamed({"run_id": f"run_{side}", "score": f"score_{side}"})
+        for side, runs in zip("ab", (firsts, seconds))
+    )
+    shared = first.join(second, ["msno", LABEL]).where(F.col("run_a") < F.col("run_b"))
+    return shared.groupBy(*_RUNS, LABEL, "score_a", "score_b").agg(F.count("*").alias("subscribers"))
+
+
+def _delong(counts: DataFrame) -> DataFrame:
+    """Placements are counted in half subscribers, so their sums and squares are whole numbers and lose no digits."""
+    weight, churned = F.col("subscribers"), F.col(LABEL) == 1
+    classes = {"positives": churned, "negatives": ~churned}
+    sizes = [total(F.when(member, weight)).alias(name) for name, member in classes.items()]
+    sides = counts.unpivot([*_RUNS, LABEL, "subscribers"], ["score_a", "score_b"], "side", "score")
+    tallies = sides.groupBy(*_RUNS, "side", "score").agg(*sizes, F.count("*").alias("uses"))
+    halves = F.expr("array(2 * (positives_total - positives_through) + positives, 2 * negatives_through - negatives)")
+    ranked = running_totals(tallies, [*_RUNS, "side"], ["score"], CLASS_COUNTS)
+    placements = checkpoint(ranked.select(*_RUNS, "side", "score", "uses", halves.alias("halves")))
+
+    placed = counts
+    for side in "ab":
+        own = placements.where(F.col("side") == f"score_{side}").drop("side")
+        own = own.withColumnsRenamed({"score": f"score_{side}", "halves": side})
+        placed = frequency_join(placed, own, [*_RUNS, f"score_{side}"], "uses")
+        placed = placed.withColumn(side, F.get(side, F.col(LABEL)).cast("decimal(12, 0)"))
+
+    def variance_of_mean(member: Column) -> Column:
+        difference = F.col("a") - F.col("b")
+        size, first, second = (F.sum(F.when(member, weight * x)) for x in (1, difference, difference * difference))
+        whole, rest, others = F.call_function("div", first, size), first % size, total(F.when(~member, weight))
+        squares = (second - whole * (first + rest)).cast("double") - rest.cast("double") ** 2 / size
+        return F.when((size > 1) & (others > 0), squares / (size - 1) / size / (2 * others) ** 2)
+
+    couples = 2.0 * total(F.when(churned, weight)) * total(F.when(~churned, weight))
+    areas = (F.try_divide(F.sum(F.when(churned, weight * F.col(side))), couples).alias(f"auc_{side}") for side in "ab")
+    std_error = F.sqrt(variance_of_mean(churned) + variance_of_mean(~churned))
+    return placed.groupBy(*_RUNS).agg(*sizes, *areas, std_error.alias("std_error"))

@@ -6,9 +6,9 @@ have strictly rising rates that are fractions of whole counts, so n pairs leave
 """
 
 import sys
-from collections import namedtuple
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SLICES_PER_MERGE = 64
 
-_Pool = namedtuple("_Pool", "run_id score first_slice last_slice pairs churners")
+_POOL = ["run_id", "score", "first_slice", "last_slice", "pairs", "churners"]
 
 
 def isotonic_map(tallies: DataFrame) -> DataFrame:
@@ -66,19 +66,49 @@ def calibrate(scores: DataFrame, fitted: DataFrame) -> DataFrame:
 
 def _pool(pools: DataFrame) -> DataFrame:
     """Pool within every run and ``part``. A part's rows must already share a partition."""
-    ordered = pools.select("part", *_Pool._fields).sortWithinPartitions("run_id", "score")
+    ordered = pools.select("part", *_POOL).sortWithinPartitions("run_id", "score")
     return ordered.mapInPandas(_pool_violators, ordered.drop("part").schema)
 
 
 def _pool_violators(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Merge neighbours until their churn rates rise, holding only the pools. A pool has its lowest score."""
-    parts = {}
-    for batch in batches:
-        for part, run_id, score, first_slice, last_slice, pairs, churners in batch.itertuples(False, None):
-            pools = parts.setdefault((run_id, part), [])
-            while pools and pools[-1].churners * pairs >= churners * pools[-1].pairs:
-                lower = pools.pop()
-                score, first_slice = lower.score, lower.first_slice
-                pairs, churners = pairs + lower.pairs, churners + lower.churners
-            pools.append(_Pool(run_id, score, first_slice, last_slice, pairs, churners))
-    yield from map(pd.DataFrame, parts.values())
+    """Merge neighbours until their churn rates rise, holding only each batch's pools. A pool has its lowest score."""
+    if pooled := [_merge_falling(batch) for batch in batches if len(batch)]:
+        yield _merge_falling(pd.concat(pooled))[_POOL]
+
+
+def _merge_falling(pools: pd.DataFrame) -> pd.DataFrame:
+    keys = pools[["run_id", "part"]]
+    opens_group = keys.ne(keys.shift()).any(axis=1).to_numpy()
+    starts = pool_starts(pools["pairs"].to_numpy(), pools["churners"].to_numpy(), opens_group)
+    return pools.iloc[starts].assign(
+        last_slice=np.maximum.reduceat(pools["last_slice"].to_numpy(), starts),
+        **{name: np.add.reduceat(pools[name].to_numpy(), starts) for name in ("pairs", "churners")},
+    )
+
+
+def pool_starts(pairs: np.ndarray, churners: np.ndarray, opens_group: np.ndarray) -> np.ndarray:
+    """Where the pools of each group begin.
+
+    Every pass merges all falling stretches at once. Passes stop paying when a heavy pool swallows a long rise one
+    neighbour at a time, so the last violators are settled in a single sweep over the pools that are left.
+    """
+    below, hits = (np.concatenate([[0], np.cumsum(counts)]) for counts in (pairs, churners))
+    fixed, bounds = np.append(opens_group, True), np.arange(len(pairs) + 1)
+    while True:
+        rising = np.diff(np.diff(hits[bounds]) / np.diff(below[bounds])) > 0
+        stays = fixed[bounds] | np.concatenate([[True], rising, [True]])
+        bounds = bounds[stays]
+        if stays.all():
+            return bounds[:-1]
+        if stays.mean() > 0.99:
+            break
+
+    def rate(start: int, end: int) -> float:
+        return (hits[end] - hits[start]) / (below[end] - below[start])
+
+    kept = [0]
+    for end in bounds[1:]:
+        while not fixed[kept[-1]] and rate(kept[-2], kept[-1]) >= rate(kept[-1], end):
+            kept.pop()
+        kept.append(end)
+    return np.array(kept[:-1])

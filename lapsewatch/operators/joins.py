@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.sources.storage import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
+ROWS_PER_SALT = 100_000
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,6 +32,34 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     return skew_join(rows, lookup, keys)
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join in which a key may have very many rows on the right, which adaptive execution never splits.
+
+    Such a key's right rows are dealt over salts, and its left rows are sent to each of them. Only the most frequent
+    keys are broadcast; any other holds less than one in ``MAX_BROADCAST_ROWS`` of the rows.
+    """
+    counts = right.where(F.col(key).isNotNull()).groupBy(F.xxhash64(key).alias("_crowded")).count()
+    crowded = counts.select("_crowded", F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
+    shares = F.broadcast(crowded.orderBy(F.desc("_salts"), "_crowded").limit(MAX_BROADCAST_ROWS))
+    ours, theirs = (side.join(shares, F.xxhash64(key) == F.col("_crowded"), "left") for side in (left, right))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    sent = ours.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_crowded")
+    dealt = theirs.withColumns({"_salt": F.pmod(F.monotonically_increasing_id(), salts), "_matched": F.lit(True)})
+    joined = skew_join(sent, dealt.drop("_crowded", "_salts"), [key, "_salt"], "left")
+    return joined.where(F.col("_matched") | F.col("_salts").isNull()).drop("_salt", "_salts", "_matched")
+
+
+def frequency_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], frequency: str) -> DataFrame:
+    """Join a stored table that has one row for every key of ``rows``, with the key's ``frequency``.
+
+    The most frequent keys are broadcast, so their rows stay where they are. Only rows with rare keys are shuffled.
+    """
+    frequent = table.orderBy(F.desc(frequency), *keys).limit(MAX_BROADCAST_ROWS)
+    rare = rows.join(F.broadcast(frequent.select(*keys)), list(keys), "left_anti")
+    return rows.join(F.broadcast(frequent), list(keys)).unionByName(rare.join(table, list(keys))).drop(frequency)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames. Columns match by name and are null where a frame lacks them."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

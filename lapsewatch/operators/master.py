@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.cleaning import finite, whole
-from lapsewatch.operators.joins import skew_join
+from lapsewatch.operators.joins import fan_out_join, skew_join
 from lapsewatch.operators.rollups import payment_measures, payment_parts, usage_measures, usage_parts
 from lapsewatch.sources.tables import PROFILE_COLUMNS
 
@@ -65,11 +65,10 @@ def measures_as_of(payments: DataFrame, logs: DataFrame, dates: Sequence[date])
     decides. All dates share the same scans.
     """
     keys = ("msno", "as_of")
-    paid = _known_parts(payment_parts(payments, keep=["loaded_on"]), dates)
-    played = _known_parts(usage_parts(logs, keep=["loaded_on"]), dates)
+    paid, played = payment_parts(payments, keep=["loaded_on"]), usage_parts(logs, keep=["loaded_on"])
     return combine_measures(
-        payment_measures(paid, _latest_known_day(paid), keys),
-        usage_measures(played, _latest_known_day(played), keys),
+        payment_measures(_known_parts(paid, dates), _latest_known_day(paid, dates), keys),
+        usage_measures(_known_parts(played, dates), _latest_known_day(played, dates), keys),
         keys,
     )
 
@@ -89,7 +88,7 @@ def attach_measures(rows: DataFrame, measures: DataFrame, keys: Sequence[str] =
 def labelled_profiles(labels: DataFrame, members: DataFrame) -> DataFrame:
     """One row per label and matching profile. Labels without a profile stay; repeated keys multiply."""
     labels = labels.withColumn(LABEL, F.coalesce(whole(finite(LABEL)), F.lit(NOT_KNOWN)))
-    return skew_join(labels, members, ["msno"], "left")
+    return fan_out_join(labels, members, "msno")
 
 
 def master_table(
@@ -111,7 +110,8 @@ def _known_parts(parts: DataFrame, dates: Sequence[date]) -> DataFrame:
     return dated.where(F.greatest("loaded_on", "day") <= F.col("as_of"))
 
 
-def _latest_known_day(parts: DataFrame) -> Column:
-    latest = parts.groupBy("as_of").agg(F.max("day").alias("day"))
+def _latest_known_day(parts: DataFrame, dates: Sequence[date]) -> Column:
+    calendar = parts.select("loaded_on", "day").distinct()
+    latest = _known_parts(calendar, dates).groupBy("as_of").agg(F.max("day").alias("day"))
     by_date = latest.agg(F.map_from_entries(F.collect_list(F.struct("as_of", "day"))))
     return F.try_element_at(by_date.scalar(), F.col("as_of"))

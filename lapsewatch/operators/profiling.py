@@ -9,12 +9,13 @@ from lapsewatch.functions.activity import LOG_NUMBERS
 from lapsewatch.functions.cleaning import clip, finite, once, real_date, sums
 from lapsewatch.functions.dates import trend_cutoff
 from lapsewatch.operators.auc import exact_auc
-from lapsewatch.operators.joins import skew_join
+from lapsewatch.operators.joins import frequency_join
 from lapsewatch.operators.master import LABEL, has_label
 from lapsewatch.operators.medians import group_medians
 from lapsewatch.operators.ordering import running_totals, with_row_ids
 from lapsewatch.operators.rollups import latest_day
 from lapsewatch.operators.scores import count_classes
+from lapsewatch.sources.storage import checkpoint
 from lapsewatch.sources.tables import small_frame
 
 # Sums of doubles differ in their last digits from run to run; values that agree this far are ties.
@@ -124,13 +125,16 @@ def _rounded(master: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _mid_ranks(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Replace every value with its rank in its column, equal values sharing their mean rank."""
+    """Replace every value with its rank in its column, equal values sharing their mean rank.
+
+    A row's common values get their ranks in place and leave the task as one row; only its rare ones travel alone.
+    """
     values = rows.unpivot("row_id", list(variables), "variable", "value")
     tallies = values.groupBy("variable", "value").agg(F.count("*").alias("n"))
     ranks = running_totals(tallies, ["variable"], ["value"], ["n"]).selectExpr(
-        "variable", "value", "n_through - (n - 1) / 2 AS rank"
+        "variable", "value", "n", "n_through - (n - 1) / 2 AS rank"
     )
-    ranked = skew_join(values, ranks, ["variable", "value"]).groupBy("row_id")
+    ranked = frequency_join(values, checkpoint(ranks), ["variable", "value"], "n").groupBy("row_id")
     return ranked.agg(*(F.max(F.when(F.col("variable") == name, F.col("rank"))).alias(name) for name in variables))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.cleaning import finite, real_date, sums
 from lapsewatch.functions.dates import month_start, week_start
 from lapsewatch.operators.listening import dated_logs
+from lapsewatch.sources.storage import checkpoint
 
 # Distinct-count sketches keep 2^15 entries, for a standard error of about 0.6%.
 SKETCH_BITS = 15
@@ -18,6 +19,9 @@ QUANTILE_ACCURACY = 10_000
 TRACKED_ACCOUNTS = 10_000
 SHARED_ACCOUNT_SHARE = 0.0015
 
+# No task merges the sketches of more input partitions than this.
+SKETCHES_PER_MERGE = 256
+
 
 def daily_listener_sketches(logs: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of listeners per day. Ids are hashed first, as sketches ignore empty text."""
@@ -45,10 +49,10 @@ def listeners_by_period(sketches: DataFrame) -> DataFrame:
 
 def weekly_listener_sketches(logs: DataFrame) -> DataFrame:
     """One Theta sketch of listeners per week. Unlike HyperLogLog sketches, these can be intersected."""
-    sketch = F.theta_sketch_agg(F.xxhash64("msno"), SKETCH_BITS)
+    heard = _with_stretch(dated_logs(logs).select("msno", week_start("day").alias("week")))
+    parts = heard.groupBy("week", "stretch").agg(F.theta_sketch_agg(F.xxhash64("msno"), SKETCH_BITS).alias("sketch"))
     # A union trims the sketch to its nominal size, so that it is the same however the rows were split.
-    listeners = F.theta_union(sketch, sketch, SKETCH_BITS).alias("listeners")
-    return dated_logs(logs).groupBy(week_start("day").alias("week")).agg(listeners)
+    return parts.groupBy("week").agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("listeners"))
 
 
 def returning_listeners(sketches: DataFrame) -> DataFrame:
@@ -77,11 +81,25 @@ def monthly_quantiles(logs: DataFrame, percentiles: Sequence[int] = PERCENTILES)
 
 
 def heavy_accounts(logs: DataFrame, share: float = SHARED_ACCOUNT_SHARE) -> DataFrame:
-    """The accounts that hold more than about ``share`` of all log rows, from a frequent-items sketch."""
-    candidates = F.expr(f"approx_top_k(msno, {TRACKED_ACCOUNTS}, {TRACKED_ACCOUNTS})")
+    """The accounts that hold more than about ``share`` of all log rows, from frequent-items sketches.
+
+    Each stretch's estimates are off by a fixed share of its rows, so their sums are off by that share of all rows.
+    """
+    stretches = checkpoint(frequent_accounts(logs))
+    estimates = stretches.select(F.inline("candidates").alias("msno", "rows")).groupBy("msno")
     return (
-        logs.where(F.col("msno").isNotNull())
-        .agg(candidates.alias("candidates"), F.count("*").alias("total_rows"))
-        .select(F.inline("candidates").alias("msno", "estimated_rows"), "total_rows")
+        estimates.agg(F.sum("rows").alias("estimated_rows"))
+        .withColumn("total_rows", stretches.agg(F.sum("rows")).scalar())
         .where(F.col("estimated_rows") >= F.col("total_rows") * share)
     )
+
+
+def frequent_accounts(logs: DataFrame) -> DataFrame:
+    """For each stretch of input partitions, its number of ``rows`` and the ``candidates`` of one sketch."""
+    candidates = F.expr(f"approx_top_k(msno, {TRACKED_ACCOUNTS}, {TRACKED_ACCOUNTS})")
+    stretches = _with_stretch(logs.where(F.col("msno").isNotNull()).select("msno")).groupBy("stretch")
+    return stretches.agg(candidates.alias("candidates"), F.count("*").alias("rows"))
+
+
+def _with_stretch(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("stretch", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))

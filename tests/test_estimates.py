@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators import sketches
 from lapsewatch.operators.auc import exact_auc, summarised_auc
 from lapsewatch.operators.bootstrap import bootstrap_auc
-from lapsewatch.operators.isotonic import isotonic_map
+from lapsewatch.operators.isotonic import isotonic_map, pool_starts
 from lapsewatch.operators.master import MEASURES
 from lapsewatch.plans import evaluation, listening, memberships, quality
 from lapsewatch.sources.tables import small_frame
@@ -212,6 +212,15 @@ def test_isotonic_pools_reach_across_slices(spark, as_if_large):
     assert_isotonic(calibrated)
 
 
+def test_a_heavy_pool_swallows_a_long_rise():
+    counts = [*((2000, 500 + n) for n in range(1000)), (500_000, 0)]
+    pairs, churners = np.array(counts * 2).T
+    starts = pool_starts(pairs, churners, np.arange(len(pairs)) % len(counts) == 0)
+    rates = np.add.reduceat(churners, starts) / np.add.reduceat(pairs, starts)
+    fitted = np.repeat(rates, np.diff(starts, append=len(pairs)))
+    assert fitted == pytest.approx(np.tile(max_min_regression(counts), 2))
+
+
 def test_lifetime_values_equal_value_iteration_over_every_move(spark, data_dir):
     paid = defaultdict(Counter)
     for msno, day, amount in select("msno, day, paid", "dated_payments", data_dir):

@@ -1,15 +1,18 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewatch.jobs import JOBS
-from lapsewatch.operators import joins, master
+from lapsewatch.operators import comparison, joins, master, sketches
 from lapsewatch.plans.features import plan_master, read_measures
 from lapsewatch.sources.storage import shared_folder
-from tests.support import sql_settings
+from lapsewatch.statements import load_statement
+from tests.support import assert_matches_sql, assert_same_rows, sql_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -79,6 +82,42 @@ def test_both_joins_of_the_master_table_split_a_hot_key(spark, tiny_dir, explain
         assert explain(table).count("SortMergeJoin(skew=true)") == 2
 
 
+def rows_per_task(frame):
+    return Counter(frame.select(F.spark_partition_id()).collect()).values()
+
+
+def test_a_hot_id_among_the_profiles_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    labels = spark.range(-2, 10).selectExpr("nullif(string(id), '-1') AS msno", "1D AS is_churn")
+    members = spark.range(9000).selectExpr("string(if(id < 3000, 0, id - 3000 + 1)) AS msno", "string(id) AS city")
+    joined = master.labelled_profiles(labels, members)
+    assert_same_rows(joined, labels.join(members, "msno", "left"))
+    assert max(rows_per_task(joined)) < 1000
+
+
+def test_rows_with_frequent_keys_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    rows = spark.range(0, 8000, 1, 8).selectExpr("id", "if(id % 4 = 0, id, -1) AS value")
+    joined = joins.frequency_join(rows, rows.groupBy("value").count().selectExpr("*", "-value"), ["value"], "count")
+    assert_same_rows(joined, rows.selectExpr("value", "id", "-value"))
+    assert max(rows_per_task(joined)) < 1000
+
+
+@pytest.mark.parametrize("name", ["feature_correlations", "auc_difference_test"])
+def test_results_hold_when_most_values_are_rare_and_runs_come_in_groups(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    monkeypatch.setattr(comparison, "RUNS_PER_GROUP", 3)
+    assert_matches_sql(JOBS[name](spark, awkward_dir), load_statement(name), awkward_dir)
+
+
+def test_no_task_merges_the_sketches_of_all_partitions(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 2)
+    logs = spark.range(0, 240_000, 1, 8).selectExpr("if(id % 400 = 0, 'shared', string(id)) AS msno")
+    assert [row.rows for row in sketches.frequent_accounts(logs).select("rows").collect()] == [60_000] * 4
+    [found] = sketches.heavy_accounts(logs).collect()
+    assert found == ("shared", pytest.approx(600, abs=240), 240_000)
+
+
 @pytest.mark.parametrize(("limit", "strategy"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_when_measured_to_be_small(spark, explain, monkeypatch, limit, strategy):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
