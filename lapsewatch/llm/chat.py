@@ -99,29 +99,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
 
     No task needs a whole conversation: only one row per stretch is passed along it, with the state to start from.
     """
-    role, text = (F.coalesce(F.col(name), F.lit("")) for name in ("role", "text"))
-    order = record(turn=nulls_last(F.col("turn")), role=role)
     stretch, entry = spare_name(turns, "_stretch"), spare_name(turns, "_entry")
-    number = nulls_last(F.shiftright(F.col("turn").cast("long"), STRETCH_BITS))
-    rows = turns.withColumn(stretch, record(conv_id=F.col("conv_id"), number=number))
-
-    along = Window.partitionBy(F.col(stretch)["conv_id"]).orderBy(F.col(stretch)["number"])
-    carried = record(state=F.lag("last_role").over(along), earlier=F.sum("turns").over(along) - F.col("turns"))
-    stretches = rows.groupBy(stretch).agg(F.count("*").alias("turns"), F.max(order)["role"].alias("last_role"))
-    entered = rows.join(stretches.select(stretch, carried.alias(entry)), stretch)
-
-    within = Window.partitionBy(stretch).orderBy(order, text)
-    reached = record(
-        state=F.coalesce(F.lag(role).over(within), F.col(entry)["state"]),
-        position=F.col(entry)["earlier"] + F.row_number().over(within) - 1,
-    )
-    state, position = F.col(entry)["state"], F.col(entry)["position"]
-    results = {
-        "position": position,
-        "legal": _may_follow(state, role, template),
-        "segments": _segments(role, text, position == 0, template),
-    }
-    return entered.withColumn(entry, reached).withColumns(results).drop(stretch, entry)
+    return _run_machine(turns, template, stretch, entry).drop(stretch, entry)
 
 
 def format_conversations(
@@ -134,16 +113,19 @@ def format_conversations(
     that, ``max_turns`` cuts them into numbered parts, and loses nothing. Odd rows are treated as in ``format_turns``.
     """
     position = F.col("position")
-    formatted = format_turns(turns.select("conv_id", "turn", "role", "text"), template)
-    part = floor_div(position, max_turns) if max_turns else F.lit(0).cast("long")
-    examples = formatted.groupBy("conv_id", part.alias("part")).agg(
+    formatted = _run_machine(turns.select("conv_id", "turn", "role", "text"), template, "stretch", "entry")
+    keys = "conv_id", (floor_div(position, max_turns) if max_turns else F.lit(0).cast("long")).alias("part")
+    figures = (
         F.count("*").alias("n_turns"),
         F.bool_and("legal").alias("valid"),
         F.min(F.when(~F.col("legal"), position)).alias("first_illegal"),
         F.max_by(F.coalesce("role", F.lit("")).isin(*template.final_roles), position).alias("complete"),
         F.flatten(F.sort_array(F.collect_list(F.struct(position, "segments")))["segments"]).alias("segments"),
     )
-    return examples.withColumn("text", F.array_join("segments.text", ""))
+    # A conversation of one stretch is in one task already, so only the long ones are shuffled a second time.
+    short = formatted.where("entry.alone").groupBy("stretch", *keys).agg(*figures).drop("stretch")
+    long = formatted.where("NOT entry.alone").groupBy(*keys).agg(*figures)
+    return short.union(long).withColumn("text", F.array_join("segments.text", ""))
 
 
 def read_turns(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
@@ -182,6 +164,37 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _run_machine(turns: DataFrame, template: ChatTemplate, stretch: str, entry: str) -> DataFrame:
+    """The formatted turns, partitioned by ``stretch``. ``entry`` tells if that is ``alone`` in its conversation."""
+    role, text = (F.coalesce(F.col(name), F.lit("")) for name in ("role", "text"))
+    order = record(turn=nulls_last(F.col("turn")), role=role)
+    number = nulls_last(F.shiftright(F.col("turn").cast("long"), STRETCH_BITS))
+    rows = turns.withColumn(stretch, record(conv_id=F.col("conv_id"), number=number))
+
+    along = Window.partitionBy(F.col(stretch)["conv_id"]).orderBy(F.col(stretch)["number"])
+    carried = record(
+        state=F.lag("last_role").over(along),
+        earlier=F.sum("turns").over(along) - F.col("turns"),
+        alone=F.lag("turns").over(along).isNull() & F.lead("turns").over(along).isNull(),
+    )
+    stretches = rows.groupBy(stretch).agg(F.count("*").alias("turns"), F.max(order)["role"].alias("last_role"))
+    entered = rows.join(stretches.select(stretch, carried.alias(entry)), stretch)
+
+    within = Window.partitionBy(stretch).orderBy(order, text)
+    reached = record(
+        state=F.coalesce(F.lag(role).over(within), F.col(entry)["state"]),
+        position=F.col(entry)["earlier"] + F.row_number().over(within) - 1,
+        alone=F.col(entry)["alone"],
+    )
+    state, position = F.col(entry)["state"], F.col(entry)["position"]
+    results = {
+        "position": position,
+        "legal": _may_follow(state, role, template),
+        "segments": _segments(role, text, position == 0, template),
+    }
+    return entered.withColumn(entry, reached).withColumns(results)
+
+
 def _any_of(strings: list[str]) -> str:
     return "|".join(map(re.escape, sorted(strings, key=len, reverse=True)))
 
