@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.jobs import JOBS
-from lapsewatch.operators import comparison, joins, master, sketches
+from lapsewatch.operators import comparison, joins, master, profiling, sketches
 from lapsewatch.plans.features import plan_master, read_measures
-from lapsewatch.sources.storage import shared_folder
+from lapsewatch.sources.storage import checkpoint, shared_folder
 from lapsewatch.statements import load_statement
 from tests.support import assert_matches_sql, assert_same_rows, sql_settings
 
@@ -110,6 +110,20 @@ def test_results_hold_when_most_values_are_rare_and_runs_come_in_groups(spark, a
     assert_matches_sql(JOBS[name](spark, awkward_dir), load_statement(name), awkward_dir)
 
 
+def test_comparing_many_runs_stores_counts_instead_of_a_row_per_subscriber_and_pair(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(comparison, "checkpoint", lambda frame: stored.append(checkpoint(frame)) or stored[-1])
+    labels = spark.range(500).selectExpr("string(id) AS msno", "id % 2 AS is_churn")
+    scores = spark.range(4000).selectExpr("string(id % 500) msno", "string(id div 500) run_id", "id % 3 / 2 score")
+    assert comparison.paired_auc_test(scores, labels).count() == 28
+    assert max(frame.count() for frame in stored) <= 4000
+
+
+def test_common_values_get_their_ranks_without_a_shuffle(spark, explain):
+    rows = spark.range(1000).selectExpr("id % 2 AS is_churn", "0 AS total_payment")
+    assert "BroadcastHashJoin [variable" in explain(profiling.correlations(rows, rows.columns))
+
+
 def test_no_task_merges_the_sketches_of_all_partitions(spark, monkeypatch):
     monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 2)
     logs = spark.range(0, 240_000, 1, 8).selectExpr("if(id % 400 = 0, 'shared', string(id)) AS msno")
