@@ -61,6 +61,11 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """Return a path with the scheme and host of its file system, so that it means the same on every machine."""
+    return _locate(spark, path)[1].toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
