@@ -1,6 +1,9 @@
 """From raw documents to training shards: language, near duplicates, benchmark overlap, source mix and sharding.
 
 Each stage is a function of a session, the documents that the stage before kept, and the folder of input tables.
+No stage changes a text, however long, or any further column; an empty table stays empty. Documents whose text is
+null or has no letter go in the first stage, and repeated rows in the second. A null id, language, source or length
+never costs a document its place. The operators' docstrings say how ties are broken.
 """
 
 from pyspark.sql import DataFrame, SparkSession
