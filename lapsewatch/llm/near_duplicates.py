@@ -4,7 +4,7 @@
 2. Nodes that agree in a band of their signatures share a bucket. All buckets with the same lowest node, their pivot,
    form a star. Every candidate pair lies within a star, but no pair is ever written out.
 3. A task verifies a tile of a few hundred texts on their full shingle sets, and returns a spanning forest of the
-   links. A small star is one tile. A crowded one is cut into blocks, and each block is verified with the pivot.
+   links. A small star is one tile. A crowded one is probed: cut into small tiles that each include the pivot.
 4. What crowded stars leave open is settled exactly. Texts whose group shares too few shingles with any other are
    ruled out, which disposes of mere boilerplate; the rest meet in tiles, except two blocks of the largest group.
 
@@ -27,6 +27,9 @@ from lapsewatch.llm.texts import lists_by_owner, map_texts
 from lapsewatch.llm.words import Words, dense_ids
 from lapsewatch.sources.storage import checkpoint
 
+# Probing a crowded star need not be complete, so its tiles can be small, which spreads them more evenly.
+PROBES_PER_BLOCK = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -138,10 +141,11 @@ def _find_groups(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     found = look_up(docs.select("doc_id", "text"), _identity(), wanted, "wanted")
     texts = checkpoint(found.select("wanted.node", "text").dropDuplicates(["node"]))
 
-    own_block = F.array(F.pmod(F.xxhash64(pivot, node), blocks))
-    block = F.explode(F.when(node == pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(own_block))
-    seats = stars.select(node, node.alias("group"), pivot, block.alias("block"))
-    groups = checkpoint(connected_components(_verify(seats, ["pivot", "block"], texts, similarity)))
+    probes = F.when(blocks > 1, blocks * PROBES_PER_BLOCK).otherwise(1)
+    own_probe = F.array(F.pmod(F.xxhash64(pivot, node), probes))
+    probe = F.explode(F.when(node == pivot, F.sequence(F.lit(0), probes - 1)).otherwise(own_probe))
+    seats = stars.select(node, node.alias("group"), pivot, probe.alias("probe"))
+    groups = checkpoint(connected_components(_verify(seats, ["pivot", "probe"], texts, similarity)))
 
     crowded = stars.where(blocks > 1)
     if crowded.isEmpty():
