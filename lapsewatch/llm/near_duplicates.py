@@ -13,6 +13,7 @@ tiles only become more, not larger.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.components import connected_components, merge_groups
 from lapsewatch.llm.frames import look_up, nulls_last, record, spare_name, spread_join, with_group_summary
 from lapsewatch.llm.superminhash import band_keys, shingle_sets, signatures
-from lapsewatch.llm.texts import lists_by_owner, map_texts
+from lapsewatch.llm.texts import blocks, map_texts
 from lapsewatch.llm.words import Words, dense_ids
 from lapsewatch.sources.storage import checkpoint
 
@@ -131,7 +132,7 @@ def _blocks(similarity: Similarity, counted: Column) -> Column:
 
 
 def _find_groups(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    node, pivot, blocks = F.col("node"), F.col("pivot"), F.col("blocks")
+    node, pivot, is_crowded = F.col("node"), F.col("pivot"), F.col("blocks") > 1
     entries = nodes.select(node, "n_shingles", F.explode("bands").alias("bucket"))
     bucketed = with_group_summary(entries, "bucket", "node", pivot=F.min(node), members=F.count("*"))
     rays = bucketed.where(F.col("members") > 1).select(pivot, node, "n_shingles").distinct()
@@ -141,13 +142,13 @@ def _find_groups(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     found = look_up(docs.select("doc_id", "text"), _identity(), wanted, "wanted")
     texts = checkpoint(found.select("wanted.node", "text").dropDuplicates(["node"]))
 
-    probes = F.when(blocks > 1, blocks * PROBES_PER_BLOCK).otherwise(1)
+    probes = F.when(is_crowded, F.col("blocks") * PROBES_PER_BLOCK).otherwise(1)
     own_probe = F.array(F.pmod(F.xxhash64(pivot, node), probes))
     probe = F.explode(F.when(node == pivot, F.sequence(F.lit(0), probes - 1)).otherwise(own_probe))
     seats = stars.select(node, node.alias("group"), pivot, probe.alias("probe"))
     groups = checkpoint(connected_components(_verify(seats, ["pivot", "probe"], texts, similarity)))
 
-    crowded = stars.where(blocks > 1)
+    crowded = stars.where(is_crowded)
     if crowded.isEmpty():
         return groups
     seats = _open_comparisons(_with_groups(crowded, groups), texts, similarity)
@@ -183,12 +184,18 @@ def _open_comparisons(members: DataFrame, texts: DataFrame, similarity: Similari
 def _shingles_shared_outside(members: DataFrame, similarity: Similarity) -> DataFrame:
     """How many shingles of each group occur in another group too: all of them, less those that only it has."""
 
-    def distinct_shingles(texts: list[bytes]) -> list:
-        hashes, owners = shingle_sets(texts, similarity.shingle_words)
-        return [lists_by_owner(pa.array(hashes.view(np.int64)), owners, len(texts))]
-
-    hashed = members.select("group", map_texts("text", distinct_shingles, "hashes array<long>").alias("set"))
-    holdings = hashed.select("group", F.explode("set.hashes").alias("shingle")).distinct()
+    def list_holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch["group"].to_numpy()
+            for texts in blocks(batch["text"]):
+                hashes, owners = shingle_sets(texts, similarity.shingle_words)
+                held = pa.table({"group": groups[owners], "shingle": hashes.view(np.int64)})
+                yield from held.group_by(held.column_names, use_threads=False).aggregate([]).to_batches()
+                groups = groups[len(texts) :]
+
+    # Side by side, the texts of a group hand on the shingles that they have in common only once.
+    side_by_side = members.select("group", F.col("text").cast("binary")).sortWithinPartitions("group")
+    holdings = side_by_side.mapInArrow(list_holdings, "group long, shingle long").distinct()
     counts = (
         holdings.withColumn("holder", F.col("group"))
         .groupingSets([["holder"], ["shingle"]], "holder", "shingle")
