@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from lapsewatch.llm.frames import look_up, nulls_last, record, salt, spread_join
 from lapsewatch.llm.warc_records import Record, digest_of, encode_record, read_records
-from lapsewatch.sources.storage import list_names, write_text
+from lapsewatch.sources.storage import list_names, qualified_path, write_text
 
 MAX_RECORD_BYTES = 1 << 30
 RECORD_SCHEMA = (
@@ -44,6 +44,7 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captur
     nor a second copy. ``_SUCCESS`` is written last.
     """
     spark = pages.sparkSession
+    folder = qualified_path(spark, folder)
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty.")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -192,8 +193,6 @@ def _describe(found: Record) -> dict:
 
 
 def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system of a path as Spark spells it, and the path inside that system."""
+    """The file system of a qualified path as Spark spells it, and the path inside that system."""
     parts = urlsplit(quote(path, "/:@"))
-    if not parts.scheme:
-        return pyarrow.fs.LocalFileSystem(), path
     return pyarrow.fs.FileSystem.from_uri(parts._replace(scheme=parts.scheme.replace("s3a", "s3")).geturl())
