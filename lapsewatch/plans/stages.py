@@ -6,7 +6,6 @@ Stages share nothing but the settings and stored tables, so any of them can run
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapsewatch.models.registry import ModelRegistry, new_run_id
 from lapsewatch.plans.features import build_master, read_measures
