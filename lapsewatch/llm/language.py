@@ -143,7 +143,8 @@ def _has_letter() -> Column:
 
 def _familiar_buckets(features: np.ndarray, settings: SubwordSettings) -> np.ndarray:
     counts = np.zeros(1 << settings.bucket_bits, np.int64)
-    np.add.at(counts, features.ravel(), 1)
+    for example in features:
+        np.add.at(counts, example, 1)
     falling = np.sort(counts)[::-1]
     rarest = falling[np.searchsorted(np.cumsum(falling), FAMILIAR_MASS * features.size)]
     return (counts >= rarest).astype(np.float32)

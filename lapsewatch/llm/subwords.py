@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.texts import map_texts
@@ -22,6 +22,8 @@ from lapsewatch.sources.storage import read_text, write_text
 from lapsewatch.sources.tables import table_path
 
 _END_OF_TEXT = b" \x03"
+# The examples are fetched in this many parts, since Spark holds several copies of a result while it hands it over.
+_FETCHES = 16
 
 
 @dataclass(frozen=True)
@@ -147,11 +149,12 @@ def draw_examples(labelled: DataFrame, settings: SubwordSettings) -> tuple[np.nd
 
     drawn = map_texts("text", draw, "drawn binary")["drawn"].alias("drawn")
     examples = labelled.select(lottery("text", settings.seed + 1).alias("lot"), "label", drawn).distinct()
-    table = examples.orderBy("lot", "label").limit(settings.max_examples).toArrow()
-    features = np.empty((len(table), settings.draws), np.int32)
-    for row, value in zip(features, table["drawn"]):
-        row[:] = np.frombuffer(value.as_buffer(), np.int32)
-    return features, table["label"].to_pylist()
+    chosen = examples.orderBy("lot", "label").limit(settings.max_examples)
+    numbered = chosen.select(F.row_number().over(Window.orderBy("lot", "label")) - 1, "label", "drawn")
+    features, labels = np.empty((settings.max_examples, settings.draws), np.int32), {}
+    for number, label, buckets in numbered.repartition(_FETCHES).toLocalIterator():
+        features[number], labels[number] = np.frombuffer(buckets, np.int32), label
+    return features[: len(labels)], [labels[number] for number in range(len(labels))]
 
 
 def descend(features: np.ndarray, targets: np.ndarray, classes: int, settings: SubwordSettings) -> SubwordModel:
