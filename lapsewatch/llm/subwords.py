@@ -5,6 +5,7 @@ features' vectors, and a linear softmax turns that mean into class probabilities
 
 Executors draw the training examples and score whole texts. Only the gradient descent runs in the calling process, on
 at most ``max_examples`` rows of ``draws`` features each, however large the corpus and however long its texts.
+A long text is read piece by piece, so a task's arrays do not grow with it. No feature spans two pieces.
 """
 
 import json
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.texts import map_texts
+from lapsewatch.llm.texts import map_texts, pieces
 from lapsewatch.llm.words import GOLDEN, Words
 from lapsewatch.sources.storage import read_text, write_text
 from lapsewatch.sources.tables import table_path
@@ -120,13 +121,27 @@ def hashed_features(texts: list[bytes], settings: SubwordSettings) -> Iterator[t
 def feature_means(texts: list[bytes], tables: np.ndarray, settings: SubwordSettings) -> tuple[np.ndarray, np.ndarray]:
     """The mean of each table over all features of each text, and each text's number of features."""
     sums, counts = np.zeros((len(texts), len(tables))), np.zeros(len(texts), np.int64)
-    for buckets, bounds in hashed_features(texts, settings):
-        counts += np.diff(bounds)
-        for column, table in enumerate(tables):
-            sums[:, column] += np.add.reduceat(table.take(buckets), bounds[:-1])
+    for owners, parts in pieces(texts):
+        for buckets, bounds in hashed_features(parts, settings):
+            counts[owners] += np.diff(bounds)
+            sums[owners] += np.column_stack([np.add.reduceat(table.take(buckets), bounds[:-1]) for table in tables])
     return sums / counts[:, None], counts
 
 
+def draw_features(texts: list[bytes], settings: SubwordSettings) -> np.ndarray:
+    """``draws`` buckets of each text. A piece takes over each draw with its share of the features seen so far."""
+    random = np.random.default_rng(settings.seed)
+    drawn, seen = np.empty((len(texts), settings.draws), np.int32), np.zeros(len(texts), np.int64)
+    for owners, parts in pieces(texts):
+        places = random.random(settings.draws)
+        kinds = [np.split(buckets, bounds[1:-1]) for buckets, bounds in hashed_features(parts, settings)]
+        for owner, own in zip(owners, map(np.concatenate, zip(*kinds))):
+            seen[owner] += len(own)
+            picks = (places * seen[owner]).astype(np.int64)
+            np.copyto(drawn[owner], own.take(picks, mode="clip"), where=picks < len(own))
+    return drawn
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Probabilities from one row of logits per text."""
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -140,12 +155,9 @@ def lottery(value: Column | str, seed: int) -> Column:
 
 def draw_examples(labelled: DataFrame, settings: SubwordSettings) -> tuple[np.ndarray, list]:
     """Feature draws and labels of up to ``max_examples`` distinct (``text``, ``label``) rows, in a seeded order."""
-    places = np.random.default_rng(settings.seed).random(settings.draws)
 
     def draw(texts: list[bytes]) -> list:
-        kinds = [np.split(buckets, bounds[1:-1]) for buckets, bounds in hashed_features(texts, settings)]
-        features = map(np.concatenate, zip(*kinds))
-        return [[own[(places * len(own)).astype(np.int64)].astype(np.int32).tobytes() for own in features]]
+        return [[buckets.tobytes() for buckets in draw_features(texts, settings)]]
 
     drawn = map_texts("text", draw, "drawn binary")["drawn"].alias("drawn")
     examples = labelled.select(lottery("text", settings.seed + 1).alias("lot"), "label", drawn).distinct()

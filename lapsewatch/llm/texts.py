@@ -1,5 +1,6 @@
 """Running array code over a text column, a few hundred kilobytes at a time."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -15,6 +16,9 @@ BLOCK_BYTES = 1 << 18
 # What a row weighs besides its text, so that a block of tiny texts is bounded as well.
 ROW_BYTES = 128
 
+_UP_TO_SPACE = re.compile(rb".+(?=\s)", re.DOTALL)
+_UP_TO_CHARACTER = re.compile(rb".+(?=[^\x80-\xBF])", re.DOTALL)
+
 
 def blocks(texts: pa.Array) -> Iterator[list[bytes]]:
     """Cut binary values into runs of about ``BLOCK_BYTES``. No value is ever split."""
@@ -24,6 +28,25 @@ def blocks(texts: pa.Array) -> Iterator[list[bytes]]:
         yield texts[start:end].to_pylist()
 
 
+def pieces(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Go through texts ``BLOCK_BYTES`` at a time: the numbers of those not yet used up, and the next piece of each.
+
+    A piece ends before white space or, failing that, between two characters. An empty text is one piece.
+    """
+
+    def end_of_piece(text: bytes, start: int) -> int:
+        if (limit := start + BLOCK_BYTES) >= len(text):
+            return len(text)
+        piece = _UP_TO_SPACE.match(text, start, limit + 1) or _UP_TO_CHARACTER.match(text, start, limit + 1)
+        return piece.end() if piece else limit
+
+    starts = dict.fromkeys(range(len(texts)), 0)
+    while starts:
+        ends = {number: end_of_piece(texts[number], start) for number, start in starts.items()}
+        yield list(ends), [texts[number][starts[number] : end] for number, end in ends.items()]
+        starts = {number: end for number, end in ends.items() if end < len(texts[number])}
+
+
 def map_texts(text: Column | str, work: Callable[[list[bytes]], Sequence], schema: str) -> Column:
     """A struct for every text. ``work`` gets whole UTF-8 texts, null as empty, and returns one sequence per field."""
     struct = StructType.fromDDL(schema)

@@ -1,5 +1,6 @@
 """The quality and language classifiers. Texts that do not come from the sample tables are made up."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -15,7 +16,14 @@ from lapsewatch.llm.language import (
 )
 from lapsewatch.llm.quality_model import fit_quality_model, score_quality
 from lapsewatch.llm.queries import predicted_languages, quality_scores, read_corpus_table
-from lapsewatch.llm.subwords import SubwordSettings, descend, draw_examples, feature_means, hashed_features
+from lapsewatch.llm.subwords import (
+    SubwordSettings,
+    descend,
+    draw_examples,
+    draw_features,
+    feature_means,
+    hashed_features,
+)
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_passed_through,
@@ -125,3 +133,21 @@ def test_scoring_tables_give_the_logits_of_the_mean_embedding(classes):
     tables, output = model.scoring_tables()
     expected = [model.embeddings[buckets].mean(axis=0) @ model.weights for buckets in alone]
     assert np.allclose(feature_means(texts, tables, settings)[0] @ output, expected, atol=1e-6)
+
+
+def test_a_huge_text_is_read_whole_in_little_memory():
+    settings, texts = SubwordSettings(draws=4096), [b"aaa " * 2_000_000 + b"zzz " * 6_000_000, b"aaa aaa"]
+    is_late = np.zeros((1, 1 << settings.bucket_bits), np.float32)
+    for text, mark in ((b"zzz zzz", 1), (b"aaa aaa", 0)):
+        for buckets, _ in hashed_features([text], settings):
+            is_late[0, buckets] = mark
+
+    tracemalloc.start()
+    (means, _), drawn = feature_means(texts, is_late, settings), draw_features(texts, settings)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+
+    # Of a word's six features, only the pair of equal words is common to both parts.
+    assert means[:, 0] == pytest.approx([0.75 * 5 / 6, 0], abs=1e-4)
+    assert is_late[0, drawn].mean(axis=1) == pytest.approx(means[:, 0], abs=0.03)
+    assert peak < len(texts[0])

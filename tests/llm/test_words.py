@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lapsewatch.llm.texts import BLOCK_BYTES, blocks
+from lapsewatch.llm.texts import BLOCK_BYTES, blocks, pieces
 from lapsewatch.llm.words import Words
 
 PIECES = st.sampled_from(["a", "b", "A", "é", " ", "\n", "\x00", "abcdefgh", "x" * 31])
@@ -37,3 +37,15 @@ def test_blocks_hold_every_text_whole_and_in_order():
     parts = list(blocks(pa.array(texts)))
     assert sum(parts, []) == texts and len(parts) > 4
     assert not list(blocks(pa.array([], pa.binary())))
+
+
+def test_pieces_cover_every_text_and_split_neither_words_nor_characters():
+    texts = [b"", b"seven b\n" * 99_000, (" " + "語😀" * 99_000).encode(), b"x" * BLOCK_BYTES, b"\x80" * 600_000]
+    parts = [[] for _ in texts]
+    for owners, found in pieces(texts):
+        for owner, piece in zip(owners, found, strict=True):
+            parts[owner].append(piece)
+    assert [b"".join(own) for own in parts] == texts and max(map(len, sum(parts, []))) == BLOCK_BYTES
+    assert [word for piece in parts[1] for word in piece.split()] == texts[1].split()
+    assert "".join(piece.decode() for piece in parts[2]) == texts[2].decode()
+    assert len(parts[0]) == len(parts[3]) == 1
