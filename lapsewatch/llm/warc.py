@@ -3,6 +3,7 @@
 Tasks stream the files through Arrow's file systems, so a folder may be on a shared mount, HDFS, S3 or GCS.
 """
 
+import io
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -67,7 +68,8 @@ def read_warc(
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1 in base32) describe the full payload, also for a revisit, whose own
     ``payload`` is null. Without ``payloads`` they are still verified, but not handed on. A faulty record stops the job,
-    or, unless ``strict``, comes back with its ``problem``. A folder without archives gives no rows.
+    or, unless ``strict``, comes back with its ``problem``, and the records after it are still read. A folder without
+    archives gives no rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
@@ -75,7 +77,7 @@ def read_warc(
         rows, held = [], 0
         for file in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             file_system, location = _locate(file)
-            with file_system.open_input_stream(location, compression=None, buffer_size=1 << 20) as stream:
+            with io.BufferedReader(file_system.open_input_file(location), 1 << 20) as stream:
                 for found in read_records(stream, max_record_bytes):
                     if found.problem and strict:
                         raise ValueError(f"{file} at byte {found.offset}: {found.problem}")

@@ -5,12 +5,16 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 READ_BYTES = 1 << 14
 COMPRESSION_LEVEL = 4
 
 _GZIP = 16 + zlib.MAX_WBITS
+_GZIP_MAGIC = re.compile(b"\x1f\x8b\x08")
+# Enough of a gzip member for its header, its first Huffman tables and a few bytes of content.
+_PROBE_BYTES = 1 << 12
 _BLANK_LINE = b"\r\n\r\n"
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
@@ -39,26 +43,41 @@ def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
 def read_records(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
     """Inflate a file member by member, holding one record at a time.
 
-    A record that is too long is reported without being held. Damage to the compression is reported too, and ends the
-    file, since the next member's start is then unknown.
+    A record that is too long is reported without being held. Damage to the compression is reported too, and reading
+    goes on at the next member that begins like a record. Only then does the stream have to seek.
     """
     pending, position = b"", 0
     while pending := pending or stream.read(READ_BYTES):
         inflater, offset, parts, size = zlib.decompressobj(_GZIP), position, [], 0
-        while not inflater.eof:
-            if not (pending := pending or stream.read(READ_BYTES)):
-                yield Record(offset, {}, None, "truncated gzip member")
-                return
-            try:
+        with suppress(zlib.error):
+            while not inflater.eof and (pending := pending or stream.read(READ_BYTES)):
                 part = inflater.decompress(pending)
-            except zlib.error:
-                yield Record(offset, {}, None, "damaged gzip member")
-                return
-            position += len(pending) - len(inflater.unused_data)
-            pending, size = inflater.unused_data, size + len(part)
-            if size <= max_record_bytes:
-                parts.append(part)
-        yield _parse(offset, b"".join(parts)) if size <= max_record_bytes else Record(offset, {}, None, "too long")
+                position += len(pending) - len(inflater.unused_data)
+                pending, size = inflater.unused_data, size + len(part)
+                if size <= max_record_bytes:
+                    parts.append(part)
+        if not inflater.eof:
+            yield Record(offset, {}, None, "damaged gzip member" if pending else "truncated gzip member")
+            pending, position = b"", stream.seek(_next_record(stream, offset + 1))
+        elif size > max_record_bytes:
+            yield Record(offset, {}, None, "too long")
+        else:
+            yield _parse(offset, b"".join(parts))
+
+
+def _next_record(stream: BinaryIO, position: int) -> int:
+    """The offset of the first gzip member from ``position`` on that begins like a record, or else of the file's end."""
+    while True:
+        stream.seek(position)
+        window = stream.read(READ_BYTES + _PROBE_BYTES)
+        for magic in _GZIP_MAGIC.finditer(window):
+            probe = window[magic.start() : magic.start() + _PROBE_BYTES]
+            with suppress(zlib.error):
+                if zlib.decompressobj(_GZIP).decompress(probe, len(b"WARC/")) == b"WARC/":
+                    return position + magic.start()
+        if len(window) <= READ_BYTES:
+            return position + len(window)
+        position += READ_BYTES
 
 
 def _parse(offset: int, member: bytes) -> Record:

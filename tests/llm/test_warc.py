@@ -96,3 +96,22 @@ def test_a_faulty_record_stops_only_a_strict_read(spark, tmp_path):
     assert [row.problem for row in lenient.collect()] == [None, "wrong block digest"]
     with pytest.raises(PythonException, match=f"at byte {len(GOOD)}: wrong block digest"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("read_bytes", [7, 1 << 14])
+def test_damage_anywhere_in_a_member_costs_no_other_record(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc_records, "READ_BYTES", read_bytes)
+    cut_off = [GOOD[:at] for at in range(1, len(GOOD))]
+    flipped = [GOOD[:at] + bytes([GOOD[at] ^ 0xFF]) + GOOD[at + 1 :] for at in range(10, len(GOOD))]
+    false_starts = b"junk\x1f\x8b\x08" * 5000 + gzip.compress(b"no record")
+    for damaged in (*cut_off, *flipped, false_starts):
+        found = list(read_records(io.BytesIO(GOOD + damaged + GOOD * 2), 1 << 20))
+        assert [record.payload for record in found] == [b"body", None, b"body", b"body"]
+        assert found[1].problem and found[2].offset == len(GOOD + damaged)
+
+
+def test_a_lenient_read_goes_on_after_a_gap_in_a_file(spark, tmp_path):
+    large = encode_record({}, random.Random(0).randbytes(3_000_000))
+    (tmp_path / "crawl.warc.gz").write_bytes(GOOD + large[:2_500_000] + GOOD + GOOD[:20])
+    records = read_warc(spark, str(tmp_path), strict=False).collect()
+    assert [row.problem is None for row in records] == [True, False, True, False]
