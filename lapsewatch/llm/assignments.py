@@ -25,18 +25,28 @@ SENSITIVE_WORDS = {
 }
 # Last words of names that describe a credential instead of holding it.
 DESCRIBING_WORDS = frozenset("count dir endpoint env field file id label length name path prompt size type url".split())
+# Functions whose first argument names a setting, and whose second is its value or its default.
+SETTING_CALLS = ("define", "get", "getenv", "getProperty", "put", "set", "setdefault", "setenv", "setProperty")
 MIN_SECRET_CHARS = 6
 
-_HINT = re.compile("pass|pwd|secret|key|token|credential|auth")
+_HINT = re.compile("pass|pwd|secret|key|token|credential|auth|://")
+_IN_SETTING_CALL = "|".join(rf"(?<=\b{name}\()" for name in SETTING_CALLS)
 _PLACEHOLDER = re.compile(r"<.*>|\{\{.*\}\}|your[\W_].*|change.?me|example|redacted|required|undefined", re.I)
 _TARGET = re.compile(
-    r"""<(?P<element>[\w.-]++)>(?P<content>[^<\n]++)</
+    rf"""<(?P<element>[\w.-]++)>(?P<content>[^<\n]++)</
+    | ://[^\s:/@]*+:(?P<login>[^\s/?\#@"',]++)@
+    | (?=["'])(?:{_IN_SETTING_CALL})["'](?P<argument>[\w.-]++)["'],\s*+
+    | \.(?:set|with)_?(?P<setter>\w++)\(
+    | (?<!\S)(?:(?:\#define|ENV|setenv)[ \t]++|--)(?P<directive>[\w.-]++)[ \t]++(?![-=:])
     | (?:name|key)=["'](?P<attribute>[\w.-]++)["']\s++value=
     | (?<![\w.-])(?P<name>[\w.-]++)["']?\]?
       (?:[ \t]*+:[ \t]*+&?(?:[sS]tr(?:ing)?|bytes|Final)(?=[ \t]*+=))?
       (?P<operator>[ \t]*+(?::=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*+)""",
     re.VERBOSE,
 )
+_NAME_GROUPS = ("name", "element", "attribute", "argument", "setter", "directive")
+# These forms end after their value, so the match holds it already.
+_VALUE_GROUPS = ("content", "login")
 _OPERAND = re.compile(
     r"""(?:\(\s*+)?[bfru]{0,2}(?P<quote>(?P<multiline>\"\"\"|'''|`)|["'])
       (?P<string>(?:\\.|(?!(?P=quote))(?(multiline)[^\\]|[^\\\n]))*+)(?P=quote)
@@ -88,19 +98,22 @@ def name_weight(name: str) -> float:
 def parse_assignments(text: str, position: int, end: int, constants: dict[str, Assignment]) -> Iterator[Assignment]:
     """The assignments in a stretch of text, in order. A name in a value stands for its latest earlier assignment.
 
-    A value may hold assignments of its own, as a connection string or the query of a URL does.
+    Besides operators, these assign: XML elements and attributes, setters, ``SETTING_CALLS``, directives such as
+    ``#define``, long command-line options, and the login of a URL, whose name is ``password``. A value may hold
+    assignments of its own, as a connection string or the query of a URL does.
     """
     while target := _TARGET.search(text, position, end):
-        assignment = Assignment(target["name"] or target["element"] or target["attribute"])
-        operands = [] if target["element"] else list(_operands(text, target.end(), end))
+        assignment = Assignment(next(filter(None, target.group(*_NAME_GROUPS)), "password"))
+        operands = [] if target.lastgroup in _VALUE_GROUPS else list(_operands(text, target.end(), end))
         _add_value(assignment, target, operands, constants)
         constants[assignment.name] = assignment
         yield assignment
         for operand in operands:
             if operand["quote"]:
                 yield from parse_assignments(text, *operand.span("string"), constants)
-            elif "?" in operand["bare"]:
-                yield from parse_assignments(text, text.rfind("?", *operand.span()) + 1, operand.end(), constants)
+            else:
+                for stretch in _url_parts(text, *operand.span("bare")):
+                    yield from parse_assignments(text, *stretch, constants)
         position = [target, *operands][-1].end()
 
 
@@ -109,7 +122,7 @@ def scored_literals(text: str) -> list[tuple[int, int, float, str]]:
 
     The score is the name's weight, lowered for a constant of fewer than eight different characters.
     """
-    if not ("=" in text or ":" in text or "</" in text) or not _HINT.search(text.lower()):
+    if not _HINT.search(text.lower()):
         return []
     found = {}
     for assignment in reversed(list(parse_assignments(text, 0, len(text), {}))):
@@ -131,10 +144,20 @@ def _operands(text: str, position: int, end: int) -> Iterator[re.Match]:
         position = joiner.end()
 
 
+def _url_parts(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The address and the query of an unquoted value, if it has them. Taking the last of each bounds the nesting."""
+    query = text.rfind("?", start, end)
+    address_end = end if query < 0 else query
+    if (address := text.rfind("://", start, address_end)) >= 0:
+        yield address, address_end
+    if query >= 0:
+        yield query + 1, end
+
+
 def _add_value(assignment: Assignment, target: re.Match, operands: list[re.Match], constants: dict) -> None:
     text, operator = target.string, target["operator"] or "="
-    if target["element"]:
-        _add_template(assignment, text, *target.span("content"), constants)
+    if target.lastgroup in _VALUE_GROUPS:
+        _add_template(assignment, text, *target.span(target.lastgroup), constants)
     if "+" in operator and assignment.name in constants:
         assignment.add_constant(constants[assignment.name])
     for operand in filter(lambda operand: not operand["call"], operands):

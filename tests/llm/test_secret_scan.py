@@ -67,6 +67,14 @@ def test_the_sample_and_odd_rows_match_brute_force(spark, sample_dir, tmp_path):
         ('PART=n0t!real\nSECRET="${PART}-tail9"', ["-tail9", "n0t!real"]),
         ('token = "b1ue!"\ntoken += "horse"', ["b1ue!", "horse"]),
         ('v = "first value"\nv = "other one!"\npassword = v\nv = "third value"', ["other one!"]),
+        ("Connect to postgres://app:n0t!real9@db.example.org:5432/shop today.", ["n0t!real9"]),
+        ("CACHE=redis://:b1ue!horse@example.org/0?pwd=n0t!real9", ["b1ue!horse", "n0t!real9"]),
+        ('word = "b1ue!horse"\ndsn = f"mysql://app:{word}@example.org"', ["b1ue!horse"]),
+        ("define('DB_PASSWORD', 'b1ue horse');", ["b1ue horse"]),
+        ('value = os.getenv("API_TOKEN", "fall back #9")', ["fall back #9"]),
+        ('String word = "b1ue!horse";\nsource.setPassword(word);', ["b1ue!horse"]),
+        ('#define WIFI_PASS "b1ue!horse"\nENV SIGNING_KEY n0t!real9', ["b1ue!horse", "n0t!real9"]),
+        ("backup --user somebody --password n0t!real9 --quiet", ["n0t!real9"]),
     ],
 )
 def test_literals_that_reach_a_sensitive_name_are_found(text, expected):
@@ -82,6 +90,9 @@ def test_literals_that_reach_a_sensitive_name_are_found(text, expected):
         'password = "${DB_PASSWORD}"\ntoken = "<your token>"\nsecret = "$FROM_VAULT"\npwd = "********"',
         'if password == "blue horse #7": pass',
         "The secret: nobody really knows.",
+        "https://example.org:8080/@somebody and ssh://git@example.org:22 and amqp://app:${FROM_VAULT}@example.org",
+        'columns = ("password", "created_on"); user.setPassword(typed); field.setPasswordPrompt("Enter it here")',
+        "Give --password together with --token --verbose9 to log in.",
     ],
 )
 def test_harmless_literals_are_left_alone(text):
@@ -93,6 +104,7 @@ def test_hostile_input_takes_linear_work():
     assert literals(doubling) == ["b1ue!horse"]
     assert literals("token " + "a" * 500_000 + " " * 500_000 + '"' * 1001 + "= " + "x=(" * 50_000) == []
     assert literals("token " + "x=1 + " * 50_000) == literals("token " + "x=" * 100_000 + "(") == []
+    assert literals("x=a://b:" * 50_000) == literals("://:" * 100_000) == literals("token " + ".set" * 100_000) == []
 
 
 def test_redaction_covers_every_finding_and_nothing_else(spark):
