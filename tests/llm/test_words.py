@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lapsewatch.llm.texts import BLOCK_BYTES, blocks, pieces
@@ -12,6 +12,8 @@ PIECES = st.sampled_from(["a", "b", "A", "é", " ", "\n", "\x00", "abcdefgh", "x
 TEXTS = st.lists(st.lists(PIECES, max_size=16).map(lambda pieces: "".join(pieces).encode()), min_size=1, max_size=5)
 
 
+# The first call loads parts of Arrow, which can take longer than an example is given by default.
+@settings(deadline=None)
 @given(TEXTS, st.integers(1, 5))
 def test_shingles_are_equal_exactly_when_their_words_are(texts, width):
     expected = [
