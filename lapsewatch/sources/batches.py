@@ -100,20 +100,24 @@ class ChangeLog:
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame]
 
-    def add(self, rows: DataFrame, batch_id: int, complete: bool = False) -> bool:
-        """Store a batch's rows, which supersede all earlier ones if ``complete``. Say whether the batch was new."""
+    def add(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store a batch's rows. Say whether the batch was new."""
         if self._journal.note(batch_id) is not None:
             return False
-        live = range(batch_id, batch_id) if complete else self._live(batch_id)
+        live = self._live(batch_id)
         if len(live) >= MAX_PIECES:
             rows, live = self.merge(self.read(before=batch_id).unionByName(rows)), range(batch_id, batch_id)
         write_table(rows, self._piece(batch_id))
         self._journal.finish(batch_id, str(live.start))
         return True
 
+    def batches(self) -> int:
+        """How many batches are finished."""
+        return self._journal.count()
+
     def read(self, before: int | None = None) -> DataFrame:
         """The unmerged rows as all finished batches left them, or as those before the given one did."""
-        pieces = [self._piece(number) for number in self._live(self._journal.count() if before is None else before)]
+        pieces = [self._piece(number) for number in self._live(self.batches() if before is None else before)]
         if not pieces:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*pieces)
@@ -138,13 +142,17 @@ class UpsertTable:
     schema: str
     keys: Sequence[str]
 
-    def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None, complete: bool = False) -> bool:
-        """Drop the keys of ``removed``, or all if ``complete``, then put ``rows`` in. Say whether the batch was new."""
+    def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> bool:
+        """Drop the keys of ``removed``, then put ``rows`` in. Say whether the batch was new."""
         changes = rows.withColumn("_version", F.lit(2 * batch_id + 1).cast("long"))
         if removed is not None:
             gone = removed.select(*self.keys, F.lit(2 * batch_id).cast("long").alias("_version")).distinct()
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        return self._log.add(changes, batch_id, complete)
+        return self._log.add(changes, batch_id)
+
+    def batches(self) -> int:
+        """How many batches are finished."""
+        return self._log.batches()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before the given batch."""

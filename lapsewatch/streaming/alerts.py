@@ -14,7 +14,7 @@ from lapsewatch.streaming.summaries import Summary
 
 SILENT_DAYS = 14
 
-_COLUMNS = "last_active_date date, alert_date date, returned_on date, silent_days int"
+_COLUMNS = "last_active_date date, alert_date date, returned_on date"
 
 
 def active_spans(intervals: DataFrame, silent_days: int = SILENT_DAYS) -> DataFrame:
@@ -25,15 +25,13 @@ def active_spans(intervals: DataFrame, silent_days: int = SILENT_DAYS) -> DataFr
 def silences(intervals: DataFrame, today: Column, silent_days: int = SILENT_DAYS) -> DataFrame:
     """One alert per active span that is followed by a long enough silence, whether or not that has ended."""
     returned_on = F.lead("start_date").over(Window.partitionBy("msno").orderBy("start_date"))
-    last_silent_day = F.coalesce(F.date_sub(returned_on, 1), today)
     alerts = active_spans(intervals, silent_days).select(
         "msno",
         F.col("end_date").alias("last_active_date"),
         F.date_add("end_date", silent_days).alias("alert_date"),
         returned_on.alias("returned_on"),
-        F.datediff(last_silent_day, "end_date").alias("silent_days"),
     )
-    return alerts.where(F.col("silent_days") >= silent_days)
+    return alerts.where(_days_of_silence(today) >= silent_days)
 
 
 def start_inactivity_alerts(
@@ -49,8 +47,9 @@ def start_inactivity_alerts(
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored alerts, open and closed."""
-    return _alerts().read(spark, folder)
+    """The stored alerts, open and closed. ``silent_days`` is counted here, so that no new day rewrites an open one."""
+    alerts = _alerts().read(spark, folder)
+    return alerts.withColumn("silent_days", _days_of_silence(F.col("latest_day"))).drop("latest_day")
 
 
 def stream_inactivity_alerts(
@@ -62,6 +61,13 @@ def stream_inactivity_alerts(
     return read_alerts(spark, folder)
 
 
+def _days_of_silence(today: Column) -> Column:
+    return F.datediff(F.coalesce(F.date_sub("returned_on", 1), today), "last_active_date")
+
+
 def _alerts(silent_days: int = SILENT_DAYS) -> Summary:
+    def falls_due(was: Column, latest: Column) -> Column:
+        return F.col("end_date").between(F.date_sub(was, silent_days - 1), F.date_sub(latest, silent_days))
+
     steps = (partial(step, silent_days=silent_days) for step in (active_spans, silences))
-    return Summary("alerts", _COLUMNS, "end_date", *steps)
+    return Summary("alerts", _COLUMNS, "end_date", *steps, falls_due)

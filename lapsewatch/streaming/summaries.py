@@ -2,24 +2,27 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.operators.joins import lookup_join
-from lapsewatch.operators.rollups import latest_day
-from lapsewatch.sources.batches import ChangeLog, UpsertTable
+from lapsewatch.sources.batches import ChangeLog, Journal, UpsertTable
 from lapsewatch.sources.storage import checkpoint
 from lapsewatch.streaming.runtime import start
 
+_NO_DAY = "undated"
+
 
 @dataclass(frozen=True)
 class Summary:
     """A stored result table with ``msno`` and ``columns`` (as DDL), and the mergeable parts it is derived from.
 
     ``merge`` reduces any parts to fewer of the same shape. ``derive`` turns all parts of some subscribers into their
-    result rows, given the latest value of the parts' column ``day``.
+    result rows, given the latest value of the parts' column ``day``. ``passed`` takes the latest day before and after
+    a batch, and picks the stored parts whose subscribers' results that move changes.
     """
 
     name: str
@@ -27,33 +30,53 @@ class Summary:
     day: str
     merge: Callable[[DataFrame], DataFrame]
     derive: Callable[[DataFrame, Column], DataFrame]
+    passed: Callable[[Column, Column], Column]
 
     def start(self, parts: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
         """Keep the table current from a stream of parts.
 
-        A batch stores its own parts and the results of its own subscribers. Only one that moves the latest day, and so
-        changes the results of those who sent nothing, writes everyone's.
+        A batch stores its own parts, and the results of its own subscribers and of those that ``passed`` picks.
         """
-        state = ChangeLog(parts.sparkSession, f"{folder}/parts", parts.schema, self.merge)
-        results = self._table(parts.sparkSession, folder)
+        spark = parts.sparkSession
+        state, results = ChangeLog(spark, f"{folder}/parts", parts.schema, self.merge), self._table(spark, folder)
+        clock = _clock(spark, folder)
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
             new, old = checkpoint(self.merge(batch)), state.read(before=batch_id)
-            was, newest = new.agg(F.max(self.day)).select(latest_day(old, self.day), "*").first()
-            latest = max(filter(None, (was, newest)), default=None)
-            affected = old if latest != was else lookup_join(old, new.select("msno").distinct(), ["msno"])
-            relevant = affected.unionByName(new)
-            derived = self.derive(relevant, F.lit(latest).cast("date"))
+            was = _day_after(clock, batch_id)
+            latest = max(filter(None, (was, new.agg(F.max(self.day)).first()[0])), default=None)
+            clock.finish(batch_id, str(latest or _NO_DAY))
+
+            changed = new.unionByName(old.where(self.passed(_literal(was), _literal(latest)))).select("msno")
+            relevant = lookup_join(old, changed.distinct(), ["msno"]).unionByName(new) if batch_id else new
+            derived = self.derive(relevant, _literal(latest))
             rows = derived.groupBy("msno").agg(F.collect_list(F.struct(*derived.drop("msno").columns)).alias("rows"))
-            results.upsert(rows, batch_id, removed=None if latest != was else new, complete=latest != was)
+            results.upsert(rows, batch_id, removed=new if batch_id else None)
             state.add(new, batch_id)
 
         return start(parts, folder, add_batch, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The stored results."""
-        return self._table(spark, folder).read().select("msno", F.inline("rows"))
+        """The stored results, with the stream's ``latest_day``."""
+        table = self._table(spark, folder)
+        batches = table.batches()
+        latest = _literal(_day_after(_clock(spark, folder), batches))
+        return table.read(before=batches).select("msno", F.inline("rows"), latest.alias("latest_day"))
 
     def _table(self, spark: SparkSession, folder: str) -> UpsertTable:
         schema = f"msno string, rows array<struct<{self.columns}>>"
         return UpsertTable(spark, f"{folder}/{self.name}", schema, ["msno"])
+
+
+def _clock(spark: SparkSession, folder: str) -> Journal:
+    return Journal(spark, f"{folder}/latest_day")
+
+
+def _day_after(clock: Journal, batches: int) -> date | None:
+    """The latest day that the stream had seen after this many batches."""
+    note = clock.note(batches - 1) if batches else _NO_DAY
+    return None if note == _NO_DAY else date.fromisoformat(note)
+
+
+def _literal(day: date | None) -> Column:
+    return F.lit(day).cast("date")

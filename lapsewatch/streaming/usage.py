@@ -1,8 +1,10 @@
 """Keeping every subscriber's listening measures current from the log stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lapsewatch.functions.dates import trend_cutoff
 from lapsewatch.operators.master import USAGE_MEASURES
 from lapsewatch.operators.rollups import merge_usage_parts, usage_measures, usage_parts
 from lapsewatch.sources.storage import scratch_folder
@@ -10,7 +12,13 @@ from lapsewatch.streaming.runtime import FILES_PER_BATCH, watch_table
 from lapsewatch.streaming.summaries import Summary
 
 _COLUMNS = ", ".join(f"{name} {'double' if 'secs' in name else 'long'}" for name in USAGE_MEASURES)
-_FEATURES = Summary("usage_features", _COLUMNS, "day", merge_usage_parts, usage_measures)
+
+
+def _changes_halves(was: Column, latest: Column) -> Column:
+    return (F.col("day") >= trend_cutoff(was)) & (F.col("day") < trend_cutoff(latest))
+
+
+_FEATURES = Summary("usage_features", _COLUMNS, "day", merge_usage_parts, usage_measures, _changes_halves)
 
 
 def start_usage_features(logs: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -24,7 +32,7 @@ def start_usage_features(logs: DataFrame, folder: str, every: str | None = None)
 
 def read_usage_features(spark: SparkSession, folder: str) -> DataFrame:
     """The stored measures of every subscriber."""
-    return _FEATURES.read(spark, folder)
+    return _FEATURES.read(spark, folder).drop("latest_day")
 
 
 def stream_usage_features(

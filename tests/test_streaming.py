@@ -112,6 +112,20 @@ def test_a_batch_of_one_row_leaves_the_stored_files_alone(spark, tmp_path, name,
     assert 0 < sum(pq.read_metadata(path).num_rows for path in set(folder.rglob("part-*")) - set(before)) <= 4
 
 
+@pytest.mark.parametrize("name", ["stream_usage_features", "stream_inactivity_alerts"])
+def test_a_new_day_writes_only_the_subscribers_whose_results_it_changes(spark, tmp_path, name):
+    def rows_written(number, *rows):
+        before = set(tmp_path.rglob("part-*"))
+        write_rows(tmp_path / "user_logs.parquet" / f"{number}.parquet", "user_logs", named("msno date", *rows))
+        result = JOBS[name](spark, str(tmp_path), str(tmp_path / "state"))
+        assert_matches_sql(result, load_statement(name), str(tmp_path))
+        return sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("part-*")) - before)
+
+    rows_written(0, ("undated", None))
+    assert rows_written(1, *((f"u{day}", 20240100 + day) for day in range(1, 31))) > 45
+    assert rows_written(2, ("u30", 20240131)) <= 4
+
+
 def test_a_late_play_extends_a_session_and_another_joins_two(spark, tmp_path):
     def sessions_after(number, *plays):
         rows = [("a", datetime(2024, 3, 31, *time), song, 10) for time, song in plays]
