@@ -11,13 +11,10 @@ from lapsewatch.operators.joins import skew_join
 from lapsewatch.operators.master import LABEL
 from lapsewatch.operators.ordering import SLICE, one_task_per_slice, slice_by_range
 from lapsewatch.operators.scores import CLASS_COUNTS, count_classes, labelled_scores
+from lapsewatch.operators.sketches import SUMMARY_POINTS, quantile_points
 
 SEGMENT_DIMENSIONS = ("city", "registered_via", "gender")
 
-# A summary's distribution is off by at most 1 / (2 * points) + 1 / accuracy, and the AUC by twice that.
-SUMMARY_POINTS = 1000
-SUMMARY_ACCURACY = 10_000
-
 
 def join_stretches(
     stretches: DataFrame, groups: Sequence[str], order: str, also_sum: Sequence[str] = ()
@@ -83,22 +80,12 @@ def summarised_auc(counted: DataFrame, groups: Sequence[str]) -> DataFrame:
     """
     weighted = counted.unpivot([*groups, "score"], list(CLASS_COUNTS), "class", "n").where(F.col("n") > 0)
     bits = weighted.withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("n")) - 1)))
-    midpoints = F.expr(f"array({', '.join(f'{(i + 0.5) / SUMMARY_POINTS}D' for i in range(SUMMARY_POINTS))})")
-    summaries = (
-        bits.where(F.getbit("n", "bit") == 1)
-        .groupBy(*groups, "class", "bit")
-        .agg(
-            F.sum(F.expr("shiftleft(1L, bit)")).alias("n"),
-            F.percentile_approx("score", midpoints, SUMMARY_ACCURACY).alias("points"),
-        )
-    )
-    # Every point carries its summary's whole count, which scales both classes alike and stays whole.
-    tallies = (
-        summaries.withColumn("score", F.explode("points"))
-        .groupBy(*groups, "score")
-        .agg(*(total(F.when(F.col("class") == name, F.col("n"))).alias(name) for name in CLASS_COUNTS))
+    points = quantile_points(bits.where(F.getbit("n", "bit") == 1), [*groups, "class", "bit"], "score")
+    weight = F.expr("shiftleft(weight, bit)")
+    tallies = points.groupBy(*groups, "score").agg(
+        *(total(F.when(F.col("class") == name, weight)).alias(name) for name in CLASS_COUNTS)
     )
-    areas = auc_of_stretch(join_stretches(tallies.withColumn("wins", _pairs() / 2), groups, "score"))
+    areas = exact_auc(tallies, groups)
     return areas.withColumns({name: F.expr(f"{name} div {SUMMARY_POINTS}") for name in CLASS_COUNTS})
 
 

@@ -45,7 +45,9 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     salts = F.coalesce("_salts", F.lit(1))
     sent = ours.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_crowded")
-    dealt = theirs.withColumns({"_salt": F.pmod(F.monotonically_increasing_id(), salts), "_matched": F.lit(True)})
+    # A task that is repeated may get its rows in another order. Sorted, they are dealt as before, so none is lost.
+    in_order = theirs.sortWithinPartitions(*right.columns)
+    dealt = in_order.withColumns({"_salt": F.pmod(F.monotonically_increasing_id(), salts), "_matched": F.lit(True)})
     joined = skew_join(sent, dealt.drop("_crowded", "_salts"), [key, "_salt"], "left")
     return joined.where(F.col("_matched") | F.col("_salts").isNull()).drop("_salt", "_salts", "_matched")
 

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.cleaning import finite, real_date, sums
 from lapsewatch.functions.dates import month_start, week_start
 from lapsewatch.operators.listening import dated_logs
+from lapsewatch.operators.ordering import running_totals
 from lapsewatch.sources.storage import checkpoint
 
 # Distinct-count sketches keep 2^15 entries, for a standard error of about 0.6%.
 SKETCH_BITS = 15
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
-QUANTILE_ACCURACY = 10_000
+
+# A quantile summary's distribution is off by at most 1 / (2 * points) + 1 / accuracy.
+SUMMARY_POINTS = 1000
+SUMMARY_ACCURACY = 10_000
 
 # With this many counters, an account's estimate is off by at most about 0.02% of all rows.
 TRACKED_ACCOUNTS = 10_000
@@ -71,13 +75,29 @@ def returning_listeners(sketches: DataFrame) -> DataFrame:
     )
 
 
+def quantile_points(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """``SUMMARY_POINTS`` evenly spaced quantiles of ``value`` for each group and stretch of input partitions.
+
+    Every point has the whole count of its summary as its ``weight``, which scales all alike and stays whole.
+    """
+    midpoints = F.expr(f"array({', '.join(f'{(i + 0.5) / SUMMARY_POINTS}D' for i in range(SUMMARY_POINTS))})")
+    points = F.percentile_approx(value, midpoints, SUMMARY_ACCURACY)
+    summaries = _with_stretch(rows).groupBy(*groups, "stretch").agg(F.count("*").alias("weight"), points.alias(value))
+    # The points depend on the order of merging; once they are stored, a retry cannot change them.
+    return checkpoint(summaries).select(*groups, "weight", F.explode(value).alias(value))
+
+
 def monthly_quantiles(logs: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Percentiles of the seconds per log row in each month, each within 0.01% of its true rank."""
-    values = logs.select(month_start(real_date("date")).alias("month_start"), finite("total_secs").alias("secs"))
-    estimates = F.percentile_approx("secs", [pct / 100 for pct in percentiles], QUANTILE_ACCURACY)
-    months = values.dropna().groupBy("month_start").agg(F.count("*").alias("value_count"), estimates.alias("secs"))
-    by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "secs")).alias("pct", "total_secs")
-    return months.select("*", by_percentile).select("month_start", "pct", "value_count", "total_secs")
+    """Percentiles of the seconds per log row in each month, each within 0.06% of its true rank."""
+    values = logs.select(month_start(real_date("date")).alias("month_start"), finite("total_secs").alias("total_secs"))
+    points = quantile_points(values.dropna(), ["month_start"], "total_secs").groupBy(*values.columns)
+    ranked = running_totals(points.agg(*sums("weight")), ["month_start"], ["total_secs"], ["weight"])
+    return (
+        ranked.withColumn("pct", F.explode(F.lit(list(percentiles))))
+        .where("weight_through >= (weight_total div 100) * pct")
+        .groupBy("month_start", "pct", F.expr(f"weight_total div {SUMMARY_POINTS}").alias("value_count"))
+        .agg(F.min("total_secs").alias("total_secs"))
+    )
 
 
 def heavy_accounts(logs: DataFrame, share: float = SHARED_ACCOUNT_SHARE) -> DataFrame:

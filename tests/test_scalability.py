@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.jobs import JOBS
-from lapsewatch.operators import comparison, joins, master, profiling, sketches
+from lapsewatch.operators import auc, comparison, joins, master, profiling, sketches
 from lapsewatch.plans.features import plan_master, read_measures
 from lapsewatch.sources.storage import checkpoint, shared_folder
 from lapsewatch.statements import load_statement
@@ -95,6 +95,17 @@ def test_a_hot_id_among_the_profiles_is_spread_over_tasks(spark, monkeypatch):
     assert max(rows_per_task(joined)) < 1000
 
 
+def test_a_repeated_task_deals_hot_profiles_alike_in_whatever_order_they_come(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+
+    def placed(city):
+        members = spark.range(0, 1000, 1, 1).selectExpr("string(id div 1000) AS msno", f"{city} AS city")
+        joined = joins.fan_out_join(spark.range(1).selectExpr("string(id) AS msno"), members, "msno")
+        return joined.withColumn("task", F.spark_partition_id())
+
+    assert_same_rows(placed("id"), placed("999 - id"))
+
+
 def test_rows_with_frequent_keys_are_not_shuffled(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
     rows = spark.range(0, 8000, 1, 8).selectExpr("id", "if(id % 4 = 0, id, -1) AS value")
@@ -132,6 +143,19 @@ def test_no_task_merges_the_sketches_of_all_partitions(spark, monkeypatch):
     assert found == ("shared", pytest.approx(600, abs=240), 240_000)
 
 
+def test_quantiles_and_auc_hold_when_unlike_stretches_are_summarised_apart(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 3)
+    logs = spark.range(0, 240_000, 1, 8).selectExpr("20240105D AS date", "double(id) AS total_secs")
+    weights = sketches.quantile_points(logs, [], "total_secs").groupBy("weight").count()
+    assert_same_rows(weights, [(90_000, 2000), (60_000, 1000)])
+    found = {row.pct: (row.value_count, row.total_secs) for row in sketches.monthly_quantiles(logs).collect()}
+    assert found == {pct: (240_000, pytest.approx(2400 * pct, abs=144)) for pct in sketches.PERCENTILES}
+
+    tallies = logs.selectExpr("0 run_id", "total_secs score", "bigint(total_secs / 5e4) positives", "1L negatives")
+    exact, estimate = (area(tallies, ["run_id"]).first() for area in (auc.exact_auc, auc.summarised_auc))
+    assert tuple(estimate) == pytest.approx(tuple(exact), abs=0.0012)
+
+
 @pytest.mark.parametrize(("limit", "strategy"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_when_measured_to_be_small(spark, explain, monkeypatch, limit, strategy):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
