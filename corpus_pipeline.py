@@ -6,6 +6,9 @@ null or has no letter go in the first stage, and repeated rows in the second. A
 never costs a document its place. The operators' docstrings say how ties are broken.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.llm.decontamination import drop_contaminated
@@ -13,8 +16,9 @@ from lapsewatch.llm.language import drop_rejected, fit_language_model
 from lapsewatch.llm.mixing import cycled_weights, mix_sources
 from lapsewatch.llm.near_duplicates import drop_near_duplicates
 from lapsewatch.llm.queries import SOURCE_WEIGHTS, read_corpus_table
-from lapsewatch.llm.sharding import assign_shards
-from lapsewatch.sources.storage import scratch_folder
+from lapsewatch.llm.sharding import assign_shards, write_shards
+from lapsewatch.session import build_session
+from lapsewatch.sources.storage import list_names, scratch_folder
 from lapsewatch.sources.tables import table_path, write_table
 
 
@@ -58,3 +62,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), table_path(folder, name))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus, and store its shards with a manifest of their sizes and ranges."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for shards/ and manifest.parquet")
+    arguments, spark = parser.parse_args(argv), build_session()
+    if list_names(spark, arguments.output):
+        parser.error(f"{arguments.output} is not empty.")
+    manifest = write_shards(run(spark, arguments.data), f"{arguments.output}/shards")
+    write_table(manifest, table_path(arguments.output, "manifest")).orderBy("shard").show()
+
+
+if __name__ == "__main__":
+    main()
