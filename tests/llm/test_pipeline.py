@@ -1,9 +1,12 @@
 """The corpus pipeline, stage by stage. The planted documents are made up."""
 
+import pytest
+
 import corpus_pipeline
 from lapsewatch.llm.queries import read_corpus_table
 from lapsewatch.sources.tables import write_table
 from tests.llm.corpus import assert_passed_through, table, with_clashing_columns, write_corpus
+from tests.support import assert_same_rows
 
 WORKING_NAMES = ("score", "size", "kept", "n_words", "contaminated")
 
@@ -47,3 +50,13 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, tiny_dir, tmp_path):
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=[], benchmark=[]))
     assert result.isEmpty() and result.columns[-2:] == ["shard", "slot"]
+
+
+def test_the_command_line_stores_shards_with_their_manifest_and_replaces_nothing(spark, tiny_dir, tmp_path):
+    arguments = ["--data", tiny_dir, "--output", str(tmp_path)]
+    corpus_pipeline.main(arguments)
+    shards, manifest = (spark.read.parquet(str(tmp_path / name)) for name in ("shards", "manifest.parquet"))
+    assert manifest.count() > 1
+    assert_same_rows(manifest.select("shard", "rows"), shards.groupBy("shard").count())
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
