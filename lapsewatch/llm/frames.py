@@ -48,6 +48,17 @@ def salt(frame: DataFrame, *spread: Column | str) -> Column:
     return F.pmod(F.xxhash64(*spread), F.lit(shuffle_partitions(frame))).cast("int")
 
 
+def fan_out(rows: DataFrame, key: str, copies: Column, name: str) -> DataFrame:
+    """Repeat each row ``copies`` times, numbered from 0 in the column ``name``. Rows differ in ``key``.
+
+    The numbers are dealt over all tasks in runs, so the longest array is only the square root of a row's copies.
+    """
+    first, length = F.col(name), F.ceil(F.sqrt(copies))
+    runs = rows.where(copies > 0).withColumn(name, F.explode(F.sequence(F.lit(0), copies - 1, length)))
+    dealt = runs.repartition(shuffle_partitions(rows), key, name)
+    return dealt.withColumn(name, F.explode(F.sequence(first, F.least(first + length, copies) - 1)))
+
+
 def with_group_summary(rows: DataFrame, key: str, spread: str, **aggregates: Column) -> DataFrame:
     """Add aggregates over the rows that share a ``key``, like a window, but without gathering any group.
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.frames import floor_div, look_up, nulls_last, record, shuffle_partitions
+from lapsewatch.llm.frames import fan_out, floor_div, look_up, nulls_last, record, shuffle_partitions
 from lapsewatch.operators.ordering import running_totals, with_positions
 from lapsewatch.sources.storage import checkpoint
 
@@ -157,7 +157,7 @@ def _apportion(sources: DataFrame, settings: MixSettings) -> tuple[DataFrame, in
     seats = round(voters.agg(F.sum(votes.cast("decimal(28, 6)"))).first()[0] or 0)
     # Rounding moves each source by at most half a seat, which bounds how many quotients of one source can win.
     reach = F.least(ring, F.ceil(votes * (1 + count / max(seats, 1))) + 1)
-    quotients = voters.select("origin", ring, votes, F.explode(F.sequence(F.lit(0), reach - 1)).alias("seat"))
+    quotients = fan_out(voters.select("origin", ring, votes), "origin", reach, "seat")
     ranked = with_positions(quotients, [], [(votes / (2 * seat + 1)).desc(), "origin"])
 
     block = (F.pmod(F.xxhash64(F.lit(settings.seed), "origin"), ring) + seat) % ring
