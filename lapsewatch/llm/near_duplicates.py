@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.components import connected_components, merge_groups
-from lapsewatch.llm.frames import look_up, nulls_last, record, spare_name, spread_join, with_group_summary
+from lapsewatch.llm.frames import fan_out, look_up, nulls_last, record, spare_name, spread_join, with_group_summary
 from lapsewatch.llm.superminhash import band_keys, shingle_sets, signatures
 from lapsewatch.llm.texts import blocks, map_texts
 from lapsewatch.llm.words import Words, dense_ids
@@ -143,19 +143,25 @@ def _find_groups(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     texts = checkpoint(found.select("wanted.node", "text").dropDuplicates(["node"]))
 
     probes = F.when(is_crowded, F.col("blocks") * PROBES_PER_BLOCK).otherwise(1)
-    own_probe = F.array(F.pmod(F.xxhash64(pivot, node), probes))
-    probe = F.explode(F.when(node == pivot, F.sequence(F.lit(0), probes - 1)).otherwise(own_probe))
-    seats = stars.select(node, node.alias("group"), pivot, probe.alias("probe"))
-    groups = checkpoint(connected_components(_verify(seats, ["pivot", "probe"], texts, similarity)))
+    seats = _probe_seats(stars.select(node, node.alias("group"), pivot, probes.alias("probes")), texts)
+    groups = checkpoint(connected_components(_verify(seats, ["pivot", "probe"], similarity)))
 
     crowded = stars.where(is_crowded)
     if crowded.isEmpty():
         return groups
-    seats = _open_comparisons(_with_groups(crowded, groups), texts, similarity)
-    mergers = connected_components(_verify(seats, ["core", "low", "high"], texts, similarity))
+    seats = _open_comparisons(_with_groups(crowded, groups), texts, similarity).join(texts, "node")
+    mergers = connected_components(_verify(seats, ["core", "low", "high"], similarity))
     return checkpoint(merge_groups(_with_groups(stars.select(node).distinct(), groups), mergers))
 
 
+def _probe_seats(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Seat each member's text in one of its star's ``probes``, and the pivot's, copied by many tasks, in all."""
+    node, pivot, probes = F.col("node"), F.col("pivot"), F.col("probes")
+    with_texts, is_copied = members.join(texts, "node"), (node == pivot) & (probes > 1)
+    single = with_texts.where(~is_copied).withColumn("probe", F.pmod(F.xxhash64(pivot, node), probes))
+    return single.unionByName(fan_out(with_texts.where(is_copied), "pivot", probes, "probe"))
+
+
 def _open_comparisons(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Seat the members of crowded stars so that any two which could still join different groups share a tile.
 
@@ -205,7 +211,7 @@ def _shingles_shared_outside(members: DataFrame, similarity: Similarity) -> Data
     return counts.groupBy("group").agg(F.sum(share).alias("shared"))
 
 
-def _verify(seats: DataFrame, tile: list[str], texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(seats: DataFrame, tile: list[str], similarity: Similarity) -> DataFrame:
     """Links between the groups of the similar texts in each tile."""
 
     def verify(members: pa.Table) -> pa.Table:
@@ -214,7 +220,7 @@ def _verify(seats: DataFrame, tile: list[str], texts: DataFrame, similarity: Sim
         left, first = np.unique(groups, return_index=True)
         return pa.table({"left": left, "right": merged[first]}).filter(left != merged[first])
 
-    seated = seats.join(texts, "node").select(*tile, "group", F.col("text").cast("binary"))
+    seated = seats.select(*tile, "group", F.col("text").cast("binary"))
     return seated.groupBy(*tile).applyInArrow(verify, "left long, right long")
 
 
