@@ -7,6 +7,7 @@ one row per block of a file. No file is ever gathered in one task.
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -125,8 +126,13 @@ def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
     private = spark.newSession()
     inherited = private.conf.getAll
     for key, value in {_SPLIT_COUNT_SETTING: str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}.items():
-        if inherited.get(key) != value:
-            private.conf.set(key, value)
+        try:
+            if inherited.get(key) != value:
+                private.conf.set(key, value)
+        except AnalysisException as refusal:
+            # A builder records start-up settings on a running session, where they have no effect and cannot be set.
+            if not refusal.getCondition().startswith("CANNOT_MODIFY"):
+                raise
     return private
 
 

@@ -6,6 +6,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from lapsewatch.plans.ingestion import (
     infer_csv_schema,
@@ -38,6 +39,12 @@ def test_codes_stay_text_and_null_words_become_null(spark, tmp_path):
     assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
 
 
+def test_files_are_read_by_a_session_that_got_a_start_up_setting_too_late(spark, tmp_path):
+    running = SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
+    files = folder_delivery(running, tmp_path, {"train/a.csv": ["msno,is_churn", "u1,1"]})("train")
+    assert_same_rows(FeedRecords(files).accepted(), [("u1", 1)])
+
+
 def test_rejected_lines_name_the_first_reason_and_the_leftmost_column(spark, tmp_path):
     lines = ["b,msno,a", '1,"open,2', "", "1,x,2", "x,x,x,x", "x,x,x", "1,x,x", "b,msno,a"]
     records = FeedRecords(folder_delivery(spark, tmp_path, {"train/a.csv": lines})("train"))
