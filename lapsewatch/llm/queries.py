@@ -12,7 +12,7 @@ from lapsewatch.llm.mixing import cycled_weights, mix_sources
 from lapsewatch.llm.near_duplicates import Similarity, group_near_duplicates
 from lapsewatch.llm.quality_model import fit_quality_model, score_quality
 from lapsewatch.llm.quality_rules import judge_quality
-from lapsewatch.llm.secret_scan import PATTERNS, find_secrets
+from lapsewatch.llm.secret_scan import KINDS, PATTERNS, find_secrets
 from lapsewatch.llm.sharding import assign_shards, stored_size
 from lapsewatch.llm.warc import read_warc, write_warc
 from lapsewatch.sources.storage import scratch_folder
@@ -87,13 +87,21 @@ def summarise_formatted(turns: DataFrame) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the credentials in every document as ``kind:start:end``, with counts and a digest of the pattern matches."""
+    """List the credentials in every document as ``kind:start:end``, with counts and a digest of the pattern matches.
+
+    A span is a whole match, so that of an assignment runs from the sensitive word to the end of the value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda found: found["kind"].isin(*kinds))
 
+    def whole_match(found: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), found["kind"])
+        return F.struct(found["match_start"].alias("start"), rank, *(found[key].alias(key) for key in ("end", "kind")))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        matches = F.sort_array(F.transform(secrets, whole_match))
+        spans = F.transform(matches, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
         return F.array_join(spans, ",")
 
     return find_secrets(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(

@@ -27,7 +27,7 @@ TEXTS = [
 
 def by_pattern(doc_id, text):
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, shortest) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -49,6 +49,18 @@ def test_the_sample_and_odd_rows_match_brute_force(spark, sample_dir, tmp_path):
         assert_same_rows(secret_findings(spark, data_dir).drop("spans"), expected)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    listed = {
+        f'😀é Token = "{"0a" * 12}"': "assign:3:36,hex:12:36",
+        f"{'b' * 23}apikey:AKIA{'Q' * 16}, then": "hex:0:24,assign:23:50,access:30:50",
+        'pwd = "token=abcdefgh !"': "assign:7:21,literal:7:23",
+    }
+    rows = secret_findings(spark, write_corpus(spark, tmp_path, documents=[*enumerate(listed)])).orderBy("doc_id")
+    for row, spans in zip(rows.collect(), listed.values(), strict=True):
+        assert row.spans == spans
+        assert row.base_sha256 == hashlib.sha256(spans.partition(",literal")[0].encode()).hexdigest()
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
