@@ -76,6 +76,13 @@ class DatedTable:
         writer = placed.sortWithinPartitions("month", "batch", "day").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", ["month", "batch"], compression="zstd")
 
+    def read_batch(self, schema: StructType, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        pattern = f"{self.path}/month=*/batch={batch_id}"
+        if not exists(self.spark, pattern):
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(pattern).select(schema.names)
+
     def read(self, schema: StructType, days: Collection[date], before: int | None = None) -> DataFrame:
         """The rows of some days, from all batches or from those before the given one."""
         months = {f"month={day.replace(day=1)}" for day in days}.intersection(list_names(self.spark, self.path))
@@ -154,9 +161,13 @@ class UpsertTable:
         """How many batches are finished."""
         return self._log.batches()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before the given batch."""
-        return self._latest(self._log.read(before)).drop("_version")
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or those that were current before the given batch.
+
+        ``narrow`` drops unwanted rows before the log is shuffled. It must go by key columns alone.
+        """
+        changes = self._log.read(before)
+        return self._latest(narrow(changes) if narrow else changes).drop("_version")
 
     @property
     def _log(self) -> ChangeLog:

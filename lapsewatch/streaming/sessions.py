@@ -1,8 +1,8 @@
 """Listening sessions from the stream of single plays.
 
 Spark's session windows need a watermark, which drops late plays, and gather an account's plays in one task. Here plays
-are first combined per half hour of the clock, within which no pause can be long enough to end a session. An account
-thus has at most 48 rows a day, and a late play can still extend a stored session or join two.
+are shuffled once, by account and four-hour slot of the clock, and combined into runs without a long pause. Sessions are
+merged from the runs' times and totals, so a late play can still extend a stored session or join two.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.functions.cleaning import finite, sums, total
-from lapsewatch.operators.joins import lookup_join, stack
+from lapsewatch.operators.joins import prefilter, stack
 from lapsewatch.sources.batches import DatedTable, UpsertTable
-from lapsewatch.sources.storage import checkpoint, scratch_folder
+from lapsewatch.sources.storage import checkpoint, exists, scratch_folder
 from lapsewatch.streaming.runtime import FILES_PER_BATCH, start, watch_table
 
 _LONGEST_PAUSE = "INTERVAL 30 MINUTES"
-_SLOTS_PER_DAY = 48
+_SLOTS_PER_DAY = 6
+# Bounds a run's list of songs, and the share of a long session's songs that is counted in one place.
+_MAX_RUN_PLAYS = 20_000
 _KEYS = ("msno", "first_play")
 _SCHEMA = "msno string, first_play timestamp_ntz, last_play timestamp_ntz, plays long, songs long, total_secs double"
 
@@ -24,33 +26,27 @@ _SCHEMA = "msno string, first_play timestamp_ntz, last_play timestamp_ntz, plays
 def start_listening_sessions(plays: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep ``folder/sessions`` current. A batch writes only the sessions that it starts, extends or joins.
 
-    Distinct songs do not add up, so each half hour's are stored, and counted again for the sessions that changed.
+    Distinct songs do not add up, so each run's are stored, and read again only for a session made of several runs.
     """
-    sessions, songs = _session_table(plays.sparkSession, folder), DatedTable(plays.sparkSession, f"{folder}/songs")
+    spark = plays.sparkSession
+    if exists(spark, f"{folder}/songs"):
+        raise ValueError(f"{folder} holds songs in an earlier layout. Rebuild the sessions in a new folder.")
+    sessions, history = _session_table(spark, folder), DatedTable(spark, f"{folder}/runs")
 
     def add_plays(batch: DataFrame, batch_id: int) -> None:
-        heard = batch.select("msno", "slot", "song_id").dropna().distinct().withColumn("day", _day(F.col("slot")))
-        songs.append(heard, batch_id)
-        pieces = checkpoint(
-            batch.groupBy("msno", "slot").agg(
-                F.min("started_at").alias("first_play"),
-                F.max("started_at").alias("last_play"),
-                F.count("*").alias("plays"),
-                total(finite("secs_played")).alias("total_secs"),
-            )
-        )
-        stored = lookup_join(sessions.read(before=batch_id), pieces.select("msno").distinct(), ["msno"])
-        numbered = checkpoint(_with_session_start(stack([stored, pieces])))
-        changed = numbered.groupBy("msno", F.col("session_start").alias("first_play")).agg(
-            F.max("last_play").alias("last_play"), *sums("plays", "total_secs")
-        )
-
-        spanned = changed.select(*_KEYS, F.explode(F.sequence(_slot("first_play"), _slot("last_play"))).alias("slot"))
+        runs = _runs(batch)
+        history.append(runs, batch_id)
+        new = history.read_batch(runs.schema, batch_id).drop("song_ids", "day")
+        stored = sessions.read(before=batch_id, narrow=lambda rows: prefilter(rows, new, ["msno"]))
+        changed = checkpoint(_changed_sessions(stack([stored, new])))
+
+        merged = changed.where(F.col("pieces") > 1).drop("songs")
+        spanned = merged.withColumn("slot", F.explode(F.sequence(_slot("first_play"), _slot("last_play"))))
         days = [row[0] for row in spanned.select(_day(F.col("slot"))).distinct().collect()]
-        in_session = spanned.join(songs.read(heard.schema, days), ["msno", "slot"]).groupBy(*_KEYS)
-        counted = changed.join(in_session.agg(F.count_distinct("song_id").alias("songs")), list(_KEYS), "left")
-        absorbed = numbered.where(F.col("slot").isNull() & (F.col("first_play") != F.col("session_start")))
-        sessions.upsert(counted.fillna(0, "songs"), batch_id, removed=absorbed)
+        recounted = merged.join(_song_counts(spanned, history.read(runs.schema, days)), list(_KEYS), "left")
+        counted = stack([changed.where(F.col("pieces") == 1), recounted.fillna(0, "songs")])
+        absorbed = changed.select("msno", F.explode("absorbed").alias("first_play"))
+        sessions.upsert(counted.drop("pieces", "absorbed"), batch_id, removed=absorbed)
 
     usable = plays.dropna(subset=["msno", "started_at"]).withColumn("slot", _slot("started_at"))
     return start(usable, folder, add_plays, every)
@@ -77,22 +73,72 @@ def _session_table(spark: SparkSession, folder: str) -> UpsertTable:
 
 
 def _slot(time: str) -> Column:
-    """The number of a time's half hour. It goes by the clock alone, so no time zone can shift it."""
-    return F.expr(f"unix_date(date({time})) * {_SLOTS_PER_DAY}L + hour({time}) * 2 + minute({time}) div 30")
+    """The number of a time's slot. It goes by the clock alone, so no time zone can shift it."""
+    return F.expr(f"unix_date(date({time})) * {_SLOTS_PER_DAY}L + hour({time}) div {24 // _SLOTS_PER_DAY}")
 
 
 def _day(slot: Column) -> Column:
     return F.date_from_unix_date(F.floor(slot / _SLOTS_PER_DAY).cast("int"))
 
 
-def _with_session_start(pieces: DataFrame) -> DataFrame:
-    """The stored sessions and new half hours that belong to a changed session, with the time at which that starts."""
+def _runs(plays: DataFrame) -> DataFrame:
+    """One row for each stretch of an account's plays that lies within one slot and has no long pause."""
+    in_order = Window.partitionBy("msno", "slot").orderBy("started_at")
+    opens = F.col("started_at") > F.lag("started_at").over(in_order) + F.expr(_LONGEST_PAUSE)
+    return (
+        plays.withColumns({"opens": opens, "part": F.ceil(F.row_number().over(in_order) / _MAX_RUN_PLAYS)})
+        .withColumn("pauses", F.count_if("opens").over(in_order))
+        .groupBy("msno", "slot", "pauses", "part")
+        .agg(
+            F.min("started_at").alias("first_play"),
+            F.max("started_at").alias("last_play"),
+            F.count("*").alias("plays"),
+            total(finite("secs_played")).alias("total_secs"),
+            F.collect_set("song_id").alias("song_ids"),
+        )
+        .withColumns({"songs": F.size("song_ids").cast("long"), "day": _day(F.col("slot"))})
+        .drop("pauses", "part")
+    )
+
+
+def _changed_sessions(pieces: DataFrame) -> DataFrame:
+    """Merge stored sessions and new runs, which have a ``slot``, and keep the sessions that hold a new run.
+
+    Each has its number of ``pieces``, and the starts of the stored sessions that it ``absorbed``.
+    """
     in_order = Window.partitionBy("msno").orderBy("first_play", "last_play")
     heard_until = F.max("last_play").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("first_play") > heard_until + F.expr(_LONGEST_PAUSE), F.lit(True))
+    is_absorbed = F.col("slot").isNull() & (F.col("first_play") != F.col("session_start"))
     return (
         pieces.withColumn("session_start", F.when(opens, F.col("first_play")))
         .withColumn("session_start", F.max("session_start").over(in_order))
-        .withColumn("new_pieces", F.count("slot").over(Window.partitionBy("msno", "session_start")))
+        .groupBy("msno", "session_start")
+        .agg(
+            F.max("last_play").alias("last_play"),
+            *sums("plays", "songs", "total_secs"),
+            F.count("*").alias("pieces"),
+            F.count("slot").alias("new_pieces"),
+            F.collect_list(F.when(is_absorbed, F.col("first_play"))).alias("absorbed"),
+        )
         .where(F.col("new_pieces") > 0)
+        .drop("new_pieces")
+        .withColumnRenamed("session_start", "first_play")
+    )
+
+
+def _song_counts(spanned: DataFrame, runs: DataFrame) -> DataFrame:
+    """The distinct ``songs`` of sessions, which come with one row per slot that they span. One without is left out."""
+    nearby = prefilter(runs, spanned, ["msno", "slot"])
+    songs = nearby.select("msno", "slot", F.col("first_play").alias("run_start"), "song_ids")
+    share = F.pmod(F.xxhash64("song_id"), F.ceil(F.col("plays") / _MAX_RUN_PLAYS))
+    return (
+        spanned.join(songs, ["msno", "slot"])
+        .where(F.col("run_start").between(F.col("first_play"), F.col("last_play")))
+        .withColumn("song_id", F.explode("song_ids"))
+        .select(*_KEYS, share.alias("share"), "song_id")
+        .repartition(*_KEYS, "share")
+        .distinct()
+        .groupBy(*_KEYS)
+        .agg(F.count("*").alias("songs"))
     )

@@ -163,6 +163,16 @@ def test_a_lookup_is_broadcast_only_when_measured_to_be_small(spark, explain, mo
     assert strategy in explain(joined) and joined.count() == 3
 
 
+@pytest.mark.parametrize("words", [32, joins.FILTER_WORDS])
+def test_a_prefilter_keeps_all_wanted_rows_and_few_others_without_shuffling_them(spark, explain, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = spark.range(20_000).selectExpr("string(id % 10000) AS key")
+    kept = joins.prefilter(rows, spark.range(100).selectExpr("string(id) AS key"), ["key"])
+    assert "hashpartitioning(key" not in explain(kept) and "BroadcastHashJoin" in explain(kept)
+    found = Counter(row.key for row in kept.collect())
+    assert set(found.values()) == {2} and set(map(str, range(100))) <= set(found) and len(found) < 300
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,7 +3,7 @@
 import os
 import random
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -141,6 +141,35 @@ def test_a_late_play_extends_a_session_and_another_joins_two(spark, tmp_path):
     assert sessions_after(2, ((2, 0, 1), "y")) == [("01:00:00-02:30:01", 5, 2, 50, True)]
 
 
+def test_stored_rows_grow_with_the_sessions_and_not_with_their_plays(spark, tmp_path):
+    rows = [(msno, datetime(2024, 3, 1, n // 60, n % 60), f"s{n}") for msno in "ab" for n in range(200)]
+    write_rows(tmp_path / "play_events.parquet", "play_events", named("msno started_at song_id", *rows))
+    found = sessions.stream_listening_sessions(spark, str(tmp_path), str(tmp_path / "state"))
+    assert_same_rows(found.select("msno", "plays", "songs"), [("a", 200, 200), ("b", 200, 200)])
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*")) == 4
+
+
+def test_songs_are_counted_once_across_runs_months_and_batches(spark, tmp_path, monkeypatch, as_if_large):
+    def plays(msno, count, songs):
+        times = (datetime(2024, 1, 31) + timedelta(minutes=10 * draw.randrange(288)) for _ in range(count))
+        return [(msno, time, draw.choice([None, *map(str, range(songs))]), 1.5) for time in times]
+
+    monkeypatch.setattr(sessions, "_MAX_RUN_PLAYS", 5)
+    draw = random.Random(1)
+    deliveries = [plays("busy", 500, 300) + plays("calm", 40, 3) + plays("unnamed", 40, 0) for _ in range(3)]
+    for number, rows in enumerate([*deliveries, plays(None, 1, 1)]):
+        path = tmp_path / "play_events.parquet" / f"{number}.parquet"
+        write_rows(path, "play_events", named("msno started_at song_id secs_played", *rows))
+    found = sessions.stream_listening_sessions(spark, str(tmp_path), files_per_batch=1)
+    assert_matches_sql(found, load_statement("stream_listening_sessions"), str(tmp_path))
+
+
+def test_sessions_are_not_resumed_from_songs_in_an_earlier_layout(spark, awkward_dir, tmp_path):
+    (tmp_path / "songs").mkdir()
+    with pytest.raises(ValueError, match="earlier layout"):
+        sessions.stream_listening_sessions(spark, awkward_dir, str(tmp_path))
+
+
 def test_an_alert_is_raised_by_others_rows_closed_and_then_withdrawn(spark, tmp_path):
     def alerts_after(number, *rows):
         write_rows(tmp_path / "logs" / f"{number}.parquet", "user_logs", named("msno date", *rows))
